@@ -20,6 +20,8 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
