@@ -105,12 +105,25 @@ class Feeds:
     and Catalyst prunes each scan to the columns and rows a job needs.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, until: date | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.until = until
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        """One stored table; feeds are cut at ``until`` (inclusive) when given."""
+        df = read_table(self.spark, self.base_dir, name)
+        if self.until is not None and name in FEED_TABLES:
+            df = df.where(F.col("DeliveryDate") <= F.lit(self.until))
+        return df
+
+    def delivery_dates(self) -> list[date]:
+        """Every DeliveryDate of any feed, ascending (one small aggregate per feed)."""
+        dates = None
+        for name in FEED_TABLES:
+            d = self.raw(name).select("DeliveryDate").distinct()
+            dates = d if dates is None else dates.unionByName(d)
+        return sorted(r[0] for r in dates.distinct().collect())
 
     @property
     def claims(self) -> DataFrame:
