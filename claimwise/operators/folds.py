@@ -80,16 +80,21 @@ def fold_upserts_clustered(
     delivery_col: str = "DeliveryDate",
     cluster_by: list[str] | None = None,
     ambiguity_message: str = "ambiguous upsert: several delivered rows match one existing row",
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """:func:`fold_upserts` for rows whose ``cluster_by`` columns are all present.
 
     The rows are hash-partitioned on ``cluster_by`` (a prefix of ``keys``) once,
     and the result keeps that partitioning, so later steps keyed on the same
-    columns (windows, aggregates, joins) add no shuffle.
+    columns (windows, aggregates, joins) add no shuffle. ``carry`` columns are
+    kept from the inserted row and never overwritten (for instance the stored
+    columns of existing rows when a state is folded together with new
+    deliveries, the state being the earliest delivery).
     """
     d = F.col(delivery_col)
     cluster_by = cluster_by or keys
-    columns = list(dict.fromkeys(keys + attributes))
+    carry = carry or []
+    columns = list(dict.fromkeys(keys + attributes + carry))
     keyed = deliveries.repartition(*cluster_by)
 
     matchable = all_present(keys)
@@ -115,6 +120,7 @@ def fold_upserts_clustered(
             for a in attributes
             if a not in keys
         ],
+        *[F.col(c) for c in carry],
         F.when(m, F.col("_key_first")).otherwise(d).alias(FIRST),
         F.when(m, F.col("_key_last")).otherwise(d).alias(LAST),
     )
