@@ -32,7 +32,7 @@ from claimwise.operators.changes import (
     src,
     upsert,
 )
-from claimwise.operators.folds import FIRST, LAST, all_present, number_rows
+from claimwise.operators.folds import all_present, fold_upserts_clustered, number_rows
 from claimwise.operators.sequential import fold_daily_headers
 from claimwise.plans.silver import (
     CLAIM_IDS,
@@ -288,19 +288,31 @@ class DailyAuditJob:
 def daily_headers(claims: DataFrame) -> DataFrame:
     """Claim headers after the last day of the daily job (upserts with daily purges).
 
-    Claim ids delivered on one day only need no recursion: the day's rows are
-    inserted and purged once. Only claim ids delivered on several days go
-    through the per-claim sequential fold.
+    A claim id whose every delivery holds at most one row per member, all
+    with both ids present, can never be purged on any day: each member keeps
+    exactly one row, so no (member, provider) pair repeats. For those (and for
+    claim ids delivered on a single day) the daily result is the closed-form
+    fold followed by one purge. Only the remaining claim ids (several days
+    and a repeated or incomplete row) go through the per-claim sequential
+    fold. Everything stays partitioned by ClaimID after one shuffle.
     """
     keyed = claims.where(F.col("ClaimID").isNotNull()).repartition("ClaimID")
     d = F.col("DeliveryDate")
     per_claim = Window.partitionBy("ClaimID")
-    marked = keyed.withColumn("_many_days", F.min(d).over(per_claim) < F.max(d).over(per_claim))
+    per_member_day = Window.partitionBy("ClaimID", "MemberID", "DeliveryDate")
+    marked = keyed.withColumn(
+        "_messy_row",
+        (F.count(F.lit(1)).over(per_member_day) > 1)
+        | F.col("MemberID").isNull() | F.col("ProviderID").isNull(),
+    ).withColumn(
+        "_sequential",
+        (F.min(d).over(per_claim) < F.max(d).over(per_claim)) & F.max("_messy_row").over(per_claim),
+    )
 
-    single = marked.where(~F.col("_many_days")).select(
-        *CLAIM_IDS[:2], *CLAIM_ATTRIBUTES, d.alias(FIRST), d.alias(LAST)
+    closed = fold_upserts_clustered(
+        marked.where(~F.col("_sequential")), ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"]
     )
-    single_final = drop_incomplete(purge_duplicates_keyed(_claim_header_columns(single), CLAIM_IDS, "ClaimID"))
+    closed_final = drop_incomplete(purge_duplicates_keyed(_claim_header_columns(closed), CLAIM_IDS, "ClaimID"))
 
     columns = SILVER_CLAIMS.names
     attributes = list(CLAIM_ATTRIBUTES)
@@ -308,13 +320,13 @@ def daily_headers(claims: DataFrame) -> DataFrame:
     def fold(pdf):
         return fold_daily_headers(pdf, attributes, columns)
 
-    multi_final = (
-        marked.where(F.col("_many_days"))
+    sequential_final = (
+        marked.where(F.col("_sequential"))
         .select(*BRONZE_CLAIMS.names)
         .groupBy("ClaimID")
         .applyInPandas(fold, SILVER_CLAIMS)
     )
-    return single_final.unionByName(multi_final)
+    return closed_final.unionByName(sequential_final)
 
 
 def daily_bad_diagnosis_claims(claims: DataFrame, diagnosis_dim: DataFrame) -> DataFrame:
@@ -341,8 +353,7 @@ def daily_audit_report(feeds: Feeds, as_of: date | None = None) -> DataFrame:
         ok_members=ok_ids(st.members_validated, "MemberID"),
     )
     if as_of is None:
-        as_of = max(feeds.latest_delivery(name) or date.min for name in
-                    ("claim_feed", "member_feed", "provider_feed", "diagnosis_feed"))
+        as_of = feeds.latest_delivery_any()
     return report_rows(audited, as_of)
 
 

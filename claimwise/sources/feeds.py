@@ -13,6 +13,7 @@ JSON Lines for providers); both paths end in the same typed layout.
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,13 +110,20 @@ class Feeds:
         self.spark = spark
         self.base_dir = base_dir
         self.until = until
+        self._tables: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """One stored table; feeds are cut at ``until`` (inclusive) when given."""
-        df = read_table(self.spark, self.base_dir, name)
-        if self.until is not None and name in FEED_TABLES:
-            df = df.where(F.col("DeliveryDate") <= F.lit(self.until))
-        return df
+        """One stored table; feeds are cut at ``until`` (inclusive) when given.
+
+        Each table is opened once (file listing and footer reads happen on the
+        driver), and every job built from this object shares that relation.
+        """
+        if name not in self._tables:
+            df = read_table(self.spark, self.base_dir, name)
+            if self.until is not None and name in FEED_TABLES:
+                df = df.where(F.col("DeliveryDate") <= F.lit(self.until))
+            self._tables[name] = df
+        return self._tables[name]
 
     def delivery_dates(self) -> list[date]:
         """Every DeliveryDate of any feed, ascending (one small aggregate per feed)."""
@@ -125,23 +133,23 @@ class Feeds:
             dates = d if dates is None else dates.unionByName(d)
         return sorted(r[0] for r in dates.distinct().collect())
 
-    @property
+    @cached_property
     def claims(self) -> DataFrame:
         return type_claims(self.raw(CLAIM_FEED))
 
-    @property
+    @cached_property
     def members(self) -> DataFrame:
         return type_members(self.raw(MEMBER_FEED))
 
-    @property
+    @cached_property
     def providers(self) -> DataFrame:
         return type_providers(self.raw(PROVIDER_FEED))
 
-    @property
+    @cached_property
     def diagnosis(self) -> DataFrame:
         return type_diagnosis(self.raw(DIAGNOSIS_FEED))
 
-    @property
+    @cached_property
     def states(self) -> DataFrame:
         return self.raw(STATE_CODES).select("StateCode", "StateName")
 
@@ -149,6 +157,14 @@ class Feeds:
         """The latest DeliveryDate of one feed (a one-row aggregate)."""
         return self.raw(name).agg(F.max("DeliveryDate")).first()[0]
 
+    def latest_delivery_any(self) -> date | None:
+        """The latest DeliveryDate of any feed, in one small job."""
+        maxima = None
+        for name in FEED_TABLES:
+            m = self.raw(name).agg(F.max("DeliveryDate").alias("d"))
+            maxima = m if maxima is None else maxima.unionByName(m)
+        return maxima.agg(F.max("d")).first()[0]
+
 
 # --- raw delivery files ----------------------------------------------------
 
