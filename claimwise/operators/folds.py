@@ -179,3 +179,31 @@ def fold_line_upserts(
         F.when(m, F.col("_key_first")).otherwise(d).alias(FIRST),
         F.when(m, F.col("_key_last")).otherwise(d).alias(LAST),
     )
+
+
+def number_rows_distributed(df: DataFrame, group: str, order_by: list[Column], name: str) -> DataFrame:
+    """:func:`number_rows` for groups that may be too large for one task.
+
+    The rows are range-partitioned by ``(group, order_by)`` (Spark samples
+    the keys, so one huge group spreads over many tasks), each row gets its
+    position in its partition, and a partition's rows of a group are offset by
+    the group's row count in the partitions before it. The offsets come from
+    one row per (partition, group), a table bounded by the partition count
+    times the groups per partition, never by the group size.
+    """
+    sorted_rows = df.repartitionByRange(F.col(group), *order_by).sortWithinPartitions(F.col(group), *order_by)
+    idx = F.monotonically_increasing_id()
+    staged = sorted_rows.select(
+        "*", F.spark_partition_id().alias("_part"), (idx.bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos_in_part")
+    )
+    starts = staged.groupBy("_part", group).agg(
+        F.min("_pos_in_part").alias("_first_pos"), F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select(
+        "_part", group, "_first_pos", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = staged.join(offsets, ["_part", group])
+    return numbered.withColumn(
+        name, (F.col("_offset") + F.col("_pos_in_part") - F.col("_first_pos") + 1).cast("int")
+    ).drop("_part", "_pos_in_part", "_first_pos", "_offset")

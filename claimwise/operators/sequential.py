@@ -75,3 +75,46 @@ def fold_daily_headers(
         else:
             state = [s for s in state if not _missing(s["MemberID"]) and not _missing(s["ProviderID"])]
     return pd.DataFrame(state, columns=output_columns)
+
+
+def daily_header_snapshots(rows: pd.DataFrame) -> pd.DataFrame:
+    """The (MemberID, ProviderID) pairs of one ClaimID after each of its delivery days.
+
+    Same rules as :func:`fold_daily_headers`; one output row per pair present
+    after a delivery day, with ``valid_from`` that day and ``valid_to`` the
+    claim id's next delivery day (None after the last).
+    """
+    days = sorted(rows["DeliveryDate"].unique())
+    out = []
+    state: list[dict] = []
+    for i, (day, delivered) in enumerate(rows.groupby("DeliveryDate", sort=True)):
+        recs = delivered.to_dict("records")
+        by_member: dict = {}
+        for r in recs:
+            if not _missing(r["MemberID"]):
+                by_member.setdefault(r["MemberID"], []).append(r)
+        existing = {s["MemberID"] for s in state}
+        for s in state:
+            sent = by_member.get(s["MemberID"])
+            if sent:
+                if len(sent) > 1:
+                    raise AmbiguousMatch(
+                        f"ambiguous upsert on {day}: {len(sent)} rows for one existing claim header"
+                    )
+                s["ProviderID"] = sent[0]["ProviderID"]
+        for r in recs:
+            if _missing(r["MemberID"]) or r["MemberID"] not in existing:
+                state.append({"MemberID": r["MemberID"], "ProviderID": r["ProviderID"]})
+        pairs = Counter(
+            (None if _missing(s["MemberID"]) else s["MemberID"], None if _missing(s["ProviderID"]) else s["ProviderID"])
+            for s in state
+        )
+        if any(n > 1 for n in pairs.values()):
+            state = []
+        else:
+            state = [s for s in state if not _missing(s["MemberID"]) and not _missing(s["ProviderID"])]
+        valid_to = days[i + 1] if i + 1 < len(days) else None
+        for s in state:
+            out.append({"ClaimID": rows["ClaimID"].iloc[0], "MemberID": s["MemberID"], "ProviderID": s["ProviderID"],
+                        "valid_from": day, "valid_to": valid_to})
+    return pd.DataFrame(out, columns=["ClaimID", "MemberID", "ProviderID", "valid_from", "valid_to"])

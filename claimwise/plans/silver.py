@@ -29,6 +29,7 @@ from claimwise.operators.folds import (
     fold_upserts_clustered,
     latest_delivery_rows,
     number_rows,
+    number_rows_distributed,
 )
 from claimwise.schemas import (
     CLAIM_ATTRIBUTES,
@@ -174,6 +175,17 @@ def fold_claim_headers(claims: DataFrame) -> DataFrame:
     return fold_claim_headers_with_id(claims).unionByName(_claim_header_columns(loose))
 
 
+def _exploded_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
+    return claims.select(
+        "ClaimID", "MemberID", "ProviderID", "IngestTimestamp", list_col, "DeliveryDate",
+        F.posexplode(split_exact(list_col)).alias("_pos", code_col),
+    )
+
+
+def _line_order(list_col: str) -> list[Column]:
+    return [F.col(c) for c in ("MemberID", "ProviderID", "IngestTimestamp", list_col, "_pos")]
+
+
 def claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
     """One numbered line per token of a delivered claim's code list, split exactly.
 
@@ -181,12 +193,18 @@ def claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
     ordered by MemberID, ProviderID, IngestTimestamp, list text and token
     position (NULLs first); rows without a ClaimID are numbered together.
     """
-    exploded = claims.select(
-        "ClaimID", "MemberID", "ProviderID", "IngestTimestamp", list_col, "DeliveryDate",
-        F.posexplode(split_exact(list_col)).alias("_pos", code_col),
-    )
-    order = [F.col(c) for c in ("MemberID", "ProviderID", "IngestTimestamp", list_col, "_pos")]
-    return number_rows(exploded, ["ClaimID", "DeliveryDate"], order, "ClaimLineID")
+    exploded = _exploded_lines(claims, list_col, code_col)
+    return number_rows(exploded, ["ClaimID", "DeliveryDate"], _line_order(list_col), "ClaimLineID")
+
+
+def claim_lines_without_id(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
+    """:func:`claim_lines` for rows without a ClaimID: one group per delivery date.
+
+    That group can be large, so it is numbered with a range-partitioned sort
+    instead of a window that would put the whole day into one task.
+    """
+    exploded = _exploded_lines(claims.where(F.col("ClaimID").isNull()), list_col, code_col)
+    return number_rows_distributed(exploded, "DeliveryDate", _line_order(list_col), "ClaimLineID")
 
 
 def fold_claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
@@ -195,7 +213,7 @@ def fold_claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFra
     loose = claims.where(F.col("ClaimID").isNull())
     # Lines without a ClaimID never match: each is inserted as delivered.
     folded = fold_line_upserts(claim_lines(keyed, list_col, code_col), LINE_KEYS, code_col).unionByName(
-        claim_lines(loose, list_col, code_col).select(
+        claim_lines_without_id(loose, list_col, code_col).select(
             *LINE_KEYS, code_col, F.col("DeliveryDate").alias(FIRST), F.col("DeliveryDate").alias(LAST)
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from fixtures import DAY2, write_feeds
 
+from claimwise.plans.churn import report_churn
 from claimwise.plans.daily import DailyAuditJob, daily_audit_report
 from claimwise.plans.silver import AuditState
 from claimwise.sources.feeds import Feeds
@@ -113,3 +114,24 @@ def test_daily_job_matches_backfill_and_prunes(spark, scratch):
     # A rerun finds nothing left to do and changes nothing.
     again = {r.ClaimID: r.AuditDtl for r in job.run().collect()}
     assert again == report
+
+
+def test_report_churn_follows_the_daily_reports(spark, scratch):
+    feeds_dir = write_feeds(spark, days=2)
+    root = f"{scratch}/daily-churn"
+    job = DailyAuditJob(spark, feeds_dir, root)
+    job.run()
+    want, previous = [], {}
+    for day in job.committed_days():
+        gold = spark.read.parquet(f"{root}/days/{day.isoformat()}/gold/fraudulent_claims").collect()
+        report = {(r.ClaimID, r.MemberID, r.ProviderID): r.AuditDtl for r in gold}
+        want.append((
+            day, len(report),
+            sum(k not in previous for k in report),
+            sum(k not in report for k in previous),
+            sum(k in previous and previous[k] != v for k, v in report.items()),
+        ))
+        previous = report
+    got = sorted(tuple(r) for r in report_churn(Feeds(spark, feeds_dir)).collect())
+    assert got == want
+    assert want[1][3] >= 1 and want[1][4] >= 1  # day 2 removes C3 and changes C5

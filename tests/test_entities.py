@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from claimwise.functions.text import normalize_value
@@ -50,7 +51,7 @@ def levenshtein(a: str, b: str) -> int:
 
 
 def test_member_entity_resolution(spark, data_root):
-    base = f"{data_root}/sf0.001"
+    base = f"{data_root}/sf0.01"
     rows = AuditState.from_dir(spark, base).members.where("MemberID IS NOT NULL").collect()
     groups = {}
     for r in rows:
@@ -61,7 +62,28 @@ def test_member_entity_resolution(spark, data_root):
     want = _components({r.MemberID for r in rows}, groups)
     got = {r.MemberID: (r.cluster_id, r.cluster_size) for r in entities.member_entity_resolution(spark, base).collect()}
     assert got == want
-    assert any(size > 1 for _, size in got.values())
+
+
+def test_member_clusters_on_built_rows(spark, tmp_path):
+    # Made-up members: M1-M2 share an e-mail (case and spaces differ), M2-M3 share a
+    # name and birth date (spacing differs), M4 shares only a name, M5 has no e-mail.
+    day = "2024-01-01"
+    rows = [
+        ("M1", "Ann Lee", "1980-01-01", "ann@example.com"),
+        ("M2", "Bo Chan", "1990-05-05", " ANN@example.com "),
+        ("M3", "bo  chan", "1990-05-05", "bo@example.com"),
+        ("M4", "Ann Lee", "1970-01-01", "x@example.com"),
+        ("M5", "Cy Dunn", None, None),
+    ]
+    spark.createDataFrame(
+        [(m, n, dob, "F", "R", "HMO", day, e, "1.0", day, dt.date(2024, 1, 1))
+         for m, n, dob, e in rows],
+        "MemberID string, Name string, DOB string, Gender string, Region string, PlanType string, "
+        "EffectiveDate string, Email string, IsActive string, LastUpdated string, DeliveryDate date",
+    ).write.parquet(str(tmp_path / "member_feed.parquet"))
+    got = {r.MemberID: (r.cluster_id, r.cluster_size)
+           for r in entities.member_entity_resolution(spark, str(tmp_path)).collect()}
+    assert got == {"M1": ("M1", 3), "M2": ("M1", 3), "M3": ("M1", 3), "M4": ("M4", 1), "M5": ("M5", 1)}
 
 
 def test_shared_address_groups(spark, data_root):
