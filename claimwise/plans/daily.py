@@ -38,7 +38,7 @@ from claimwise.plans.silver import (
     CLAIM_IDS,
     LINE_KEYS,
     AuditState,
-    _claim_header_columns,
+    claim_header_columns,
     audit_headers,
     audit_lines,
     claim_lines,
@@ -312,7 +312,7 @@ def daily_headers(claims: DataFrame) -> DataFrame:
     closed = fold_upserts_clustered(
         marked.where(~F.col("_sequential")), ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"]
     )
-    closed_final = drop_incomplete(purge_duplicates_keyed(_claim_header_columns(closed), CLAIM_IDS, "ClaimID"))
+    closed_final = drop_incomplete(purge_duplicates_keyed(claim_header_columns(closed), CLAIM_IDS, "ClaimID"))
 
     columns = SILVER_CLAIMS.names
     attributes = list(CLAIM_ATTRIBUTES)

@@ -535,6 +535,18 @@ SELECT date_trunc('month', ClaimDate)::DATE AS month, count(*) AS claims, coales
 FROM audited_headers GROUP BY 1
 """
 
+FLAGGED_AMOUNT_BY_REGION = FULL_STATE + f""", latest_member AS (
+  SELECT MemberID, arg_max(Region, (UpdateDate, Region, PlanType)) AS Region,
+         arg_max(PlanType, (UpdateDate, Region, PlanType)) AS PlanType
+  FROM members_lst WHERE MemberID IS NOT NULL GROUP BY MemberID
+)
+SELECT m.Region, m.PlanType, count(*) AS claims, coalesce(sum(h.Amount), 0.0) AS amount,
+       count(*) FILTER (WHERE {_FLAGGED}) AS flagged_claims,
+       coalesce(sum(h.Amount) FILTER (WHERE {_FLAGGED}), 0.0) AS flagged_amount
+FROM audited_headers h LEFT JOIN latest_member m USING (MemberID)
+GROUP BY m.Region, m.PlanType
+"""
+
 # --- analytics -----------------------------------------------------------------
 
 MEMBER_CLAIM_SUMMARY = FULL_STATE + """
@@ -722,6 +734,7 @@ QUERIES = {
     "flagged_amount_by_provider": FLAGGED_AMOUNT_BY_PROVIDER,
     "top_risk_providers": TOP_RISK_PROVIDERS,
     "monthly_flagged_trend": MONTHLY_FLAGGED_TREND,
+    "flagged_amount_by_region": FLAGGED_AMOUNT_BY_REGION,
     "member_claim_summary": MEMBER_CLAIM_SUMMARY,
     "provider_monthly_volume": PROVIDER_MONTHLY_VOLUME,
     "diagnosis_code_frequency": DIAGNOSIS_CODE_FREQUENCY,

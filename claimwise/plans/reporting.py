@@ -136,3 +136,28 @@ def audit_review_sample(
     joined = scored.join(cut, "AuditDtl", "inner")
     keep = (F.col("_u") <= F.col("_cut")) & (F.col("_n") * F.lit(fraction) >= F.lit(0.5))
     return joined.where(keep).select(*report.columns)
+
+
+def flagged_amount_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member region and plan type: current claims, flagged claims and their amounts.
+
+    A member's region and plan come from its member-list row with the latest
+    update (ties broken by the larger region, then plan); claims of members
+    missing from the list fall under a NULL region and plan.
+    """
+    st = AuditState.from_dir(spark, base_dir)
+    latest = st.members.where(F.col("MemberID").isNotNull()).groupBy("MemberID").agg(
+        F.max(F.struct("UpdateDate", "Region", "PlanType")).alias("_m")
+    ).select("MemberID", F.col("_m.Region").alias("Region"), F.col("_m.PlanType").alias("PlanType"))
+    flagged = F.col("_flagged")
+    return (
+        _flagged(st)
+        .join(latest, "MemberID", "left")
+        .groupBy("Region", "PlanType")
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("amount"),
+            F.count_if(flagged).alias("flagged_claims"),
+            F.coalesce(F.sum(F.when(flagged, F.col("Amount"))), F.lit(0.0)).alias("flagged_amount"),
+        )
+    )

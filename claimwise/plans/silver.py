@@ -143,7 +143,7 @@ def fold_provider_addresses(providers: DataFrame) -> DataFrame:
     )
 
 
-def _claim_header_columns(folded: DataFrame) -> DataFrame:
+def claim_header_columns(folded: DataFrame) -> DataFrame:
     return folded.select(
         *CLAIM_IDS[:2],
         *CLAIM_ATTRIBUTES,
@@ -163,7 +163,7 @@ def fold_claim_headers_with_id(claims: DataFrame) -> DataFrame:
     folded = fold_upserts_clustered(
         keyed, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"]
     )
-    return _claim_header_columns(folded)
+    return claim_header_columns(folded)
 
 
 def fold_claim_headers(claims: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def fold_claim_headers(claims: DataFrame) -> DataFrame:
         *CLAIM_IDS[:2], *CLAIM_ATTRIBUTES,
         F.col("DeliveryDate").alias(FIRST), F.col("DeliveryDate").alias(LAST),
     )
-    return fold_claim_headers_with_id(claims).unionByName(_claim_header_columns(loose))
+    return fold_claim_headers_with_id(claims).unionByName(claim_header_columns(loose))
 
 
 def _exploded_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:

@@ -1,0 +1 @@
+"""The claims jobs as Structured Streaming queries with exactly-once sinks."""
