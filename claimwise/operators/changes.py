@@ -135,3 +135,29 @@ def _and(conds: list[Column]) -> Column:
     for c in conds[1:]:
         out = out & c
     return out
+
+
+def extend_history(
+    history: DataFrame, delivery: DataFrame, keys: list[str], as_of, columns: list[str]
+) -> DataFrame:
+    """Apply one delivery to a type-2 history (``valid_from``, ``valid_to``, ``is_current``).
+
+    Open versions of every key the delivery carries end at ``as_of``; the
+    delivery's distinct rows become the key's new open versions from
+    ``as_of``. Rows with a NULL key are not versioned.
+    """
+    day = F.lit(as_of).cast("date")
+    delivered = delivery.where(all_present(keys)).select(*columns).distinct()
+    touched = delivered.select(*keys).distinct().withColumn("_touched", F.lit(True))
+    marked = history.join(touched, keys, "left")
+    closing = F.coalesce(F.col("_touched"), F.lit(False)) & F.col("valid_to").isNull()
+    kept = marked.select(
+        *columns,
+        "valid_from",
+        F.when(closing, day).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & ~closing).alias("is_current"),
+    )
+    new = delivered.select(
+        *columns, day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current")
+    )
+    return kept.unionByName(new)

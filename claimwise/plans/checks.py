@@ -22,21 +22,22 @@ from claimwise.plans.silver import (
 )
 from claimwise.schemas import FLAG_INVALID_STATE, FLAG_OK, INVALID_PROVIDER
 from claimwise.sources.feeds import Feeds
+from claimwise.sources.tables import land
 
 
-def validate_members(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_members(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Member list with RecordFlag recomputed: shared exact names are duplicates, the rest OK."""
-    return AuditState.from_dir(spark, base_dir).members_validated
+    return land(AuditState.from_dir(spark, base_dir).members_validated, spark, warehouse, "silver/members_lst")
 
 
-def validate_provider_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_provider_addresses(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Address rows with RecordFlag recomputed: a state outside the 50 codes is invalid."""
-    return AuditState.from_dir(spark, base_dir).addresses_validated
+    return land(AuditState.from_dir(spark, base_dir).addresses_validated, spark, warehouse, "silver/providers_addr")
 
 
-def validate_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_providers(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Provider list with RecordFlag recomputed from shared names and invalid addresses."""
-    return AuditState.from_dir(spark, base_dir).providers_validated
+    return land(AuditState.from_dir(spark, base_dir).providers_validated, spark, warehouse, "silver/providers_lst")
 
 
 def flag_counts(tables: dict[str, DataFrame], flag_col: str, out_col: str, count_col: str) -> DataFrame:
@@ -62,14 +63,14 @@ def dimension_flag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def dedupe_claim_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+def dedupe_claim_headers(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Claim headers without any ClaimID that has repeated (ClaimID, MemberID, ProviderID) rows."""
-    return AuditState.from_dir(spark, base_dir).deduped_headers
+    return land(AuditState.from_dir(spark, base_dir).deduped_headers, spark, warehouse, "silver/claims_hdr")
 
 
-def drop_incomplete_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+def drop_incomplete_claims(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """The current headers: de-duplicated headers with all three ids present."""
-    return AuditState.from_dir(spark, base_dir).current_headers
+    return land(AuditState.from_dir(spark, base_dir).current_headers, spark, warehouse, "silver/claims_hdr")
 
 
 def _ids_and_findings(df: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ def audit_claim_providers_strict(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def audit_diagnosis_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def audit_diagnosis_lines(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Diagnosis lines with ', Invalid Diagnosis' appended to an unknown code's status."""
-    return AuditState.from_dir(spark, base_dir).audited_lines
+    return land(AuditState.from_dir(spark, base_dir).audited_lines, spark, warehouse, "silver/claims_icd10_dtl")
 
 
 def audit_claim_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:

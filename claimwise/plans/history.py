@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimwise.operators.folds import all_present
 from claimwise.schemas import CLAIM_FEED_COLUMNS
 from claimwise.sources.feeds import Feeds
+from claimwise.sources.tables import land
 
 
 def validity_intervals(versions: DataFrame, keys: list[str], delivery_col: str = "DeliveryDate") -> DataFrame:
@@ -28,24 +29,26 @@ def validity_intervals(versions: DataFrame, keys: list[str], delivery_col: str =
     )
 
 
-def claim_header_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def claim_header_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every distinct delivered version of each (ClaimID, MemberID) with its validity interval."""
     claims = Feeds(spark, base_dir).claims
     versions = claims.where(all_present(["ClaimID", "MemberID"])).distinct()
-    return validity_intervals(versions, ["ClaimID", "MemberID"]).select(
+    history = validity_intervals(versions, ["ClaimID", "MemberID"]).select(
         "ClaimID", "MemberID", "ProviderID", "Amount", "Status", "ClaimDate",
         "valid_from", "valid_to", "is_current",
     )
+    return land(history, spark, warehouse, "silver/claims_hdr_history")
 
 
-def member_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def member_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every distinct delivered version of each member with its validity interval."""
     members = Feeds(spark, base_dir).members
     versions = members.where(F.col("MemberID").isNotNull()).distinct()
-    return validity_intervals(versions, ["MemberID"]).select(
+    history = validity_intervals(versions, ["MemberID"]).select(
         "MemberID", "Name", "Email", "PlanType", "Region", "IsActive",
         "valid_from", "valid_to", "is_current",
     )
+    return land(history, spark, warehouse, "silver/members_history")
 
 
 def claim_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from claimwise.sources.feeds import (
     PROVIDER_FEED,
     Feeds,
 )
-from claimwise.sources.tables import Warehouse
+from claimwise.sources.tables import Warehouse, land
 
 BRONZE_TABLES = {
     "claims": "bronze/claims",
@@ -31,20 +31,14 @@ BRONZE_TABLES = {
 }
 
 
-def _land(df: DataFrame, spark: SparkSession, warehouse: str | None, table: str) -> DataFrame:
-    if warehouse is None:
-        return df
-    return Warehouse(spark, warehouse).overwrite(df, table)
-
-
 def ingest_claim_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every delivered claims row typed (dates, Amount); written as bronze claims when a warehouse is given."""
-    return _land(Feeds(spark, base_dir).claims, spark, warehouse, BRONZE_TABLES["claims"])
+    return land(Feeds(spark, base_dir).claims, spark, warehouse, BRONZE_TABLES["claims"])
 
 
 def ingest_member_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every delivered member row typed (dates, IsActive); written as bronze members when a warehouse is given."""
-    return _land(Feeds(spark, base_dir).members, spark, warehouse, BRONZE_TABLES["members"])
+    return land(Feeds(spark, base_dir).members, spark, warehouse, BRONZE_TABLES["members"])
 
 
 def ingest_provider_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -53,12 +47,12 @@ def ingest_provider_feed(spark: SparkSession, base_dir: str, warehouse: str | No
     The bronze table is replaced as a whole (folder overwrite), so its layout
     may change between runs.
     """
-    return _land(Feeds(spark, base_dir).providers, spark, warehouse, BRONZE_TABLES["providers"])
+    return land(Feeds(spark, base_dir).providers, spark, warehouse, BRONZE_TABLES["providers"])
 
 
 def ingest_diagnosis_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every delivered diagnosis reference row, copied exactly."""
-    return _land(Feeds(spark, base_dir).diagnosis, spark, warehouse, BRONZE_TABLES["diagnosis"])
+    return land(Feeds(spark, base_dir).diagnosis, spark, warehouse, BRONZE_TABLES["diagnosis"])
 
 
 def ingest_bronze_feeds(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from claimwise.operators.folds import all_present
 from claimwise.plans.silver import AuditState
 from claimwise.schemas import AUDIT_TABLES
 from claimwise.sources.feeds import Feeds
-from claimwise.sources.tables import Warehouse
+from claimwise.sources.tables import Warehouse, land
 
 STATE_LOOKUP_TABLE = "silver/state_lookup"
 
@@ -34,44 +34,44 @@ def setup_audit_tables(spark: SparkSession, base_dir: str, warehouse: str | None
     return wh.read(STATE_LOOKUP_TABLE)
 
 
-def load_diagnosis_dim(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_diagnosis_dim(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Diagnosis dimension: each delivered code's rows replaced by its latest delivery."""
-    return AuditState.from_dir(spark, base_dir).diagnosis_dim
+    return land(AuditState.from_dir(spark, base_dir).diagnosis_dim, spark, warehouse, "silver/diagnosis_dim")
 
 
-def load_members(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_members(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Member list: upsert on MemberID, latest values win; fails on an ambiguous match."""
-    return AuditState.from_dir(spark, base_dir).members
+    return land(AuditState.from_dir(spark, base_dir).members, spark, warehouse, "silver/members_lst")
 
 
-def load_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_providers(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Provider list: upsert on ProviderID, marked NEW or UPDATED."""
-    return AuditState.from_dir(spark, base_dir).providers
+    return land(AuditState.from_dir(spark, base_dir).providers, spark, warehouse, "silver/providers_lst")
 
 
-def load_provider_specialties(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_provider_specialties(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Numbered specialty rows, all rows of a delivered provider replaced."""
-    return AuditState.from_dir(spark, base_dir).specialties
+    return land(AuditState.from_dir(spark, base_dir).specialties, spark, warehouse, "silver/providers_spec_dtl")
 
 
-def load_provider_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_provider_addresses(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Numbered flat address rows, all rows of a delivered provider replaced."""
-    return AuditState.from_dir(spark, base_dir).addresses
+    return land(AuditState.from_dir(spark, base_dir).addresses, spark, warehouse, "silver/providers_addr")
 
 
-def load_claim_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_claim_headers(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Claim headers: upsert on (ClaimID, MemberID); fails on an ambiguous match."""
-    return AuditState.from_dir(spark, base_dir).claim_headers
+    return land(AuditState.from_dir(spark, base_dir).claim_headers, spark, warehouse, "silver/claims_hdr")
 
 
-def load_claim_diagnosis_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_claim_diagnosis_lines(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Numbered diagnosis lines, upserted on the four line keys, never deleted."""
-    return AuditState.from_dir(spark, base_dir).diagnosis_lines
+    return land(AuditState.from_dir(spark, base_dir).diagnosis_lines, spark, warehouse, "silver/claims_icd10_dtl")
 
 
-def load_claim_procedure_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_claim_procedure_lines(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Numbered procedure lines, upserted on the four line keys, never deleted."""
-    return AuditState.from_dir(spark, base_dir).procedure_lines
+    return land(AuditState.from_dir(spark, base_dir).procedure_lines, spark, warehouse, "silver/claims_cpt_dtl")
 
 
 def _write_and_count(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str | None) -> DataFrame:

@@ -63,3 +63,10 @@ class Warehouse:
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+
+def land(df: DataFrame, spark: SparkSession, warehouse: str | None, table: str) -> DataFrame:
+    """Write ``df`` as ``table`` of the warehouse and return the stored table; without a warehouse return ``df``."""
+    if warehouse is None:
+        return df
+    return Warehouse(spark, warehouse).overwrite(df, table)

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from oracle import rows_of_spark
+from pyspark.sql import functions as F
 
 from claimwise.operators.changes import src, upsert
 from claimwise.operators.folds import FIRST, LAST, fold_upserts
@@ -101,3 +102,29 @@ def test_headers_in_batches_equal_one_backfill(spark, data_root):
         state = apply_claim_deliveries(state, batch)
         start = cut
     assert rows_of_spark(state) == rows_of_spark(fold_claim_headers(claims))
+
+
+def test_history_applied_day_by_day_equals_one_pass(spark, data_root):
+    from claimwise.operators.changes import extend_history
+    from claimwise.plans.history import claim_header_history
+
+    base = f"{data_root}/sf0.001"
+    until = dt.date(2024, 1, 20)
+    claims = Feeds(spark, base, until=until).claims
+    keys = ["ClaimID", "MemberID"]
+    # A version is a whole delivered row; the one-pass history projects it afterwards.
+    version_cols = [c for c in claims.columns if c != "DeliveryDate"]
+    history = spark.createDataFrame([], claims.select(*version_cols).schema.add("valid_from", "date")
+                                    .add("valid_to", "date").add("is_current", "boolean"))
+    days = sorted(r[0] for r in claims.select("DeliveryDate").distinct().collect())
+    for day in days:
+        history = extend_history(history, claims.where(claims.DeliveryDate == day), keys, day, version_cols)
+        history = history.checkpoint()
+    projected = history.select("ClaimID", "MemberID", "ProviderID", "Amount", "Status", "ClaimDate",
+                               "valid_from", "valid_to", "is_current")
+    want = claim_header_history(spark, base).where(f"valid_from <= DATE'{until}'").select(
+        "ClaimID", "MemberID", "ProviderID", "Amount", "Status", "ClaimDate", "valid_from",
+        F.when(F.col("valid_to") <= F.lit(until), F.col("valid_to")).alias("valid_to"),
+        (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(until))).alias("is_current"),
+    )
+    assert rows_of_spark(projected) == rows_of_spark(want)
