@@ -42,6 +42,7 @@ from claimwise.plans.silver import (
     audit_headers,
     audit_lines,
     claim_lines,
+    claim_lines_without_id,
     claims_with_invalid_lines,
     drop_incomplete,
     flag_addresses,
@@ -149,7 +150,10 @@ def load_day_lines(
     shortened code list leaves no stale lines.
     """
     d = _lit_date(as_of)
-    new = claim_lines(delivery.withColumn("DeliveryDate", d), list_col, code_col).select(*LINE_KEYS, code_col)
+    dated = delivery.withColumn("DeliveryDate", d)
+    new = claim_lines(dated.where(F.col("ClaimID").isNotNull()), list_col, code_col).select(
+        *LINE_KEYS, code_col
+    ).unionByName(claim_lines_without_id(dated, list_col, code_col).select(*LINE_KEYS, code_col))
     kept = lines
     if prune:
         day_ids = delivery.select(F.col("ClaimID").alias("_day_claim")).distinct().withColumn("_in_day", F.lit(True))

@@ -28,3 +28,18 @@ def test_claims_are_shuffled_once_for_the_header_chain(spark, data_root):
 
     plan = _plan(AuditState.from_dir(spark, f"{data_root}/sf0.001").current_headers)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from oracle import rows_of_spark
+
+    base = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(rows_of_spark(reporting.flagged_claims_report(spark, base)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
