@@ -161,3 +161,18 @@ def extend_history(
         *columns, day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current")
     )
     return kept.unionByName(new)
+
+
+def purge_duplicates_aggregated(df: DataFrame, keys: list[str], purge_by: str) -> DataFrame:
+    """:func:`purge_duplicates` for groups too large for one task.
+
+    The duplicate groups come from an aggregate combined map-side; the rows
+    are removed by an anti join on ``purge_by`` (a NULL ``purge_by`` marks
+    nothing and its rows are kept).
+    """
+    marked = (
+        df.groupBy(*keys).count()
+        .where((F.col("count") > 1) & F.col(purge_by).isNotNull())
+        .select(purge_by).distinct()
+    )
+    return df.join(marked, purge_by, "left_anti")

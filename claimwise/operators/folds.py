@@ -207,3 +207,63 @@ def number_rows_distributed(df: DataFrame, group: str, order_by: list[Column], n
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_pos_in_part") - F.col("_first_pos") + 1).cast("int")
     ).drop("_part", "_pos_in_part", "_first_pos", "_offset")
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, seed: int = 7) -> list:
+    """Keys that probably hold at least ``min_rows`` rows, found from a small sample.
+
+    About 20 sampled rows are expected from a key at the threshold, so a
+    third of all rows under one key is always caught; a missed key only takes
+    the ordinary path, which gives the same result. The list holds at most
+    (rows / min_rows) keys.
+    """
+    fraction = min(1.0, 20.0 / max(min_rows, 1))
+    sampled = df.where(F.col(key).isNotNull()).select(key)
+    if fraction < 1.0:
+        sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=seed)
+    floor = max(1.0, min_rows * fraction / 2)
+    counts = sampled.groupBy(key).count().where(F.col("count") >= floor)
+    return [r[0] for r in counts.collect()]
+
+
+def fold_upserts_aggregated(
+    deliveries: DataFrame,
+    keys: list[str],
+    attributes: list[str],
+    delivery_col: str = "DeliveryDate",
+    ambiguity_message: str = "ambiguous upsert: several delivered rows match one existing row",
+) -> DataFrame:
+    """:func:`fold_upserts` for keys too large for one task.
+
+    Per-key facts (first and last delivery, the last delivery's values, rows
+    per later day) come from aggregates combined map-side, and the
+    first-delivery rows are joined back to them; adaptive execution splits
+    the skewed side of that join. Same result as the window form.
+    """
+    d = F.col(delivery_col)
+    matchable = all_present(keys)
+    keyed = deliveries.where(matchable)
+    stats = keyed.groupBy(*keys).agg(
+        F.min(d).alias("_key_first"),
+        F.max(d).alias("_key_last"),
+        F.max_by(F.struct(*attributes), d).alias("_latest"),
+    )
+    per_day = keyed.groupBy(*keys, delivery_col).agg(F.count(F.lit(1)).alias("_rows_that_day"))
+    repeated = (
+        per_day.join(stats.select(*keys, "_key_first"), keys)
+        .where((F.col(delivery_col) > F.col("_key_first")) & (F.col("_rows_that_day") > 1))
+        .select(*keys).distinct().withColumn("_repeated", F.lit(True))
+    )
+    checked = stats.join(repeated, keys, "left").where(guard(F.col("_repeated").isNotNull(), ambiguity_message))
+    first_rows = keyed.join(checked.drop("_repeated"), keys).where(d == F.col("_key_first"))
+    updated = F.col("_key_last") > F.col("_key_first")
+    folded = first_rows.select(
+        *keys,
+        *[F.when(updated, F.col("_latest")[a]).otherwise(F.col(a)).alias(a) for a in attributes if a not in keys],
+        F.col("_key_first").alias(FIRST),
+        F.col("_key_last").alias(LAST),
+    )
+    loose = deliveries.where(~matchable).select(
+        *keys, *[a for a in attributes if a not in keys], d.alias(FIRST), d.alias(LAST)
+    )
+    return folded.unionByName(loose)

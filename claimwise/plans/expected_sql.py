@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the audit queries return.
+"""Expected results as SQL (DuckDB dialect): what the audit queries return.
 
 Each constant is a complete query over the feed tables registered as views
 under their own names (``claim_feed``, ``member_feed``, ``provider_feed``,
@@ -685,7 +685,7 @@ SELECT code, count(*)::DOUBLE AS est_count FROM code_tokens WHERE code_type = 'I
 GROUP BY code ORDER BY count(*) DESC, code LIMIT 50
 """
 
-# Query name -> reference SQL, for the queries whose result SQL states exactly.
+# Query name -> expected SQL, for the queries whose result SQL states exactly.
 QUERIES = {
     "ingest_claim_feed": INGEST_CLAIM_FEED,
     "ingest_member_feed": INGEST_MEMBER_FEED,

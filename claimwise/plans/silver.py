@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.codes import split_exact
 from claimwise.functions.flags import join_findings
-from claimwise.operators.changes import purge_duplicates, purge_duplicates_keyed
+from claimwise.operators.changes import purge_duplicates, purge_duplicates_aggregated, purge_duplicates_keyed
 from claimwise.operators.folds import (
     FIRST,
     LAST,
     all_present,
     fold_line_upserts,
     fold_upserts,
+    fold_upserts_aggregated,
     fold_upserts_clustered,
+    hot_keys,
     latest_delivery_rows,
     number_rows,
     number_rows_distributed,
@@ -52,6 +54,9 @@ from claimwise.schemas import (
 from claimwise.sources.feeds import Feeds
 
 CLAIM_IDS = ["ClaimID", "MemberID", "ProviderID"]
+# Rows under one ClaimID above which the claim is folded with aggregates and
+# joins (spread over many tasks) instead of windows (one task per claim).
+HOT_CLAIM_ROWS = 1_000_000
 LINE_KEYS = ["ClaimID", "ClaimLineID", "MemberID", "ProviderID"]
 
 
@@ -153,26 +158,56 @@ def claim_header_columns(folded: DataFrame) -> DataFrame:
     )
 
 
-def fold_claim_headers_with_id(claims: DataFrame) -> DataFrame:
+def _split_claims(claims: DataFrame, hot: list | None) -> tuple[DataFrame, DataFrame | None]:
+    """Rows with a ClaimID, split into ordinary claims and the given hot claim ids."""
+    keyed = claims.where(F.col("ClaimID").isNotNull())
+    if not hot:
+        return keyed, None
+    is_hot = F.col("ClaimID").isin(hot)
+    return keyed.where(~is_hot), keyed.where(is_hot)
+
+
+def fold_claim_headers_with_id(claims: DataFrame, hot: list | None = None) -> DataFrame:
     """Claim headers with a ClaimID: upsert on (ClaimID, MemberID).
 
     The rows are hash-partitioned on ClaimID once; de-duplication and the line
-    loads key on ClaimID too and reuse that partitioning.
+    loads key on ClaimID too and reuse that partitioning. Claim ids listed in
+    ``hot`` are folded with aggregates and joins instead, so one huge claim id
+    is spread over many tasks.
     """
-    keyed = claims.where(F.col("ClaimID").isNotNull())
-    folded = fold_upserts_clustered(
-        keyed, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"]
-    )
+    ordinary, heavy = _split_claims(claims, hot)
+    folded = fold_upserts_clustered(ordinary, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"])
+    if heavy is not None:
+        folded = folded.unionByName(fold_upserts_aggregated(heavy, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES))
     return claim_header_columns(folded)
 
 
-def fold_claim_headers(claims: DataFrame) -> DataFrame:
+def current_claim_headers(claims: DataFrame, hot: list | None = None) -> DataFrame:
+    """Headers after the fold, the duplicate purge and the NULL-id purge.
+
+    Rows without a ClaimID can never survive the NULL-id purge, so only rows
+    with one are folded; ordinary claims keep their ClaimID partitioning
+    through the purge windows, hot claim ids are purged by aggregate and anti
+    join.
+    """
+    ordinary, heavy = _split_claims(claims, hot)
+    folded = claim_header_columns(fold_upserts_clustered(
+        ordinary, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES, cluster_by=["ClaimID"]
+    ))
+    current = drop_incomplete(purge_duplicates_keyed(folded, CLAIM_IDS, "ClaimID"))
+    if heavy is None:
+        return current
+    heavy_folded = claim_header_columns(fold_upserts_aggregated(heavy, ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES))
+    return current.unionByName(drop_incomplete(purge_duplicates_aggregated(heavy_folded, CLAIM_IDS, "ClaimID")))
+
+
+def fold_claim_headers(claims: DataFrame, hot: list | None = None) -> DataFrame:
     """All claim headers: the keyed fold plus rows without a ClaimID (always inserted)."""
     loose = claims.where(F.col("ClaimID").isNull()).select(
         *CLAIM_IDS[:2], *CLAIM_ATTRIBUTES,
         F.col("DeliveryDate").alias(FIRST), F.col("DeliveryDate").alias(LAST),
     )
-    return fold_claim_headers_with_id(claims).unionByName(claim_header_columns(loose))
+    return fold_claim_headers_with_id(claims, hot).unionByName(claim_header_columns(loose))
 
 
 def _exploded_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
@@ -207,12 +242,24 @@ def claim_lines_without_id(claims: DataFrame, list_col: str, code_col: str) -> D
     return number_rows_distributed(exploded, "DeliveryDate", _line_order(list_col), "ClaimLineID")
 
 
-def fold_claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
+def _hot_claim_lines(claims: DataFrame, list_col: str, code_col: str) -> DataFrame:
+    """:func:`claim_lines` for hot claim ids: numbered by a range-partitioned sort."""
+    exploded = _exploded_lines(claims, list_col, code_col).withColumn(
+        "_claim_day", F.struct("ClaimID", "DeliveryDate")
+    )
+    return number_rows_distributed(exploded, "_claim_day", _line_order(list_col), "ClaimLineID").drop("_claim_day")
+
+
+def fold_claim_lines(claims: DataFrame, list_col: str, code_col: str, hot: list | None = None) -> DataFrame:
     """Claim detail lines after every delivery: upsert on the four line keys, never deleting."""
-    keyed = claims.where(F.col("ClaimID").isNotNull()).repartition("ClaimID")
+    ordinary, heavy = _split_claims(claims, hot)
+    keyed = ordinary.repartition("ClaimID")
     loose = claims.where(F.col("ClaimID").isNull())
+    lines = fold_line_upserts(claim_lines(keyed, list_col, code_col), LINE_KEYS, code_col)
+    if heavy is not None:
+        lines = lines.unionByName(fold_line_upserts(_hot_claim_lines(heavy, list_col, code_col), LINE_KEYS, code_col))
     # Lines without a ClaimID never match: each is inserted as delivered.
-    folded = fold_line_upserts(claim_lines(keyed, list_col, code_col), LINE_KEYS, code_col).unionByName(
+    folded = lines.unionByName(
         claim_lines_without_id(loose, list_col, code_col).select(
             *LINE_KEYS, code_col, F.col("DeliveryDate").alias(FIRST), F.col("DeliveryDate").alias(LAST)
         )
@@ -357,12 +404,18 @@ class AuditState:
     query touches it twice.
     """
 
-    def __init__(self, feeds: Feeds):
+    def __init__(self, feeds: Feeds, hot_claim_rows: int = HOT_CLAIM_ROWS):
         self.feeds = feeds
+        self.hot_claim_rows = hot_claim_rows
 
     @classmethod
-    def from_dir(cls, spark, base_dir: str) -> "AuditState":
-        return cls(Feeds(spark, base_dir))
+    def from_dir(cls, spark, base_dir: str, hot_claim_rows: int = HOT_CLAIM_ROWS) -> "AuditState":
+        return cls(Feeds(spark, base_dir), hot_claim_rows)
+
+    @cached_property
+    def hot_claims(self) -> list:
+        """Claim ids with about ``hot_claim_rows`` rows or more (from a sample; usually none)."""
+        return hot_keys(self.feeds.claims, "ClaimID", self.hot_claim_rows)
 
     # loads
     @cached_property
@@ -387,15 +440,15 @@ class AuditState:
 
     @cached_property
     def claim_headers(self) -> DataFrame:
-        return fold_claim_headers(self.feeds.claims)
+        return fold_claim_headers(self.feeds.claims, self.hot_claims)
 
     @cached_property
     def diagnosis_lines(self) -> DataFrame:
-        return fold_claim_lines(self.feeds.claims, "ICD10Codes", "ICD10Code")
+        return fold_claim_lines(self.feeds.claims, "ICD10Codes", "ICD10Code", self.hot_claims)
 
     @cached_property
     def procedure_lines(self) -> DataFrame:
-        return fold_claim_lines(self.feeds.claims, "CPTCodes", "CPTCode")
+        return fold_claim_lines(self.feeds.claims, "CPTCodes", "CPTCode", self.hot_claims)
 
     # validations
     @cached_property
@@ -416,13 +469,8 @@ class AuditState:
 
     @cached_property
     def current_headers(self) -> DataFrame:
-        """Headers after the duplicate and NULL-id purges.
-
-        Rows without a ClaimID can never survive the NULL-id purge, so only the
-        keyed fold is used and its ClaimID partitioning carries through.
-        """
-        keyed = fold_claim_headers_with_id(self.feeds.claims)
-        return drop_incomplete(purge_duplicates_keyed(keyed, CLAIM_IDS, "ClaimID"))
+        """Headers after the duplicate and NULL-id purges."""
+        return current_claim_headers(self.feeds.claims, self.hot_claims)
 
     @cached_property
     def audited_lines(self) -> DataFrame:

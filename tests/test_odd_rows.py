@@ -2,7 +2,7 @@
 
 Its deliveries repeat some keys on later days, which makes an upsert
 ambiguous; the loads must then fail instead of guessing, and everything that
-does not read those loads must still match the reference SQL.
+does not read those loads must still match the expected SQL.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("name", INDEPENDENT)
-def test_odd_rows_match_reference_sql(spark, odd, name):
+def test_odd_rows_match_expected_sql(spark, odd, name):
     got = rows_of_spark(query_function(name)(spark, odd))
     want = rows_of_sql(duck(odd), expected_sql.QUERIES[name])
     assert got == want, diff(got, want)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes."""
+"""Every query with expected SQL returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def small_duck(small):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small, small_duck, name):
+def test_matches_expected_sql(spark, small, small_duck, name):
     got = rows_of_spark(query_function(name)(spark, small))
     want = rows_of_sql(small_duck, expected_sql.QUERIES[name])
     assert got == want, diff(got, want)
