@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from claimwise.operators.changes import (
     purge_duplicates,
+    purge_duplicates_aggregated,
     purge_duplicates_keyed,
     replace_by_key,
     src,
     upsert,
 )
-from claimwise.operators.folds import all_present, fold_upserts_clustered, number_rows
+from claimwise.operators.folds import all_present, fold_upserts_aggregated, fold_upserts_clustered, number_rows
 from claimwise.operators.sequential import fold_daily_headers
 from claimwise.plans.silver import (
     CLAIM_IDS,
@@ -289,7 +290,7 @@ class DailyAuditJob:
 # --- the one-pass backfill ----------------------------------------------------------
 
 
-def daily_headers(claims: DataFrame) -> DataFrame:
+def daily_headers(claims: DataFrame, hot: list | None = None) -> DataFrame:
     """Claim headers after the last day of the daily job (upserts with daily purges).
 
     A claim id whose every delivery holds at most one row per member, all
@@ -298,9 +299,16 @@ def daily_headers(claims: DataFrame) -> DataFrame:
     claim ids delivered on a single day) the daily result is the closed-form
     fold followed by one purge. Only the remaining claim ids (several days
     and a repeated or incomplete row) go through the per-claim sequential
-    fold. Everything stays partitioned by ClaimID after one shuffle.
+    fold. Everything stays partitioned by ClaimID after one shuffle; claim ids
+    listed in ``hot`` are classified and folded with aggregates and joins
+    instead (see :func:`_hot_daily_headers`).
     """
-    keyed = claims.where(F.col("ClaimID").isNotNull()).repartition("ClaimID")
+    keyed = claims.where(F.col("ClaimID").isNotNull())
+    heavy = None
+    if hot:
+        is_hot = F.col("ClaimID").isin(hot)
+        keyed, heavy = keyed.where(~is_hot), keyed.where(is_hot)
+    keyed = keyed.repartition("ClaimID")
     d = F.col("DeliveryDate")
     per_claim = Window.partitionBy("ClaimID")
     per_member_day = Window.partitionBy("ClaimID", "MemberID", "DeliveryDate")
@@ -330,6 +338,42 @@ def daily_headers(claims: DataFrame) -> DataFrame:
         .groupBy("ClaimID")
         .applyInPandas(fold, SILVER_CLAIMS)
     )
+    result = closed_final.unionByName(sequential_final)
+    if heavy is not None:
+        result = result.unionByName(_hot_daily_headers(heavy, fold))
+    return result
+
+
+def _hot_daily_headers(heavy: DataFrame, fold) -> DataFrame:
+    """:func:`daily_headers` for huge claim ids, classified by aggregates instead of windows.
+
+    Per-claim facts (several delivery days, a repeated member on one day, a
+    missing id) come from aggregates combined map-side; the closed-form part
+    is folded and purged by aggregates and joins. A claim id that needs the
+    sequential fold still runs as one group, since its days depend on each
+    other.
+    """
+    d = F.col("DeliveryDate")
+    repeated = (
+        heavy.groupBy("ClaimID", "MemberID", "DeliveryDate").count().where(F.col("count") > 1)
+        .select("ClaimID").distinct().withColumn("_repeated", F.lit(True))
+    )
+    facts = heavy.groupBy("ClaimID").agg(
+        (F.min(d) < F.max(d)).alias("_many_days"),
+        F.max(F.col("MemberID").isNull() | F.col("ProviderID").isNull()).alias("_missing"),
+    ).join(repeated, "ClaimID", "left")
+    sequential_ids = facts.where(
+        F.col("_many_days") & (F.col("_missing") | F.coalesce(F.col("_repeated"), F.lit(False)))
+    ).select("ClaimID").withColumn("_sequential", F.lit(True))
+    marked = heavy.join(sequential_ids, "ClaimID", "left")
+    closed = fold_upserts_aggregated(
+        marked.where(F.col("_sequential").isNull()), ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES
+    )
+    closed_final = drop_incomplete(purge_duplicates_aggregated(claim_header_columns(closed), CLAIM_IDS, "ClaimID"))
+    sequential_final = (
+        marked.where(F.col("_sequential")).select(*BRONZE_CLAIMS.names)
+        .groupBy("ClaimID").applyInPandas(fold, SILVER_CLAIMS)
+    )
     return closed_final.unionByName(sequential_final)
 
 
@@ -349,7 +393,7 @@ def daily_audit_report(feeds: Feeds, as_of: date | None = None) -> DataFrame:
     """The daily job's gold report after its last day, computed in one pass."""
     st = AuditState(feeds)
     claims = feeds.claims
-    headers = daily_headers(claims)
+    headers = daily_headers(claims, st.hot_claims)
     audited = audit_headers(
         headers,
         ok_providers=ok_ids(st.providers_validated, "ProviderID"),

@@ -36,3 +36,13 @@ def test_hot_claim_ids_take_the_aggregate_path_with_the_same_result(spark, data_
     for name in ("claim_headers", "current_headers", "diagnosis_lines", "procedure_lines"):
         assert rows_of_spark(getattr(forced, name)) == rows_of_spark(getattr(plain, name)), name
     assert rows_of_spark(forced.report()) == rows_of_spark(plain.report())
+
+
+def test_hot_claim_ids_in_the_daily_backfill(spark, data_root):
+    from claimwise.plans.daily import daily_headers
+
+    claims = AuditState.from_dir(spark, f"{data_root}/sf0.01").feeds.claims
+    forced = AuditState.from_dir(spark, f"{data_root}/sf0.01", hot_claim_rows=4).hot_claims
+    assert forced
+    plain = rows_of_spark(daily_headers(claims))
+    assert rows_of_spark(daily_headers(claims, forced)) == plain
