@@ -4,7 +4,8 @@ The daily audit purges claim headers after every day's upsert. Whether a
 later delivery matches, inserts or is purged then depends on what earlier
 days left behind, one claim id at a time. That recursion runs here as a
 grouped pandas function (Arrow batches, one group per claim id); callers send
-only the claim ids delivered on more than one day.
+only the claim ids delivered on more than one day. Claim ids too large for one
+task take :func:`fold_daily_headers_spread`, which groups by member instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 # Ship this module's code with the function, so Python workers need no copy
 # of the package installed to run it.
@@ -118,3 +120,165 @@ def daily_header_snapshots(rows: pd.DataFrame) -> pd.DataFrame:
             out.append({"ClaimID": rows["ClaimID"].iloc[0], "MemberID": s["MemberID"], "ProviderID": s["ProviderID"],
                         "valid_from": day, "valid_to": valid_to})
     return pd.DataFrame(out, columns=["ClaimID", "MemberID", "ProviderID", "valid_from", "valid_to"])
+
+
+# --- the same fold spread over members ----------------------------------------------
+#
+# Within one claim id, each member's rows evolve on their own: an update, an
+# insert, the repeated-pair test and the removal of incomplete rows all look at
+# one MemberID only. Members meet only through a purge, which empties the
+# whole claim. So a huge claim id is folded without holding it in one task:
+#
+# 1. per (ClaimID, MemberID), replay the member from every one of its delivery
+#    days and note the first day that purges (or fails), as an interval of
+#    "last purge day" values for which that replay applies;
+# 2. per ClaimID, follow the chain of purges over those intervals; this group
+#    holds at most one row per pair of delivery days, bounded by the calendar,
+#    not by the claim's rows;
+# 3. per (ClaimID, MemberID) again, replay the days after the last purge.
+#
+# Rows with no MemberID never survive a day (they are inserted, then purged
+# or dropped as incomplete); they only contribute purge days, found by an
+# aggregate.
+
+PURGE = "purge"
+ERROR = "error"
+EVENT_SCHEMA = "ClaimID string, after date, until date, event_day date, is_error boolean"
+LAST_PURGE_SCHEMA = "ClaimID string, last_purge date"
+
+
+def _new_header(r: dict, day, output_columns: list[str]) -> dict:
+    new = {c: r.get(c) for c in output_columns}
+    new["AuditDtl"] = None
+    new["insertdate"] = day
+    new["updatedate"] = day
+    return new
+
+
+def _member_step(state: list[dict], recs: list[dict], day, attributes: list[str], output_columns: list[str]):
+    """One delivery day of one member's rows: (rows after the day, None | PURGE | ERROR)."""
+    if state:
+        if len(recs) > 1:
+            return state, ERROR
+        for s in state:
+            for a in attributes:
+                s[a] = recs[0][a]
+            s["updatedate"] = day
+    else:
+        state = [_new_header(r, day, output_columns) for r in recs]
+    providers = Counter(None if _missing(s["ProviderID"]) else s["ProviderID"] for s in state)
+    if any(n > 1 for n in providers.values()):
+        return [], PURGE
+    return [s for s in state if not _missing(s["ProviderID"])], None
+
+
+def _days(rows: pd.DataFrame) -> list:
+    return [(day, g.to_dict("records")) for day, g in rows.groupby("DeliveryDate", sort=True)]
+
+
+def member_purge_events(rows: pd.DataFrame, attributes: list[str], output_columns: list[str]) -> pd.DataFrame:
+    """First purge (or ambiguous update) of one member's replay, started after each possible last purge.
+
+    One output row per delivery day ``d_i`` of the member whose replay,
+    started empty on ``d_i``, reaches an event: that replay applies when the
+    claim's last purge fell in ``[after, until)`` with ``after = d_(i-1)``
+    (None for the first day) and ``until = d_i``.
+    """
+    days = _days(rows)
+    claim = rows["ClaimID"].iloc[0]
+    out = []
+    for i, (start, _) in enumerate(days):
+        state: list[dict] = []
+        for day, recs in days[i:]:
+            state, event = _member_step(state, recs, day, attributes, output_columns)
+            if event:
+                after = days[i - 1][0] if i else None
+                out.append((claim, after, start, day, event == ERROR))
+                break
+    return pd.DataFrame(out, columns=["ClaimID", "after", "until", "event_day", "is_error"])
+
+
+def last_purge_day(events: pd.DataFrame) -> pd.DataFrame:
+    """Follow one claim id's purges: from an empty claim, the earliest event that applies is next.
+
+    An ambiguous update that comes first (or on the day of the purge) fails
+    the job, as the day-by-day replay would.
+    """
+    after = pd.to_datetime(events["after"])
+    until = pd.to_datetime(events["until"])
+    event_day = pd.to_datetime(events["event_day"])
+    is_error = events["is_error"].astype(bool)
+    last = None
+    while True:
+        if last is None:
+            live = after.isna()
+        else:
+            live = (after.isna() | (after <= last)) & (until > last)
+        if not live.any():
+            break
+        first = event_day[live].min()
+        at_first = live & (event_day == first)
+        if is_error[at_first].any():
+            raise AmbiguousMatch(f"ambiguous upsert on {first.date()}: several rows for one existing claim header")
+        last = first
+    return pd.DataFrame(
+        [(events["ClaimID"].iloc[0], None if last is None else last.date())], columns=["ClaimID", "last_purge"]
+    )
+
+
+def replay_member(rows: pd.DataFrame, attributes: list[str], output_columns: list[str]) -> pd.DataFrame:
+    """One member's rows of a claim after the days that follow the claim's last purge."""
+    state: list[dict] = []
+    for day, recs in _days(rows):
+        state, event = _member_step(state, recs, day, attributes, output_columns)
+        if event:
+            raise RuntimeError(f"unexpected {event} on {day} after the claim's last purge")
+    return pd.DataFrame(state, columns=output_columns)
+
+
+def fold_daily_headers_spread(rows, attributes: list[str], output_schema):
+    """:func:`fold_daily_headers` for every ClaimID of ``rows``, without one task per claim id.
+
+    ``rows`` are delivered claim rows with a ClaimID; the result has
+    ``output_schema``. Work is grouped by (ClaimID, MemberID); the only
+    per-claim group holds purge intervals (at most one per pair of delivery
+    days).
+    """
+    columns = output_schema.names
+    attributes = list(attributes)
+    members = rows.where(F.col("MemberID").isNotNull())
+
+    def events_of(pdf):
+        return member_purge_events(pdf, attributes, columns)
+
+    def replay(pdf):
+        return replay_member(pdf, attributes, columns)
+
+    member_events = members.groupBy("ClaimID", "MemberID").applyInPandas(events_of, EVENT_SCHEMA)
+    loose_purges = (
+        rows.where(F.col("MemberID").isNull())
+        .groupBy("ClaimID", "DeliveryDate", "ProviderID").count()
+        .where(F.col("count") > 1)
+        .select("ClaimID", "DeliveryDate").distinct()
+        .select(
+            "ClaimID",
+            F.lit(None).cast("date").alias("after"),
+            F.col("DeliveryDate").alias("until"),
+            F.col("DeliveryDate").alias("event_day"),
+            F.lit(False).alias("is_error"),
+        )
+    )
+    # Per interval only the earliest event matters (an error before a purge on the same day).
+    earliest = (
+        member_events.unionByName(loose_purges)
+        .groupBy("ClaimID", "after", "until")
+        .agg(F.min(F.struct("event_day", (~F.col("is_error")).alias("_purge"))).alias("_e"))
+        .select("ClaimID", "after", "until", "_e.event_day", (~F.col("_e._purge")).alias("is_error"))
+    )
+    last_purges = earliest.groupBy("ClaimID").applyInPandas(last_purge_day, LAST_PURGE_SCHEMA)
+    remaining = (
+        members.join(last_purges, "ClaimID", "left")
+        .where(F.col("last_purge").isNull() | (F.col("DeliveryDate") > F.col("last_purge")))
+        .drop("last_purge")
+    )
+    return remaining.groupBy("ClaimID", "MemberID").applyInPandas(replay, output_schema)

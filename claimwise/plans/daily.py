@@ -34,7 +34,7 @@ from claimwise.operators.changes import (
     upsert,
 )
 from claimwise.operators.folds import all_present, fold_upserts_aggregated, fold_upserts_clustered, number_rows
-from claimwise.operators.sequential import fold_daily_headers
+from claimwise.operators.sequential import fold_daily_headers, fold_daily_headers_spread
 from claimwise.plans.silver import (
     CLAIM_IDS,
     LINE_KEYS,
@@ -340,18 +340,18 @@ def daily_headers(claims: DataFrame, hot: list | None = None) -> DataFrame:
     )
     result = closed_final.unionByName(sequential_final)
     if heavy is not None:
-        result = result.unionByName(_hot_daily_headers(heavy, fold))
+        result = result.unionByName(_hot_daily_headers(heavy))
     return result
 
 
-def _hot_daily_headers(heavy: DataFrame, fold) -> DataFrame:
+def _hot_daily_headers(heavy: DataFrame) -> DataFrame:
     """:func:`daily_headers` for huge claim ids, classified by aggregates instead of windows.
 
     Per-claim facts (several delivery days, a repeated member on one day, a
     missing id) come from aggregates combined map-side; the closed-form part
     is folded and purged by aggregates and joins. A claim id that needs the
-    sequential fold still runs as one group, since its days depend on each
-    other.
+    sequential fold is replayed per member, with only its purge days
+    followed per claim id (:func:`fold_daily_headers_spread`).
     """
     d = F.col("DeliveryDate")
     repeated = (
@@ -370,9 +370,8 @@ def _hot_daily_headers(heavy: DataFrame, fold) -> DataFrame:
         marked.where(F.col("_sequential").isNull()), ["ClaimID", "MemberID"], CLAIM_ATTRIBUTES
     )
     closed_final = drop_incomplete(purge_duplicates_aggregated(claim_header_columns(closed), CLAIM_IDS, "ClaimID"))
-    sequential_final = (
-        marked.where(F.col("_sequential")).select(*BRONZE_CLAIMS.names)
-        .groupBy("ClaimID").applyInPandas(fold, SILVER_CLAIMS)
+    sequential_final = fold_daily_headers_spread(
+        marked.where(F.col("_sequential")).select(*BRONZE_CLAIMS.names), CLAIM_ATTRIBUTES, SILVER_CLAIMS
     )
     return closed_final.unionByName(sequential_final)
 

@@ -51,3 +51,52 @@ def test_replay_rules():
     assert out["MemberID"].tolist() == ["M2"]
     with pytest.raises(AmbiguousMatch):
         fold([row("M1", "P1", 1.0, day1), row("M1", "P1", 2.0, day2), row("M1", "P2", 3.0, day2)])
+
+
+def _random_claim_rows(seed: int) -> list[dict]:
+    """Claims with few members, providers and days, so repeats, purges and missing ids are common."""
+    import random
+
+    rnd = random.Random(seed)
+    days = [pd.Timestamp(f"2024-02-{d:02d}").date() for d in range(1, 8)]
+    rows = []
+    for c in range(30):
+        claim = f"C{seed}-{c}"
+        for day in sorted(rnd.sample(days, rnd.randint(1, 5))):
+            for _ in range(rnd.randint(1, 4)):
+                values = {name: None for name in ["ClaimID", *CLAIM_ATTRIBUTES, "MemberID", "DeliveryDate"]}
+                values.update(
+                    ClaimID=claim,
+                    MemberID=rnd.choice(["M1", "M2", "M3", None]) if rnd.random() < 0.9 else None,
+                    ProviderID=rnd.choice(["P1", "P2", None]) if rnd.random() < 0.9 else None,
+                    Amount=float(rnd.randint(1, 9)),
+                    Status=rnd.choice(["Paid", "Denied"]),
+                    DeliveryDate=day,
+                )
+                rows.append(values)
+    return rows
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_member_spread_fold_equals_replay(spark, seed):
+    from claimwise.operators.sequential import fold_daily_headers_spread
+    from claimwise.schemas import BRONZE_CLAIMS
+
+    pdf = pd.DataFrame(_random_claim_rows(seed))[BRONZE_CLAIMS.names].astype(object)
+    pdf = pdf.where(pd.notna(pdf), None)
+    replayed, failing = [], []
+    for claim, group in pdf.groupby("ClaimID", sort=False):
+        try:
+            replayed.append(fold_daily_headers(group, list(CLAIM_ATTRIBUTES), SILVER_CLAIMS.names))
+        except AmbiguousMatch:
+            failing.append(claim)
+    ok = pdf[~pdf["ClaimID"].isin(failing)]
+    got = fold_daily_headers_spread(spark.createDataFrame(ok, BRONZE_CLAIMS), CLAIM_ATTRIBUTES, SILVER_CLAIMS)
+    kept = [r for r in replayed if len(r)]
+    want = pd.concat(kept, ignore_index=True).astype(object) if kept else pd.DataFrame(columns=SILVER_CLAIMS.names)
+    assert rows_of_spark(got) == rows_of_spark(spark.createDataFrame(want, SILVER_CLAIMS))
+    assert len(failing) < pdf["ClaimID"].nunique()
+    for claim in failing[:2]:
+        bad = spark.createDataFrame(pdf[pdf["ClaimID"] == claim], BRONZE_CLAIMS)
+        with pytest.raises(Exception, match="ambiguous upsert"):
+            fold_daily_headers_spread(bad, CLAIM_ATTRIBUTES, SILVER_CLAIMS).collect()
