@@ -15,6 +15,7 @@ from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's code with the function, so Python workers need no copy
@@ -144,7 +145,8 @@ def daily_header_snapshots(rows: pd.DataFrame) -> pd.DataFrame:
 PURGE = "purge"
 ERROR = "error"
 EVENT_SCHEMA = "ClaimID string, after date, until date, event_day date, is_error boolean"
-LAST_PURGE_SCHEMA = "ClaimID string, last_purge date"
+PURGE_DAY_SCHEMA = "ClaimID string, purge_day date"
+SNAPSHOT_SCHEMA = "ClaimID string, MemberID string, ProviderID string, valid_from date, valid_to date"
 
 
 def _new_header(r: dict, day, output_columns: list[str]) -> dict:
@@ -198,32 +200,26 @@ def member_purge_events(rows: pd.DataFrame, attributes: list[str], output_column
     return pd.DataFrame(out, columns=["ClaimID", "after", "until", "event_day", "is_error"])
 
 
-def last_purge_day(events: pd.DataFrame) -> pd.DataFrame:
+def purge_days(events: pd.DataFrame) -> pd.DataFrame:
     """Follow one claim id's purges: from an empty claim, the earliest event that applies is next.
 
-    An ambiguous update that comes first (or on the day of the purge) fails
-    the job, as the day-by-day replay would.
+    One output row per day on which the claim is purged. An ambiguous update
+    that comes first (or on the day of the purge) fails the job, as the
+    day-by-day replay would.
     """
     after = pd.to_datetime(events["after"])
     until = pd.to_datetime(events["until"])
     event_day = pd.to_datetime(events["event_day"])
     is_error = events["is_error"].astype(bool)
-    last = None
-    while True:
-        if last is None:
-            live = after.isna()
-        else:
-            live = (after.isna() | (after <= last)) & (until > last)
-        if not live.any():
-            break
+    chain = []
+    live = after.isna()
+    while live.any():
         first = event_day[live].min()
-        at_first = live & (event_day == first)
-        if is_error[at_first].any():
+        if is_error[live & (event_day == first)].any():
             raise AmbiguousMatch(f"ambiguous upsert on {first.date()}: several rows for one existing claim header")
-        last = first
-    return pd.DataFrame(
-        [(events["ClaimID"].iloc[0], None if last is None else last.date())], columns=["ClaimID", "last_purge"]
-    )
+        chain.append(first.date())
+        live = (after.isna() | (after <= first)) & (until > first)
+    return pd.DataFrame({"ClaimID": events["ClaimID"].iloc[0], "purge_day": chain}, columns=["ClaimID", "purge_day"])
 
 
 def replay_member(rows: pd.DataFrame, attributes: list[str], output_columns: list[str]) -> pd.DataFrame:
@@ -236,25 +232,21 @@ def replay_member(rows: pd.DataFrame, attributes: list[str], output_columns: lis
     return pd.DataFrame(state, columns=output_columns)
 
 
-def fold_daily_headers_spread(rows, attributes: list[str], output_schema):
-    """:func:`fold_daily_headers` for every ClaimID of ``rows``, without one task per claim id.
+def claim_purge_days(rows: DataFrame, attributes: list[str], output_columns: list[str]) -> DataFrame:
+    """(ClaimID, purge_day) for every day the daily fold empties a claim id of ``rows``.
 
-    ``rows`` are delivered claim rows with a ClaimID; the result has
-    ``output_schema``. Work is grouped by (ClaimID, MemberID); the only
-    per-claim group holds purge intervals (at most one per pair of delivery
-    days).
+    Work is grouped by (ClaimID, MemberID); the per-claim group holds purge
+    intervals only, at most one per pair of the claim's delivery days.
     """
-    columns = output_schema.names
     attributes = list(attributes)
-    members = rows.where(F.col("MemberID").isNotNull())
 
     def events_of(pdf):
-        return member_purge_events(pdf, attributes, columns)
+        return member_purge_events(pdf, attributes, output_columns)
 
-    def replay(pdf):
-        return replay_member(pdf, attributes, columns)
-
-    member_events = members.groupBy("ClaimID", "MemberID").applyInPandas(events_of, EVENT_SCHEMA)
+    member_events = (
+        rows.where(F.col("MemberID").isNotNull())
+        .groupBy("ClaimID", "MemberID").applyInPandas(events_of, EVENT_SCHEMA)
+    )
     loose_purges = (
         rows.where(F.col("MemberID").isNull())
         .groupBy("ClaimID", "DeliveryDate", "ProviderID").count()
@@ -275,10 +267,77 @@ def fold_daily_headers_spread(rows, attributes: list[str], output_schema):
         .agg(F.min(F.struct("event_day", (~F.col("is_error")).alias("_purge"))).alias("_e"))
         .select("ClaimID", "after", "until", "_e.event_day", (~F.col("_e._purge")).alias("is_error"))
     )
-    last_purges = earliest.groupBy("ClaimID").applyInPandas(last_purge_day, LAST_PURGE_SCHEMA)
+    return earliest.groupBy("ClaimID").applyInPandas(purge_days, PURGE_DAY_SCHEMA)
+
+
+def fold_daily_headers_spread(rows: DataFrame, attributes: list[str], output_schema) -> DataFrame:
+    """:func:`fold_daily_headers` for every ClaimID of ``rows``, without one task per claim id.
+
+    ``rows`` are delivered claim rows with a ClaimID; the result has
+    ``output_schema``. Each member is replayed over the days after its
+    claim's last purge.
+    """
+    columns = output_schema.names
+    attributes = list(attributes)
+
+    def replay(pdf):
+        return replay_member(pdf, attributes, columns)
+
+    last_purges = claim_purge_days(rows, attributes, columns).groupBy("ClaimID").agg(
+        F.max("purge_day").alias("_last_purge")
+    )
     remaining = (
-        members.join(last_purges, "ClaimID", "left")
-        .where(F.col("last_purge").isNull() | (F.col("DeliveryDate") > F.col("last_purge")))
-        .drop("last_purge")
+        rows.where(F.col("MemberID").isNotNull())
+        .join(last_purges, "ClaimID", "left")
+        .where(F.col("_last_purge").isNull() | (F.col("DeliveryDate") > F.col("_last_purge")))
+        .drop("_last_purge")
     )
     return remaining.groupBy("ClaimID", "MemberID").applyInPandas(replay, output_schema)
+
+
+def member_snapshots(rows: pd.DataFrame, output_columns: list[str]) -> pd.DataFrame:
+    """When each (MemberID, ProviderID) pair of one member is among its claim's headers.
+
+    ``rows`` hold one member's deliveries of one claim id and, in
+    ``purges``, the days its claim is purged. Output rows are half-open
+    intervals ``[valid_from, valid_to)`` (``valid_to`` None while the pair
+    lasts), the same spans :func:`daily_header_snapshots` cuts at every
+    delivery day of the claim.
+    """
+    by_day = dict(_days(rows.drop(columns=["purges"])))
+    purges = set(rows["purges"].iloc[0]) if rows["purges"].iloc[0] is not None else set()
+    claim, member = rows["ClaimID"].iloc[0], rows["MemberID"].iloc[0]
+    state: list[dict] = []
+    open_since: dict = {}
+    out = []
+    for day in sorted(set(by_day) | purges):
+        if day in by_day:
+            state, event = _member_step(state, by_day[day], day, ["ProviderID"], output_columns)
+            if event == ERROR:
+                raise AmbiguousMatch(f"ambiguous upsert on {day}: several rows for one existing claim header")
+        if day in purges:
+            state = []
+        now = {s["ProviderID"] for s in state}
+        for provider in [p for p in open_since if p not in now]:
+            out.append((claim, member, provider, open_since.pop(provider), day))
+        for provider in now:
+            open_since.setdefault(provider, day)
+    out.extend((claim, member, provider, since, None) for provider, since in open_since.items())
+    return pd.DataFrame(out, columns=["ClaimID", "MemberID", "ProviderID", "valid_from", "valid_to"])
+
+
+def header_snapshots_spread(rows: DataFrame, attributes: list[str], output_schema) -> DataFrame:
+    """:func:`daily_header_snapshots` for every ClaimID of ``rows``, grouped by member, not by claim id."""
+    columns = output_schema.names
+    purges = claim_purge_days(rows, attributes, columns).groupBy("ClaimID").agg(
+        F.collect_list("purge_day").alias("purges")
+    )
+
+    def snapshots(pdf):
+        return member_snapshots(pdf, columns)
+
+    return (
+        rows.where(F.col("MemberID").isNotNull())
+        .join(purges, "ClaimID", "left")
+        .groupBy("ClaimID", "MemberID").applyInPandas(snapshots, SNAPSHOT_SCHEMA)
+    )

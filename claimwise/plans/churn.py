@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.codes import split_exact
 from claimwise.functions.flags import join_findings
-from claimwise.operators.folds import all_present
-from claimwise.operators.sequential import daily_header_snapshots
+from claimwise.operators.folds import all_present, hot_keys
+from claimwise.operators.sequential import daily_header_snapshots, header_snapshots_spread
+from claimwise.plans.silver import HOT_CLAIM_ROWS
 from claimwise.schemas import (
     BRONZE_CLAIMS,
+    CLAIM_ATTRIBUTES,
     INVALID_DIAGNOSIS,
     INVALID_MEMBER,
     INVALID_PROVIDER,
+    SILVER_CLAIMS,
 )
 from claimwise.sources.feeds import FEED_TABLES, Feeds
 
@@ -71,9 +74,19 @@ def _cut(a_from: Column, a_to: Column, b_from: Column, b_to: Column) -> tuple[Co
 # --- header keys ------------------------------------------------------------------
 
 
-def header_key_intervals(claims: DataFrame) -> DataFrame:
-    """When each (ClaimID, MemberID, ProviderID) key is among the daily job's current headers."""
-    keyed = claims.where(F.col("ClaimID").isNotNull()).repartition("ClaimID")
+def header_key_intervals(claims: DataFrame, hot: list | None = None) -> DataFrame:
+    """When each (ClaimID, MemberID, ProviderID) key is among the daily job's current headers.
+
+    Claim ids listed in ``hot`` are classified by aggregates and their
+    replays spread over members (:func:`_hot_header_key_intervals`), so no
+    window or group holds one of them whole.
+    """
+    keyed = claims.where(F.col("ClaimID").isNotNull())
+    heavy = None
+    if hot:
+        is_hot = F.col("ClaimID").isin(hot)
+        keyed, heavy = keyed.where(~is_hot), keyed.where(is_hot)
+    keyed = keyed.repartition("ClaimID")
     d = F.col("DeliveryDate")
     per_claim = Window.partitionBy("ClaimID")
     per_member_day = Window.partitionBy("ClaimID", "MemberID", "DeliveryDate")
@@ -98,6 +111,50 @@ def header_key_intervals(claims: DataFrame) -> DataFrame:
         .applyInPandas(daily_header_snapshots,
                        "ClaimID string, MemberID string, ProviderID string, valid_from date, valid_to date")
     )
+    result = closed_keys.unionByName(sequential)
+    if heavy is not None:
+        result = result.unionByName(_hot_header_key_intervals(heavy))
+    return result
+
+
+def _hot_header_key_intervals(heavy: DataFrame) -> DataFrame:
+    """:func:`header_key_intervals` for huge claim ids: per-claim facts from aggregates.
+
+    The closed form needs windows per (ClaimID, MemberID) only; claim ids
+    that need the sequential replay are replayed per member against their
+    purge days (:func:`header_snapshots_spread`).
+    """
+    d = F.col("DeliveryDate")
+
+    def repeated(keys: list[str], flag: str) -> DataFrame:
+        return (
+            heavy.groupBy(*keys, "DeliveryDate").count().where(F.col("count") > 1)
+            .select("ClaimID").distinct().withColumn(flag, F.lit(True))
+        )
+
+    facts = (
+        heavy.groupBy("ClaimID").agg(
+            (F.min(d) < F.max(d)).alias("_many_days"),
+            F.max(F.col("MemberID").isNull() | F.col("ProviderID").isNull()).alias("_missing"),
+        )
+        .join(repeated(["ClaimID", "MemberID"], "_repeated_member"), "ClaimID", "left")
+        .join(repeated(["ClaimID", "MemberID", "ProviderID"], "_repeated_key"), "ClaimID", "left")
+        .select(
+            "ClaimID",
+            (F.col("_many_days") & (F.col("_missing") | F.coalesce(F.col("_repeated_member"), F.lit(False))))
+            .alias("_sequential"),
+            # A single-day claim loses every row when a (MemberID, ProviderID) pair repeats.
+            (~F.col("_many_days") & F.coalesce(F.col("_repeated_key"), F.lit(False))).alias("_purged"),
+        )
+    )
+    marked = heavy.join(facts, "ClaimID")
+    closed = marked.where(~F.col("_sequential") & ~F.col("_purged") & all_present(["MemberID", "ProviderID"]))
+    closed_keys = closed.select(
+        "ClaimID", "MemberID", "ProviderID", d.alias(FROM), _next_delivery(closed, ["ClaimID", "MemberID"]).alias(TO)
+    )
+    sequential = header_snapshots_spread(
+        marked.where(F.col("_sequential")).select(*BRONZE_CLAIMS.names), CLAIM_ATTRIBUTES, SILVER_CLAIMS
+    )
     return closed_keys.unionByName(sequential)
 
 
@@ -268,9 +325,9 @@ def _cut_by(pieces: DataFrame, status: DataFrame, key: str, value: str) -> DataF
     )
 
 
-def report_pieces(feeds: Feeds) -> DataFrame:
+def report_pieces(feeds: Feeds, hot: list | None = None) -> DataFrame:
     """Report findings per key over intervals of constant findings (NULL: not reported)."""
-    keys = header_key_intervals(feeds.claims)
+    keys = header_key_intervals(feeds.claims, hot)
     cut = _cut_by(keys, provider_status(feeds.providers, feeds.states), "ProviderID", "ok")
     cut = cut.withColumnRenamed("ok", "_provider_ok")
     cut = _cut_by(cut, member_status(feeds.members), "MemberID", "ok").withColumnRenamed("ok", "_member_ok")
@@ -285,10 +342,10 @@ def report_pieces(feeds: Feeds) -> DataFrame:
     )
 
 
-def report_churn(feeds: Feeds) -> DataFrame:
+def report_churn(feeds: Feeds, hot: list | None = None) -> DataFrame:
     """Per processing day: report size and the rows added, removed and changed since the previous day."""
     keys = ["ClaimID", "MemberID", "ProviderID"]
-    pieces = report_pieces(feeds).where(F.col("AuditDtl").isNotNull())
+    pieces = report_pieces(feeds, hot).where(F.col("AuditDtl").isNotNull())
     per_key = Window.partitionBy(*keys).orderBy(FROM)
     staged = pieces.select(
         *keys, FROM, TO, "AuditDtl",
@@ -328,4 +385,5 @@ def report_churn(feeds: Feeds) -> DataFrame:
 
 def report_churn_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per processing day of the daily audit: report rows, and rows added, removed or changed."""
-    return report_churn(Feeds(spark, base_dir))
+    feeds = Feeds(spark, base_dir)
+    return report_churn(feeds, hot_keys(feeds.claims, "ClaimID", HOT_CLAIM_ROWS))

@@ -100,3 +100,39 @@ def test_member_spread_fold_equals_replay(spark, seed):
         bad = spark.createDataFrame(pdf[pdf["ClaimID"] == claim], BRONZE_CLAIMS)
         with pytest.raises(Exception, match="ambiguous upsert"):
             fold_daily_headers_spread(bad, CLAIM_ATTRIBUTES, SILVER_CLAIMS).collect()
+
+
+def _merge_touching(pieces: pd.DataFrame) -> set:
+    """Join a key's consecutive intervals that touch, so day-cut and member-cut spans compare equal."""
+    merged = set()
+    for key, g in pieces.groupby(["ClaimID", "MemberID", "ProviderID"], dropna=False):
+        spans = sorted(zip(g["valid_from"], g["valid_to"]), key=lambda s: s[0])
+        start, end = spans[0]
+        for s, e in spans[1:]:
+            if s == end:
+                end = e
+            else:
+                merged.add((*key, start, end))
+                start, end = s, e
+        merged.add((*key, start, end))
+    return merged
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_member_spread_snapshots_equal_replay(spark, seed):
+    from claimwise.operators.sequential import daily_header_snapshots, header_snapshots_spread
+    from claimwise.schemas import BRONZE_CLAIMS
+
+    pdf = pd.DataFrame(_random_claim_rows(seed))[BRONZE_CLAIMS.names].astype(object)
+    pdf = pdf.where(pd.notna(pdf), None)
+    pieces, failing = [], []
+    for claim, group in pdf.groupby("ClaimID", sort=False):
+        try:
+            pieces.append(daily_header_snapshots(group))
+        except AmbiguousMatch:
+            failing.append(claim)
+    ok = pdf[~pdf["ClaimID"].isin(failing)]
+    got = header_snapshots_spread(spark.createDataFrame(ok, BRONZE_CLAIMS), CLAIM_ATTRIBUTES, SILVER_CLAIMS)
+    got_rows = {tuple(r) for r in got.collect()}
+    assert len(got_rows) == got.count()
+    assert got_rows == _merge_touching(pd.concat(pieces, ignore_index=True))

@@ -46,3 +46,13 @@ def test_hot_claim_ids_in_the_daily_backfill(spark, data_root):
     assert forced
     plain = rows_of_spark(daily_headers(claims))
     assert rows_of_spark(daily_headers(claims, forced)) == plain
+
+
+def test_hot_claim_ids_in_the_report_churn(spark, data_root):
+    from claimwise.plans.churn import report_churn
+    from claimwise.sources.feeds import Feeds
+
+    feeds = Feeds(spark, f"{data_root}/sf0.001")
+    forced = AuditState(feeds, hot_claim_rows=4).hot_claims
+    assert forced
+    assert rows_of_spark(report_churn(feeds, forced)) == rows_of_spark(report_churn(feeds))
