@@ -188,15 +188,31 @@ def member_purge_events(rows: pd.DataFrame, attributes: list[str], output_column
     """
     days = _days(rows)
     claim = rows["ClaimID"].iloc[0]
+    # What a replay meets next depends only on the day reached and the set of
+    # providers it holds, so replays that meet share the rest of the walk:
+    # each (day, providers) state is walked once, from the latest start back.
+    outcome: dict = {}
     out = []
-    for i, (start, _) in enumerate(days):
+    for i in range(len(days) - 1, -1, -1):
         state: list[dict] = []
-        for day, recs in days[i:]:
+        walked = []
+        result = None
+        for j in range(i, len(days)):
+            day, recs = days[j]
             state, event = _member_step(state, recs, day, attributes, output_columns)
             if event:
-                after = days[i - 1][0] if i else None
-                out.append((claim, after, start, day, event == ERROR))
+                result = (day, event == ERROR)
                 break
+            reached = (j, frozenset(s["ProviderID"] for s in state))
+            if reached in outcome:
+                result = outcome[reached]
+                break
+            walked.append(reached)
+        for reached in walked:
+            outcome[reached] = result
+        if result:
+            after = days[i - 1][0] if i else None
+            out.append((claim, after, days[i][0], *result))
     return pd.DataFrame(out, columns=["ClaimID", "after", "until", "event_day", "is_error"])
 
 
