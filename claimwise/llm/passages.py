@@ -166,6 +166,13 @@ def remove_repeated_passages(
     )
 
 
+def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+    """The documents with only the words that no earlier document has; those left without any go."""
+    kept = remove_repeated_passages(docs.select(F.struct("*").alias("_row"), "*"), doc_id, text, window)
+    rest = kept.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return rest.select(*(F.col("kept_text" if c == text else f"_row.{c}").alias(c) for c in docs.columns))
+
+
 def _member(keys: np.ndarray, row: np.ndarray, sets: list) -> np.ndarray:
     """Which keys are in the set of their own text."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))

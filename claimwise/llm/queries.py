@@ -1,24 +1,65 @@
-"""The corpus operators over whole stored tables, each with one row per input row or result."""
+"""The corpus operators over whole stored tables, each with one row per input row or result.
+
+Tokenizer files are looked up in the folder named by ``TOKENIZER_DIR``.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import passages, simhash
+from claimwise.llm import line_quality, mixing, packing, passages, simhash, tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
-    groups = simhash.near_duplicate_groups(_table(spark, base_dir, "documents"))
-    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file that training sequences are made with."""
+    return _tokenizer("word_bpe_49k.json")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of the words that stay."""
     kept = passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", passages.word_digest("kept_text").alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1024 tokens."""
+    counted = tokens.count_tokens(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the weighted mix of sources takes from each document."""
+    planned = mixing.plan_mix(_table(spark, base_dir, "documents"))
+    return planned.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times"
+    )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's text measures and whether the quality rules keep it."""
+    judged = line_quality.judge_documents(_table(spark, base_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, base_dir, "documents"), word_tokenizer())
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
+    groups = simhash.near_duplicate_groups(_table(spark, base_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
