@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import line_quality, mixing, packing, passages, simhash, tokens
+from claimwise.llm import language, licenses, line_quality, main_text, mixing, packing, passages, simhash, tokens, top_products
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,33 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(_table(spark, base_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    found = licenses.scan_licenses(_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the fifth of them held out."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train_language_model(docs.where(~held_out))
+    found = language.identify_language(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, base_dir, "pages")
+    found = main_text.extract_main_text(pages, main_text.train_extractor(pages))
+    return found.select("page_id", "url", "text", "n_chars")
