@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from claimwise.llm.texts import Words, covered, pack_words, run_hashes, slices
 
 WINDOW = 13
 _BLOCK_SEED, _WINDOW_SEED, _BUCKET_SEED = 1, 2, 3
-_PACKED = "bucket int, ids array<long>, keys array<long>"
+_SENT_KEYS = 1 << 20
+_COMPARED_PARTS = 8
 
 
 def _split(texts: list[str | None]) -> list[list[bytes]]:
@@ -34,109 +36,132 @@ def _split(texts: list[str | None]) -> list[list[bytes]]:
 
 
 def _block_keys(words: Words, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each rolling run of ``block`` words and its first word. Keys have 32 bits,
+    """The key of each rolling run of ``block`` words and its first word. Keys have 31 bits,
     as a false hit only costs a comparison."""
     found, at = run_hashes(words, block, _BLOCK_SEED)
-    return (found >> np.uint64(32)).astype(np.int64), at
-
-
-def _packed(bucket: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket."""
-    order = np.argsort(bucket, kind="stable")
-    bucket, ids, keys = bucket[order], ids[order], keys[order]
-    heads = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-    offsets = pa.array(np.append(heads, len(bucket)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, keys)]
-    yield pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int32)), *lists], ["bucket", "ids", "keys"])
-
-
-def _matches(packed: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    return (found >> np.uint64(33)).astype(np.int32), at
+
+
+def _buckets(words: Words, at: np.ndarray, size: int, buckets: int) -> np.ndarray:
+    """The bucket of each run: that of the smallest hash of few words in it, which the next runs mostly share."""
+    few = min(3, size)
+    found, start = run_hashes(words, few, _BUCKET_SEED)
+    hashes = np.zeros(len(words.row), np.uint64)
+    hashes[start] = found
+    least = hashes[at]
+    for k in range(1, size - few + 1):
+        np.minimum(least, hashes[at + k], out=least)
+    least *= np.uint64(0xD6E8FEB86659FD93)  # a smallest hash has few high bits
+    return ((least >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _packed(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Buckets, ids and keys as one row for each bucket and about ``_SENT_KEYS`` keys."""
+    waiting, size = [], 0
+    for part in parts:
+        if part is not None:
+            waiting.append(part)
+            size += len(part[0])
+        if size >= _SENT_KEYS or (part is None and size):
+            bucket, ids, keys = map(np.concatenate, zip(*waiting))
+            waiting, size = [], 0
+            order = np.argsort(bucket, kind="stable")
+            bucket, ids, keys = bucket[order], ids[order], keys[order]
+            heads = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+            offsets = pa.array(np.append(heads, len(bucket)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, keys)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int32)), *lists], ["bucket", "ids", "keys"])
+
+
+def _matches(packed: DataFrame, buckets: int, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """For each document the keys that ``decide`` picks where all holders of a key are together."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, keys = np.concatenate(rows["ids"].to_list()), np.concatenate(rows["keys"].to_list())
-        hit = decide(ids, keys)
-        order = np.argsort(ids[hit], kind="stable")
-        ids, keys = ids[hit][order], keys[hit][order]
+        part, hit = (keys >> 8) % _COMPARED_PARTS, np.zeros(len(keys), bool)
+        for k in range(_COMPARED_PARTS):
+            own = np.flatnonzero(part == k)
+            hit[own] = decide(ids[own], keys[own])
+        ids, keys = ids[hit], keys[hit].astype(np.int64)
+        order = np.argsort(ids, kind="stable")
+        ids, keys = ids[order], keys[order]
         heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
         return pd.DataFrame({"_id": ids[heads], "found": np.split(keys, heads[1:]) if len(ids) else []})
 
-    hits = packed.groupBy("bucket").applyInPandas(compare, "_id long, found array<long>")
+    placed = packed.repartitionById(buckets, F.col("bucket"))  # one bucket for each task, without collisions
+    hits = placed.groupBy("bucket").applyInPandas(compare, "_id long, found array<long>")
     return hits.groupBy("_id").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
-def _holders(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The group of each key, and each group's smallest and largest document."""
-    _, group = np.unique(keys, return_inverse=True)
-    smallest = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    largest = np.full(len(smallest), np.iinfo(np.int64).min)
-    np.minimum.at(smallest, group, ids)
-    np.maximum.at(largest, group, ids)
-    return group, smallest, largest
+def _holders(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key, where each key begins in it, and each key's smallest and largest document."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], ids[order]
+    heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return order, heads, np.minimum.reduceat(ids, heads), np.maximum.reduceat(ids, heads)
+
+
+def _spread(order: np.ndarray, heads: np.ndarray, of_key: np.ndarray) -> np.ndarray:
+    out = np.empty(len(order), of_key.dtype)
+    out[order] = np.repeat(of_key, np.diff(np.append(heads, len(order))))
+    return out
 
 
 def _in_several_documents(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Blocks that another document's rolling runs hit. The lowest bit tells a block from a run."""
-    group, smallest, largest = _holders(ids, keys >> 1)
-    indexed = np.bincount(group, keys & 1, len(smallest)) > 0
-    return (indexed & (smallest != largest))[group]
+    if not len(keys):
+        return np.zeros(0, bool)
+    order, heads, smallest, largest = _holders(ids, keys >> 1)
+    indexed = np.maximum.reduceat(keys[order] & 1, heads) > 0
+    return _spread(order, heads, indexed & (smallest != largest))
 
 
 def _in_earlier_document(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    group, smallest, _ = _holders(ids, keys)
-    return smallest[group] < ids
+    if not len(keys):
+        return np.zeros(0, bool)
+    order, heads, smallest, _ = _holders(ids, keys)
+    return _spread(order, heads, smallest) < ids
 
 
-def remove_repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW
-) -> DataFrame:
-    """The documents with ``kept_text``, ``n_words`` and ``n_removed`` (these replace columns of that name).
-
-    A word goes if a run of ``window`` words that covers it also starts in a document
-    with a smaller id. Runs are judged on the texts as they came. ``kept_text`` is the
-    text itself where nothing was removed, else the kept words joined by single spaces.
-    NULL texts have no words and stay NULL. Documents without an id are compared with
-    none and kept; rows that share an id are one document and keep their words.
-    """
+def _judged(docs: DataFrame, doc_id: str, text: str, window: int) -> DataFrame:
+    """The documents with a struct ``_kept``: ``kept_text``, ``n_words`` and ``n_removed``."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            texts, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy(zero_copy_only=False)
-            parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            if "found" in batch.schema.names:
+                batch = batch.filter(pc.is_valid(batch.column("found")))
+            texts, ids = batch.column("_text").to_pylist(), batch.column("_id").to_numpy(zero_copy_only=False)
             for a, b in slices(texts):
-                words = pack_words(_split(texts[a:b]))
+                found = batch.column("found")[a:b].to_pylist() if "found" in batch.schema.names else None
+                yield ids[a:b], pack_words(_split(texts[a:b])), found
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for ids, words, _ in slices_of(batches):
                 keys, at = _block_keys(words, block)
                 row = words.row[at]
                 is_block = (at - words.first[row]) % block == 0
-                parts.append((ids[a:b][row], keys << 1 | is_block))
-            owners, keys = map(np.concatenate, zip(*parts))
-            if len(keys):
-                yield from _packed((keys >> 1) % buckets, owners, keys)
+                yield _buckets(words, at, block, buckets), ids[row], keys << 1 | is_block
+            yield None
+
+        return _packed(parts())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ids = batch.column(1).to_pylist(), batch.column(0).to_numpy(zero_copy_only=False)
-            hits = batch.column(2).to_pylist()
-            parts = [(np.zeros(0, np.int64),) * 3]
-            for a, b in slices(texts):
-                words = pack_words(_split(texts[a:b]))
+        def parts():
+            for ids, words, hits in slices_of(batches):
                 keys, at = _block_keys(words, block)
                 hit = np.zeros(len(words.row), bool)
-                hit[at] = _member(keys, words.row[at], [[x >> 1 for x in found] for found in hits[a:b]])
+                hit[at] = _member(keys << 1, words.row[at], [np.asarray(x, np.int32) & -2 for x in hits])
                 near = np.convolve(hit, np.ones(window - block + 1))[window - block :] > 0 if len(hit) else hit
                 found, at = run_hashes(words, window, _WINDOW_SEED)
-                place, _ = run_hashes(words, window, _BUCKET_SEED)
-                taken = near[at]
-                parts.append((
-                    (place[taken] % np.uint64(buckets)).astype(np.int64), ids[a:b][words.row[at[taken]]],
-                    found[taken].view(np.int64),
-                ))
-            bucket, owners, keys = map(np.concatenate, zip(*parts))
-            if len(keys):
-                yield from _packed(bucket, owners, keys)
+                found, at = found[near[at]], at[near[at]]
+                yield _buckets(words, at, window, buckets), ids[words.row[at]], found.view(np.int64)
+            yield None
+
+        return _packed(parts())
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def without(text: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -155,22 +180,40 @@ def remove_repeated_passages(
                 out.append((kept, len(own), int(drop.sum())))
         return pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed"])
 
-    named = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    texts = named.where(F.col("_id").isNotNull())
-    hits = _matches(texts.mapInArrow(blocks, _PACKED), _in_several_documents)
-    near_hits = texts.join(hits, "_id").select("_id", "_text", "found")
-    repeated = _matches(near_hits.mapInArrow(windows, _PACKED), _in_earlier_document)
-    kept = docs.join(repeated, docs[doc_id] == repeated["_id"], "left").withColumn("_kept", without(text, "found"))
-    return kept.withColumns({c: F.col(f"_kept.{c}") for c in ("kept_text", "n_words", "n_removed")}).drop(
-        "_id", "found", "_kept"
+    named = docs.withColumnsRenamed({doc_id: "_id", text: "_text"})
+    keyed = named.select("_id", "_text").where(F.col("_id").isNotNull())
+    hits = _matches(keyed.mapInArrow(blocks, "bucket int, ids array<long>, keys array<int>"), buckets, _in_several_documents)
+    # Both joins take whole rows and keep all of them, so Spark shuffles the texts once for the two.
+    near_hits = named.join(hits, "_id", "left")
+    repeated = _matches(
+        near_hits.mapInArrow(windows, "bucket int, ids array<long>, keys array<long>"), buckets, _in_earlier_document
     )
+    return (
+        named.join(repeated, "_id", "left").withColumn("_kept", without("_text", "found")).drop("found")
+        .withColumnsRenamed({"_id": doc_id, "_text": text})
+    )
+
+
+def remove_repeated_passages(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW
+) -> DataFrame:
+    """The documents with ``kept_text``, ``n_words`` and ``n_removed`` (these replace columns of that name).
+
+    A word goes if a run of ``window`` words that covers it also starts in a document
+    with a smaller id. Runs are judged on the texts as they came. ``kept_text`` is the
+    text itself where nothing was removed, else the kept words joined by single spaces.
+    NULL texts have no words and stay NULL. Documents without an id are compared with
+    none and kept; rows that share an id are one document and keep their words.
+    """
+    judged = _judged(docs, doc_id, text, window)
+    return judged.withColumns({c: F.col(f"_kept.{c}") for c in ("kept_text", "n_words", "n_removed")}).drop("_kept")
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """The documents with only the words that no earlier document has; those left without any go."""
-    kept = remove_repeated_passages(docs.select(F.struct("*").alias("_row"), "*"), doc_id, text, window)
-    rest = kept.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return rest.select(*(F.col("kept_text" if c == text else f"_row.{c}").alias(c) for c in docs.columns))
+    judged = _judged(docs, doc_id, text, window)
+    rest = judged.where((F.col("_kept.n_removed") == 0) | (F.col("_kept.n_removed") < F.col("_kept.n_words")))
+    return rest.withColumn(text, F.col("_kept.kept_text")).select(*docs.columns)
 
 
 def _member(keys: np.ndarray, row: np.ndarray, sets: list) -> np.ndarray:

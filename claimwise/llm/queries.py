@@ -28,7 +28,7 @@ def word_tokenizer() -> str:
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of the words that stay."""
-    kept = passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
+    kept = passages.remove_repeated_passages(_table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", passages.word_digest("kept_text").alias("kept_sha256"))
 
 

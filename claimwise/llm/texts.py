@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 class Words(NamedTuple):

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from claimwise.llm.texts import slices
 
-KEPT_PIECES = 1 << 20
+KEPT_PIECES = 1 << 19
 LONG_TEXT = 1024
 # White space in Unicode's sense, as a tokenizer's \s has it.
 SPACE = "\t-\r \x85\xa0  -     　"
