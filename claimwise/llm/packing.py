@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +24,51 @@ from claimwise.llm.tokens import Pieces, load
 SEQUENCE = 4096
 GROUP_DOCUMENTS = 20_000
 END_OF_TEXT = 2
+SIGNS = ".,;:!?*#$%&|)]}"  # after letters, these begin a new piece
 _PIECES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
 
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> Pieces:
-    """The ids of words as little-endian 32-bit numbers. The tokenizer drops white space, so words are independent."""
+    """The ids of words as little-endian 32-bit numbers. The tokenizer drops white space, so words are independent.
+
+    It also parts letters from signs and has them in lower case. So most words are known
+    once their letters are, and new runs of letters are encoded many at a time: each ends
+    with a token that marks the end of a word.
+    """
     tokenizer = load(path)
+    ends = {i for text, i in tokenizer.get_vocab().items() if text.endswith("</w>")}
+
+    def one_by_one(texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def together(texts: list[str]) -> list[bytes]:
+        out = []
+        for k in range(0, len(texts), 1000):
+            part = texts[k : k + 1000]
+            ids = tokenizer.encode(" ".join(part), add_special_tokens=False).ids
+            stops = [i + 1 for i, x in enumerate(ids) if x in ends]
+            if len(stops) == len(part):
+                data = np.array(ids, "<u4").tobytes()
+                out += [data[4 * a : 4 * b] for a, b in zip([0, *stops], stops)]
+            else:  # a letter of another kind to the tokenizer
+                out += one_by_one(part)
+        return out
+
+    letters, others = Pieces(together), Pieces(one_by_one)
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+        split = []
+        for text in map(bytes.decode, words):
+            core = text.rstrip(SIGNS)
+            if core.isalpha():
+                split.append((core.lower() if core.isascii() else core, text[len(core) :]))
+            else:
+                split.append(("", text))
+        letters.learn([[core for core, _ in split if core]])
+        others.learn([[rest for _, rest in split if rest]])
+        return [(letters[core] if core else b"") + (others[rest] if rest else b"") for core, rest in split]
 
     return Pieces(encode)
 
