@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.texts import slices
-from claimwise.llm.tokens import Pieces, load
+from claimwise.llm.tokens import KEPT_PIECES, Pieces, load
 
 SEQUENCE = 4096
 GROUP_DOCUMENTS = 20_000
@@ -70,7 +70,7 @@ def _word_ids(path: str) -> Pieces:
         others.learn([[rest for _, rest in split if rest]])
         return [(letters[core] if core else b"") + (others[rest] if rest else b"") for core, rest in split]
 
-    return Pieces(encode)
+    return Pieces(encode, limit=KEPT_PIECES >> 2)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int, end: int) -> DataFrame:

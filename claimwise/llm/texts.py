@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 SLICE_BYTES = 1 << 19
+_BASE = 0xD1342543DE82EF95
 
 
 class Words(NamedTuple):
@@ -56,11 +57,10 @@ def _byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=4)
-def _powers(seed: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
-    base = int(_byte_values(seed)[0])
-    return tuple(np.full(length, x, np.uint64).cumprod() for x in (base, pow(base, -1, 1 << 64)))
+    return tuple(np.full(length, x, np.uint64).cumprod() for x in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 def run_hashes(words: Words, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +76,7 @@ def run_hashes(words: Words, size: int, seed: int) -> tuple[np.ndarray, np.ndarr
     room = SLICE_BYTES * 2
     while room < len(words.data):
         room *= 2
-    power, inverse = _powers(seed, room)
+    power, inverse = _powers(room)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_values(seed)[words.data] * power[: len(words.data)])))
     begin, end = words.start[at], words.end[at + size - 1]
     found = (sums[end] - sums[begin]) * inverse[begin]
