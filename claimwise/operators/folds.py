@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwise.session import ensure_checkpoint_dir
+
 FIRST = "_first_delivery"
 LAST = "_last_delivery"
 
@@ -189,13 +191,16 @@ def number_rows_distributed(df: DataFrame, group: str, order_by: list[Column], n
     position in its partition, and a partition's rows of a group are offset by
     the group's row count in the partitions before it. The offsets come from
     one row per (partition, group), a table bounded by the partition count
-    times the groups per partition, never by the group size.
+    times the groups per partition, never by the group size. The placed rows
+    are stored once in the shared folder: range bounds are drawn anew by each
+    run of a plan, so offsets and rows must not come from two of them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = df.repartitionByRange(F.col(group), *order_by).sortWithinPartitions(F.col(group), *order_by)
     idx = F.monotonically_increasing_id()
     staged = sorted_rows.select(
         "*", F.spark_partition_id().alias("_part"), (idx.bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos_in_part")
-    )
+    ).checkpoint()
     starts = staged.groupBy("_part", group).agg(
         F.min("_pos_in_part").alias("_first_pos"), F.count(F.lit(1)).alias("_rows")
     )

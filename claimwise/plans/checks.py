@@ -22,7 +22,7 @@ from claimwise.plans.silver import (
 )
 from claimwise.schemas import FLAG_INVALID_STATE, FLAG_OK, INVALID_PROVIDER
 from claimwise.sources.feeds import Feeds
-from claimwise.sources.tables import land
+from claimwise.sources.tables import Warehouse, land
 
 
 def validate_members(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -132,12 +132,26 @@ def audit_claim_members(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def validate_claims_task(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The claim-validation task's flag counts: header findings and line flags."""
+def validate_claims_task(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The claim-validation task: purge headers, write line flags and header findings, count the flags.
+
+    The flagged lines are stored first and the headers' findings read from them.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark)
     st = AuditState.from_dir(spark, base_dir)
+    lines = wh.overwrite(st.audited_lines, "silver/claims_icd10_dtl")
+    headers = wh.overwrite(
+        audit_headers(
+            st.current_headers,
+            ok_providers=ok_ids(st.providers_validated, "ProviderID"),
+            bad_diagnosis_claims=claims_with_invalid_lines(lines),
+            ok_members=ok_ids(st.members_validated, "MemberID"),
+        ),
+        "silver/claims_hdr",
+    )
     return flag_counts(
-        {"claims_hdr": st.audited_headers.select(F.col("AuditDtl").alias("flag")),
-         "claims_icd10_dtl": st.audited_lines.select(F.col("auditflag").alias("flag"))},
+        {"claims_hdr": headers.select(F.col("AuditDtl").alias("flag")),
+         "claims_icd10_dtl": lines.select(F.col("auditflag").alias("flag"))},
         "flag", "flag", "rows",
     )
 

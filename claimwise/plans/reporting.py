@@ -21,12 +21,11 @@ def flagged_claims_report(
 
     Findings are recomputed from the current state (provider, diagnosis,
     member, in that order). ``as_of`` defaults to the latest claims delivery.
-    With a warehouse the gold table is emptied and refilled, layout kept.
+    The gold table is emptied and refilled, layout kept; without a warehouse a
+    fresh one takes it.
     """
     report = AuditState.from_dir(spark, base_dir).report(as_of)
-    if warehouse is None:
-        return report
-    wh = Warehouse(spark, warehouse)
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark)
     wh.create_if_missing(GOLD_TABLE, GOLD_REPORT)
     return wh.overwrite(report.select(*GOLD_REPORT.names), GOLD_TABLE)
 
@@ -120,22 +119,29 @@ def audit_review_sample(
 ) -> DataFrame:
     """A reproducible sample of report rows, ``fraction`` of each findings stratum.
 
-    Each row gets a pseudo-random number from a hash of its ids and the seed,
-    so the draw does not depend on partitioning or row order. A stratum keeps
-    the rows up to its own ``fraction`` quantile of those numbers (an
-    approximate quantile with rank error 1e-5), which hits the target size far
-    more tightly than independent coin flips.
+    Each row gets a place by a hash of its ids and the seed, and a stratum's
+    first rows are taken. Counts per range of places tell which ranges are
+    taken whole; only the range where the sample ends is put in order, so the
+    draw is exact and no task sorts a whole stratum.
     """
     report = AuditState.from_dir(spark, base_dir).report()
-    u = (F.abs(F.xxhash64(*CLAIM_IDS, F.lit(seed))) % F.lit(1_000_000_007)).cast("double") / 1_000_000_007.0
-    scored = report.withColumn("_u", u)
-    cut = scored.groupBy("AuditDtl").agg(
-        F.percentile_approx("_u", fraction, 100_000).alias("_cut"),
-        F.count(F.lit(1)).alias("_n"),
+    placed = report.withColumn("_place", F.pmod(F.xxhash64(*CLAIM_IDS, F.lit(seed)), F.lit(1 << 30))).withColumn(
+        "_range", F.shiftright("_place", 18)
+    )
+    ranges = placed.groupBy("AuditDtl", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    stratum = Window.partitionBy("AuditDtl")
+    until = F.sum("_n").over(stratum.orderBy("_range"))
+    wanted = F.round(F.sum("_n").over(stratum) * F.lit(fraction))
+    ends = ranges.select(
+        "AuditDtl", "_range", (wanted - until + F.col("_n")).alias("_take"), "_n"
+    ).where(F.col("_take") > 0)
+    joined = placed.join(ends, ["AuditDtl", "_range"])
+    whole = joined.where(F.col("_take") >= F.col("_n"))
+    in_order = Window.partitionBy("AuditDtl", "_range").orderBy("_place", *CLAIM_IDS, "insertdate")
+    last = joined.where(F.col("_take") < F.col("_n")).withColumn("_row", F.row_number().over(in_order))
+    return whole.select(*report.columns).unionByName(
+        last.where(F.col("_row") <= F.col("_take")).select(*report.columns)
     )
-    joined = scored.join(cut, "AuditDtl", "inner")
-    keep = (F.col("_u") <= F.col("_cut")) & (F.col("_n") * F.lit(fraction) >= F.lit(0.5))
-    return joined.where(keep).select(*report.columns)
 
 
 def flagged_amount_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

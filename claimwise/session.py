@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def _local_dir() -> str:
+    """One scratch folder for a session on a single machine."""
+    return tempfile.mkdtemp(prefix="claimwise-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -54,6 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
     never in a machine-local temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local["):
+        return _local_dir()
     if not base:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,5 +240,17 @@ def read_providers_json(
     for field in PROVIDER_JSON.fields:
         if field.name not in raw.columns:
             raw = raw.withColumn(field.name, F.lit(None).cast(field.dataType))
+    locations = raw.schema["Locations"].dataType
+    if isinstance(locations, T.ArrayType) and isinstance(locations.elementType, T.StructType):
+        sent = locations.elementType.names
+
+        def whole(place: Column) -> Column:
+            fields = (
+                (place[f.name] if f.name in sent else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in LOCATION_TYPE.fields
+            )
+            return F.when(place.isNotNull(), F.struct(*fields))
+
+        raw = raw.withColumn("Locations", F.transform("Locations", whole))
     raw = raw.withColumn("LastVerified", F.col("LastVerified").cast("string"))
     return type_providers(raw.withColumn("DeliveryDate", F.lit(delivery_date)))

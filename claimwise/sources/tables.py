@@ -1,16 +1,18 @@
 """Writing and reading the audit tables in a warehouse folder.
 
-Tables are Parquet folders under one root, ``<root>/<layer>/<table>``. The root
-must be storage every executor reaches (the shared folder of the cluster).
-A write of a table replaces it; the daily job (see ``claimwise.plans.daily``)
-writes each day's state to a new folder so a failed day never damages the
-state it started from.
+A table is a folder under one root, ``<root>/<layer>/<table>``, which must be
+storage every executor reaches (the shared folder of the cluster). Each write
+goes to a new Parquet folder inside it and counts only once it is complete and
+noted in the table's list of versions. So a failed write leaves the table as it
+was, and a job may read the table that it replaces.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from claimwise.session import scratch_path
@@ -31,42 +33,41 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _version(self, table: str) -> Row | None:
+        """The last complete version: its number and folder."""
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            versions = self.spark.read.schema("number long, folder string").parquet(f"{self.path(table)}/versions")
+            return versions.orderBy("number", ascending=False).first()
         except AnalysisException:
-            return False
-        return True
+            return None
+
+    def exists(self, table: str) -> bool:
+        return self._version(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        version = self._version(table)
+        if version is None:
+            raise ValueError(f"no table {table} in {self.root}")
+        return self.spark.read.parquet(f"{self.path(table)}/{version.folder}")
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace a table with ``df`` and return the stored table.
-
-        ``df`` must not read the table it replaces; the daily job writes to a
-        new folder per day for that reason.
-        """
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
-
-    def append(self, df: DataFrame, table: str) -> DataFrame:
-        df.write.mode("append").parquet(self.path(table))
+        """Replace a table with ``df`` and return the stored table; if the write fails, the old one stays."""
+        version, folder = self._version(table), f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(table)}/{folder}")
+        number = version.number + 1 if version else 0
+        noted = self.spark.createDataFrame([(number, folder)], "number long, folder string")
+        noted.coalesce(1).write.mode("append").parquet(f"{self.path(table)}/versions")
         return self.read(table)
 
     def create_if_missing(self, table: str, schema: T.StructType) -> bool:
         """Create an empty typed table unless one exists; True if created."""
         if self.exists(table):
             return False
-        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(table))
+        self.overwrite(self.spark.createDataFrame([], schema), table)
         return True
 
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()
-
 
 def land(df: DataFrame, spark: SparkSession, warehouse: str | None, table: str) -> DataFrame:
-    """Write ``df`` as ``table`` of the warehouse and return the stored table; without a warehouse return ``df``."""
-    if warehouse is None:
-        return df
-    return Warehouse(spark, warehouse).overwrite(df, table)
+    """Write ``df`` as ``table`` of the warehouse (a fresh one if none is named) and return the stored table."""
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark)
+    return wh.overwrite(df, table)

@@ -83,3 +83,28 @@ def test_warehouse_tables(spark, folder):
     wh.overwrite(spark.createDataFrame([("x", 1), ("y", 2)], schema), "silver/t")
     wh.overwrite(spark.createDataFrame([("z", 3)], schema), "silver/t")
     assert [tuple(r) for r in wh.read("silver/t").collect()] == [("z", 3)]
+
+
+def test_a_failed_write_keeps_the_table(spark, folder):
+    wh = Warehouse(spark, os.path.join(folder, "kept"))
+    wh.overwrite(spark.createDataFrame([(1,)], "a int"), "silver/t")
+    with pytest.raises(Exception, match="ambiguous"):
+        wh.overwrite(spark.range(3).selectExpr("if(id = 2, raise_error('ambiguous'), id) AS a"), "silver/t")
+    assert [x.a for x in wh.read("silver/t").collect()] == [1]
+    wh.overwrite(wh.read("silver/t").selectExpr("a + 1 AS a"), "silver/t")  # a job may read what it replaces
+    assert [x.a for x in wh.read("silver/t").collect()] == [2]
+
+
+def test_text_with_a_final_line_feed_is_not_typed(spark):
+    from claimwise.functions.parsing import parse_iso_date, parse_number
+
+    row = spark.createDataFrame([("2024-01-01\n", "12.5\n")], "d string, n string")
+    assert tuple(row.select(parse_iso_date("d"), parse_number("n")).first()) == (None, None)
+
+
+def test_inferred_locations_may_lack_a_field(spark, folder):
+    path = os.path.join(folder, "no_city.json")
+    with open(path, "w") as out:  # made up for the test
+        out.write('{"ProviderID": "P1", "Specialties": ["a"], "Locations": [{"Address": "1 Elm", "State": "OH"}]}\n')
+    place = read_providers_json(spark, path, DAY1, infer_schema=True).first().Locations[0]
+    assert (place.Address, place.City, place.State) == ("1 Elm", None, "OH")
