@@ -3,7 +3,8 @@
 Lines that many documents of one host share are menus, notices and the like. Each
 document's distinct lines are normalised and hashed, and the distinct documents of
 each host's lines are counted. Copies of one text should not count as many documents:
-documents are told apart by their smallest line hash, which near copies share.
+documents are told apart by the smallest hash of their other lines, which near
+copies share.
 Lines above the limit are removed; a document with little left is rejected.
 """
 
@@ -94,10 +95,12 @@ def judge_documents(
         _measured(text).alias("m"),
     ).select("doc_id", "host", "text_key", "m.*").checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # stable: the rows are stored
+    least = F.slice(F.array_sort("lines.line"), 1, 2)
     lines = rows.select(
-        "row", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"),
-        F.array_min("lines.line").alias("copy_of"), F.inline("lines"),
+        "row", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"), least.alias("least"), F.inline("lines")
     )
+    other = F.when(F.col("line") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
+    lines = lines.withColumn("copy_of", other).drop("least")
     holders = lines.groupBy("host", "line", "copy_of").agg(F.count(F.lit(1)).alias("n"))
     common = (
         holders.groupBy("host", "line")

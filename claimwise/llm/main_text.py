@@ -27,6 +27,7 @@ from claimwise.llm.boosting import BoostedTrees, fit_trees
 
 SAMPLE_PAGES = 400
 LAYOUTS = 900
+SPLIT_COST = 2.0  # in log odds, of judging an element's children apart
 UNSEEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -169,6 +170,7 @@ def decode(parents: list[int], odds: np.ndarray) -> np.ndarray:
     whole, best, below = np.clip(odds, -4, 4), np.zeros(n), np.zeros(n)
     whole[0] = 0.0
     for i in range(n - 1, -1, -1):
+        below[i] -= SPLIT_COST * (below[i] > 0)
         best[i] = max(abs(whole[i]), below[i])
         if i:
             whole[parents[i]] += whole[i]
@@ -176,7 +178,7 @@ def decode(parents: list[int], odds: np.ndarray) -> np.ndarray:
     state = np.zeros(n, np.int64)  # 1: kept with all below it, -1: dropped, 0: its children decide
     for i in range(n):
         above = state[parents[i]] if i else 0
-        state[i] = above or (0 if below[i] > abs(whole[i]) else 1 if whole[i] > 0 else -1)
+        state[i] = above or (0 if below[i] > abs(whole[i]) + 1e-9 else 1 if whole[i] > 0 else -1)
     return state > 0
 
 
@@ -219,7 +221,12 @@ def made_up_page(articles: list[list[str]], sides: list[str], rng: np.random.Gen
         return f"<{part} data-label=0>{inside}</{part.split()[0]}>"
 
     article = articles[rng.integers(len(articles))]
-    blocks = [f"<h1>{article[0]}</h1>", *(f"<p>{x}</p>" for x in article[1:])]
+    title = " ".join(article[0].split()[: rng.integers(1, 15)])
+    blocks = [f"<h1>{title}</h1>"]
+    for x in article[1:]:
+        if rng.random() < 0.15:
+            blocks.append(f"<h2>{' '.join(x.split()[: rng.integers(1, 6)])}</h2>")
+        blocks.append(f"<p>{' '.join(x.split()[:4]) if rng.random() < 0.1 else x}</p>")
     if rng.random() < 0.3:
         blocks.insert(int(rng.integers(1, len(blocks) + 1)), side())
     part = str(rng.choice(MAIN_PARTS))
