@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import slices
+from claimwise.llm.texts import bound_batches, slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -149,6 +149,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                     rows.append((model.languages[best], float(score)) if known else (UNKNOWN, 0.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("_found", predicted(F.col(text))).withColumns({
         "lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score"),
         "trusted": (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= model.least_score),

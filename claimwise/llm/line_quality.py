@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import covered, pack_words, run_hashes, slices
+from claimwise.llm.texts import bound_batches, covered, pack_words, run_hashes, slices
 from claimwise.session import ensure_checkpoint_dir
 
 MAX_DOCUMENTS = 10
@@ -90,6 +90,7 @@ def judge_documents(
     no words; documents without a host are one host.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(text).alias("text_key"),
         _measured(text).alias("m"),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.boosting import BoostedTrees, fit_trees
+from claimwise.llm.texts import bound_batches
 
 SAMPLE_PAGES = 400
 LAYOUTS = 900
@@ -303,4 +304,5 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None, html: str =
             sources = [x or "" for x in batch]
             yield pd.Series([t for k in range(0, len(sources), 200) for t in extract(sources[k : k + 200])], dtype=object)
 
+    bound_batches(pages.sparkSession)
     return pages.withColumn("text", extracted(F.col(html))).withColumn("n_chars", F.length("text").cast("long"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import slices
+from claimwise.llm.texts import bound_batches, slices
 from claimwise.llm.tokens import KEPT_PIECES, Pieces, load
 
 SEQUENCE = 4096
@@ -56,7 +56,7 @@ def _word_ids(path: str) -> Pieces:
                 out += one_by_one(part)
         return out
 
-    letters, others = Pieces(together), Pieces(one_by_one)
+    letters, others = (Pieces(x, limit=KEPT_PIECES >> 1) for x in (together, one_by_one))
 
     def encode(words: list[bytes]) -> list[bytes]:
         split = []
@@ -94,6 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length
                 [pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * len(_PIECES))], schema=_PIECES
             )
 
+    bound_batches(docs.sparkSession)
     columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return columns.mapInArrow(cut, ", ".join(f"{n} long" for n in _PIECES.names))
 

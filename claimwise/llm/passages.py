@@ -23,11 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import Words, covered, pack_words, run_hashes, slices
+from claimwise.llm.texts import Words, bound_batches, covered, pack_words, return_memory, run_hashes, slices
 
 WINDOW = 13
 _BLOCK_SEED, _WINDOW_SEED, _BUCKET_SEED = 1, 2, 3
-_SENT_KEYS = 1 << 20
+_SENT_KEYS = 1 << 19
 _COMPARED_PARTS = 8
 
 
@@ -86,6 +86,7 @@ def _matches(packed: DataFrame, buckets: int, decide: Callable[[np.ndarray, np.n
         order = np.argsort(ids, kind="stable")
         ids, keys = ids[order], keys[order]
         heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
+        return_memory()
         return pd.DataFrame({"_id": ids[heads], "found": np.split(keys, heads[1:]) if len(ids) else []})
 
     placed = packed.repartitionById(buckets, F.col("bucket"))  # one bucket for each task, without collisions
@@ -126,6 +127,7 @@ def _in_earlier_document(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _judged(docs: DataFrame, doc_id: str, text: str, window: int) -> DataFrame:
     """The documents with a struct ``_kept``: ``kept_text``, ``n_words`` and ``n_removed``."""
     spark = docs.sparkSession
+    bound_batches(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import pack_words, slices
+from claimwise.llm.texts import bound_batches, pack_words, slices
 from claimwise.operators.graph import connected_components
 from claimwise.session import ensure_checkpoint_dir
 
@@ -181,6 +181,7 @@ def near_duplicate_groups(
     A NULL id is never chosen; a group without any other id has component NULL.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     signed = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle).alias("fingerprint")).checkpoint()
     classes = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     grouped = classes.join(fingerprint_groups(signed, "fingerprint", max_bits), "fingerprint")

@@ -7,13 +7,16 @@ batch of long documents never needs many times its size in memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 19
+BATCH_ROWS = 1000
 _BASE = 0xD1342543DE82EF95
 
 
@@ -27,6 +30,20 @@ class Words(NamedTuple):
     first: np.ndarray  # the first word of each text, and at last the number of words
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of at most ``BATCH_ROWS`` rows, as texts may be long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system, where its C library can; Python workers stay for later tasks."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of about ``SLICE_BYTES``, at least one text each."""
     begin, size = 0, 0
@@ -37,6 +54,7 @@ def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
             begin, size = k + 1, 0
     if begin < len(texts):
         yield begin, len(texts)
+    return_memory()
 
 
 def pack_words(split: list[list[bytes]]) -> Words:

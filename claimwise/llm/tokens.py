@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimwise.llm.texts import slices
+from claimwise.llm.texts import bound_batches, slices
 
 KEPT_PIECES = 1 << 19
 LONG_TEXT = 1024
@@ -95,6 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", limit: int
             tokens = [n for a, b in slices(texts) for n in _count(texts[a:b], tokenizer)]
             yield pd.DataFrame({"n_bytes": [len(x.encode()) for x in texts], "n_tokens": tokens}, dtype="int64")
 
+    bound_batches(docs.sparkSession)
     found = docs.withColumn("_tokens", counted(F.col(text)))
     return found.withColumns({
         "n_bytes": F.col("_tokens.n_bytes"), "n_tokens": F.col("_tokens.n_tokens"),
