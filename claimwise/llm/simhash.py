@@ -171,6 +171,20 @@ def fingerprint_groups(prints: DataFrame, column: str, max_bits: int = MAX_BITS)
     return connected_components(nodes, edges).select(F.col("id").alias(column), F.col("component").alias("group"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """Each document's id, ``text_key`` (a hash of its text), fingerprint and group."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
+    signed = docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"),
+        fingerprint(text, shingle).alias("fingerprint"),
+    ).checkpoint()
+    classes = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    grouped = classes.join(fingerprint_groups(signed, "fingerprint", max_bits), "fingerprint")
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return signed.join(grouped.join(smallest, "group").select("fingerprint", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -180,15 +194,7 @@ def near_duplicate_groups(
     at most ``max_bits`` differing bits, itself included. Repeated rows stay repeated.
     A NULL id is never chosen; a group without any other id has component NULL.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    bound_batches(docs.sparkSession)
-    signed = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle).alias("fingerprint")).checkpoint()
-    classes = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = classes.join(fingerprint_groups(signed, "fingerprint", max_bits), "fingerprint")
-    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return signed.join(grouped.join(smallest, "group").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return _grouped(docs, doc_id, text, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(
@@ -199,12 +205,14 @@ def keep_one_per_group(
     Of repeated rows with that id one stays. Rows without an id cannot be chosen
     between and all stay. Columns are those of ``docs``.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select(
-        F.col("doc_id").alias("_chosen_id"), F.col("fingerprint").alias("_chosen_print")
+    chosen = (
+        _grouped(docs, doc_id, text, shingle, max_bits)
+        .where(F.col("doc_id") == F.col("component_id"))
+        .groupBy(F.col("doc_id").alias("_chosen_id"), "fingerprint")
+        .agg(F.min("text_key").alias("_chosen_key"))
     )
-    named = docs.where(F.col(doc_id).isNotNull()).withColumn("_print", fingerprint(text, shingle))
+    named = docs.where(F.col(doc_id).isNotNull()).withColumn("_key", F.xxhash64(text))
     kept = named.join(
-        chosen, (named[doc_id] == chosen["_chosen_id"]) & (named["_print"] == chosen["_chosen_print"]), "left_semi"
-    ).dropDuplicates([doc_id, "_print"])
-    return kept.drop("_print").unionByName(docs.where(F.col(doc_id).isNull()))
+        chosen, (named[doc_id] == chosen["_chosen_id"]) & (named["_key"] == chosen["_chosen_key"]), "left_semi"
+    ).dropDuplicates([doc_id, "_key"])
+    return kept.drop("_key").unionByName(docs.where(F.col(doc_id).isNull()))
