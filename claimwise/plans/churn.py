@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.codes import split_exact
 from claimwise.functions.flags import join_findings
-from claimwise.operators.folds import all_present, hot_keys
+from claimwise.operators.folds import all_present, guard, hot_keys
 from claimwise.operators.sequential import daily_header_snapshots, header_snapshots_spread
 from claimwise.plans.silver import HOT_CLAIM_ROWS
 from claimwise.schemas import (
@@ -165,16 +165,21 @@ def _name_contributions(records: DataFrame, key: str) -> DataFrame:
     """Rows of a list (members or providers) as (Name, rows, valid_from, valid_to) and per-row intervals.
 
     A key's first delivery inserts all its rows, each with its own name; every
-    later delivery gives all of them the delivered name. Rows without a key
-    stay from their delivery on.
+    later delivery gives all of them the delivered name, and fails the query if
+    it has several rows for the key. Rows without a key stay from their delivery on.
     """
     keyed = records.where(F.col(key).isNotNull())
     w = Window.partitionBy(key)
     staged = keyed.select(
         "*",
         F.min("DeliveryDate").over(w).alias("_first"),
+        F.count(F.lit(1)).over(Window.partitionBy(key, "DeliveryDate")).alias("_sent"),
         _next_delivery(keyed, [key]).alias(TO),
     )
+    updates = F.col("DeliveryDate") > F.col("_first")
+    ambiguous = guard(
+        updates & (F.col("_sent") > 1), f"ambiguous upsert: several delivered rows match one existing {key}"
+    )
     first_rows = staged.where(F.col("DeliveryDate") == F.col("_first"))
     n_first = first_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n_first"))
     first = first_rows.select(
@@ -182,7 +187,7 @@ def _name_contributions(records: DataFrame, key: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
     )
     later = (
-        staged.where(F.col("DeliveryDate") > F.col("_first"))
+        staged.where(updates & ambiguous)
         .join(n_first, key)
         .select(key, "Name", F.col("_n_first").alias("rows"), F.col("DeliveryDate").alias(FROM), TO,
                 F.lit(-1).cast("long").alias("_row"))
