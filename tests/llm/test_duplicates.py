@@ -130,3 +130,9 @@ def test_empty_tables(empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
     assert passages.remove_repeated_passages(empty).count() == 0
     assert line_quality.apply_quality_rules(empty).count() == 0
+
+
+def test_one_row_stays_of_rows_with_one_id_and_fingerprint(spark):
+    rows = [(1, "one two three four"), (1, "One two three  four"), (1, "one two three four"), (2, None), (2, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(x.doc_id for x in kept.collect()) == [1, 2]
