@@ -110,6 +110,22 @@ def test_common_lines_go_and_copies_stay(spark):
     assert kept[100] == rows[20][1]
 
 
+def test_lines_of_many_documents_go_beside_other_shared_lines_and_copies(spark):
+    # made up: pages that share a menu, a notice and a footer, and many copies of one text with the notice
+    shared = [" ".join(f"{part}{j}" for j in range(7)) for part in ("menu", "notice", "footer", "imprint")]
+
+    def own(k, n):
+        return [" ".join(f"own{k}x{i}y{j}" for j in range(6)) for i in range(n)]
+
+    rows = [(k, "\n".join([*shared, *own(k, 3)]), "h") for k in range(30)]
+    rows += [(100 + k, "\n".join([*shared, *own(k + 100, 1)]), "h") for k in range(5)]  # little of their own
+    rows += [(200 + k, "\n".join([shared[1], *own(200, 5)]), "h") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {x.doc_id: x.text for x in line_quality.apply_quality_rules(docs).collect()}
+    want = {k: "\n".join(own(k, 3)) for k in range(30)} | {200 + k: "\n".join(own(200, 5)) for k in range(80)}
+    assert kept == want
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     def measures(text):
         words, text = WORD.findall(text or ""), text or ""
