@@ -2,8 +2,8 @@
 
 A source's documents are dealt into blocks by a hash, which also puts the blocks in
 random order. The mix takes whole blocks: as many full passes over the source as its
-target holds, then blocks in order up to the target. The blocks taken are
-shared among output shards by a tree of multivariate hypergeometric draws, so every
+target holds, then blocks in order that still fit what is left of the target. The blocks
+taken are shared among output shards by a tree of multivariate hypergeometric draws, so every
 shard gets its exact number of blocks and each source is spread as by a full shuffle.
 
 The driver sees one row for each source, not documents.
@@ -12,7 +12,8 @@ The driver sees one row for each source, not documents.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WEIGHTS = (1, 2, 3)
@@ -20,6 +21,7 @@ MAX_REPEATS = 3
 SHARDS = 64
 BLOCKS = 1 << 16
 LEAST_BLOCKS = 1 << 10
+CLOSE = 0.001  # a miss of the target, as a share of it, that needs no second try
 
 
 def word_count(text: str):
@@ -51,6 +53,37 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate((split_quotas(part, left, rng), split_quotas(quotas - part, shards - left, rng)))
 
 
+def fill_target(sizes: np.ndarray, target: float) -> np.ndarray:
+    """Which blocks to take so that their sizes add up to nearly ``target``.
+
+    Blocks are taken in order, without those too large for what is left. Where that ends
+    far from the target, large blocks are placed first, among the taken or the left out.
+    """
+
+    def fill(order: np.ndarray, room: float) -> np.ndarray:
+        taken = np.zeros(len(sizes), bool)
+        for k, size in zip(order.tolist(), sizes[order].tolist()):
+            if size <= room:
+                taken[k] = True
+                room -= size
+        rest = np.flatnonzero(~taken)
+        if len(rest):
+            least = rest[sizes[rest].argmin()]
+            taken[least] = sizes[least] - room < room
+        return taken
+
+    def miss(taken: np.ndarray) -> float:
+        return abs(float(sizes[taken].sum()) - target)
+
+    if target <= 0:
+        return np.zeros(len(sizes), bool)
+    taken = fill(np.arange(len(sizes)), target)
+    if miss(taken) > CLOSE * target:
+        down = np.argsort(-sizes, kind="stable")
+        taken = min(taken, fill(down, target), ~fill(down, float(sizes.sum()) - target), key=miss)
+    return taken
+
+
 def plan_mix(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -90,48 +123,52 @@ def plan_mix(
         "_blocks": F.least("_blocks", F.lit(BLOCKS)),
         "_passes": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0),
     })
-    in_order = Window.partitionBy("_name").orderBy("_block")
     blocks = (
         slots.join(sources, F.col("_source").eqNullSafe(F.col("_name")))
         .groupBy("_name", "_passes", "target", "source_size", "_blocks", F.pmod("_slot", "_blocks").alias("_block"))
         .agg(F.sum("size").alias("size"))
-        .withColumn("_until", F.sum("size").over(in_order))
     )
-    # Blocks in order as long as they fit, then the one block that comes nearest to what is left.
-    rest = F.col("target") - F.col("_passes") * F.col("source_size")
-    fits = F.col("_until") <= rest
-    left = rest - F.coalesce(F.max(F.when(fits, F.col("_until"))).over(Window.partitionBy("_name")), F.lit(0))
-    miss = F.when(~fits, F.abs(F.col("_left") - F.col("size")))
-    cuts = (
-        blocks.withColumn("_left", left)
-        .groupBy("_name", "_passes", "target", "source_size", "_blocks")
-        .agg(
-            F.coalesce(F.max(F.when(fits, F.col("_block") + 1)), F.lit(0)).alias("_cut"),
-            F.when(F.min(miss) < F.first("_left"), F.min_by("_block", miss)).alias("_extra"),
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        """The blocks of a source's last, partial pass: a bit for each, in words of 64, and how many come before each word."""
+        rows, one = rows.sort_values("_block"), rows.iloc[0]
+        taken = fill_target(rows["size"].to_numpy(), one["target"] - one["_passes"] * one["source_size"])
+        bits = np.zeros(one["_blocks"], np.uint8)
+        bits[rows["_block"].to_numpy()[taken]] = 1
+        ends = bits.reshape(-1, 64).sum(axis=1, dtype=np.int64).cumsum()
+        out = rows[["_name", "_passes", "target", "source_size", "_blocks"]].head(1)
+        return out.assign(
+            _taken=[np.packbits(bits, bitorder="little").view("<i8")], _before=[np.append(0, ends)],
         )
+
+    chosen_schema = (
+        "_name string, _passes long, target double, source_size long, _blocks long, _taken array<long>, _before array<long>"
     )
+    cuts = blocks.groupBy("_name").applyInPandas(choose, chosen_schema)
     plan = sorted(cuts.collect(), key=lambda x: (x._name is None, x._name or ""))
-    quotas = np.array([x._passes * x._blocks + x._cut + (x._extra is not None) for x in plan], np.int64)
+    quotas = np.array([x._passes * x._blocks + x._before[-1] for x in plan], np.int64)
     bounds = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0) if plan else None
     chosen = spark.createDataFrame(
         [(*x, bounds[:, k].tolist()) for k, x in enumerate(plan)],
-        "_name string, _passes long, target double, source_size long, _blocks long, _cut long, _extra long, _bounds array<long>",
+        f"{chosen_schema}, _bounds array<long>",
     )
     block = F.pmod(F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), "size"), F.lit(BLOCKS)), "_blocks")
-    again = (F.col("_block") < F.col("_cut")) | F.col("_block").eqNullSafe(F.col("_extra"))
+    # The taken blocks of a word up to the block's own, which is the last of them if it is taken.
+    upto = F.expr("shiftleft(_taken[int(_block div 64)], 63 - int(_block % 64))")
     own = [c for c in sized.columns if c not in ("source_size", "target", "times", "shards")]
     taken = (
         sized.select(*own)
         .join(chosen, F.col("_source").eqNullSafe(F.col("_name")), "left")
         .withColumn("_block", block)
-        .withColumn("times", F.col("_passes") + F.when(again, 1).otherwise(0))
+        .withColumn("_place", F.expr("_before[int(_block div 64)] - 1") + F.bit_count(upto))
+        .withColumn("times", F.col("_passes") + F.when(upto < 0, 1).otherwise(0))
     )
     shard = F.expr(
         "transform(sequence(0L, times - 1, 1L), p -> size(filter(_bounds, b -> b <= p * _blocks"
-        " + if(p = _passes AND _block = _extra, _cut, _block))))"
+        " + if(p = _passes, _place, _block))))"
     )
     return taken.withColumn("shards", F.when(F.col("times") > 0, shard)).drop(
-        "_source", "_name", "_passes", "_blocks", "_cut", "_extra", "_bounds", "_block"
+        "_source", "_name", "_passes", "_blocks", "_taken", "_before", "_bounds", "_block", "_place"
     )
 
 

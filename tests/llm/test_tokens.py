@@ -85,6 +85,23 @@ def test_mix_comes_near_its_targets(spark):
     assert Counter(x.doc_id for x in mixed.collect()) == Counter({x.doc_id: x.times for x in planned if x.times})
 
 
+def test_long_documents_do_not_stop_a_source_short_of_its_target(spark):
+    for sizes, target in (([10] * 30 + [300] + [10] * 70, 500), ([10] * 100 + [300], 1150), ([700] + [10] * 30, 650)):
+        sizes = np.array(sizes)
+        assert abs(sizes[mixing.fill_target(sizes, target)].sum() - target) <= 50
+    rows = [(k, "w " * 20, f"s{k % 2}") for k in range(2000)]
+    rows += [(5000 + k, "w " * 6000, f"s{k % 2}") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        taken, target, places = Counter(), {}, Counter()
+        for x in mixing.plan_mix(docs, seed=seed, shards=4).collect():
+            taken[x.source] += x["size"] * x.times
+            target[x.source] = x.target
+            places.update(x.shards or [])
+        assert all(abs(taken[s] / target[s] - 1) < 0.005 for s in target)
+        assert set(places) == set(range(4))
+
+
 def test_odd_and_empty_tables(docs, empty, rows):
     assert mixing.plan_mix(docs).count() == len(rows)
     assert mixing.mix_sources(empty).count() == 0
