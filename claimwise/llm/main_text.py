@@ -30,6 +30,8 @@ SAMPLE_PAGES = 400
 LAYOUTS = 900
 SPLIT_COST = 2.0  # in log odds, of judging an element's children apart
 UNSEEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea", "title"}
+# What a head can hold; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = {"base", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -83,13 +85,12 @@ class Page(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
+        if self.unseen[:1] == ["head"] and (tag == "body" or len(self.unseen) == 1 and tag not in HEAD_PARTS):
+            self.unseen = []
         if self.unseen or tag in UNSEEN:
-            if tag not in VOID and (not self.unseen or tag == self.unseen[-1]):
+            if tag not in VOID and (self.unseen in ([], ["head"]) or tag == self.unseen[-1]):
                 self.unseen.append(tag)
-            elif self.unseen == ["head"] and tag == "body":
-                self.unseen = []
-            if self.unseen or tag != "body":
-                return
+            return
         if tag == "a":
             self.links += 1
         if tag in INLINE:
@@ -115,11 +116,13 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # HTML elements, unlike this one, stay open
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if self.unseen:
-            if tag == self.unseen[-1]:
-                self.unseen.pop()
+            if tag in self.unseen:
+                del self.unseen[len(self.unseen) - 1 - self.unseen[::-1].index(tag):]
             return
         if tag == "a":
             self.links = max(0, self.links - 1)
@@ -132,6 +135,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.unseen == ["head"] and data.strip():
+            self.unseen = []
         if not self.unseen:
             self.parts.append((data, self.links > 0))
 

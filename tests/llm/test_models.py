@@ -65,6 +65,16 @@ def test_a_proof_ends_the_search_early():
     assert len(vector) < 0.02 * 4000 * 5 and {(3 * q + k, q) for q in range(5) for k in range(3)} <= set(zip(vector, query))
 
 
+def test_text_after_closed_svg_and_open_head_is_seen():
+    def seen(html):
+        return [x for x in main_text.Page(html).texts if x]
+
+    assert seen("<body><p>one</p><svg class=icon /><p>two</p><svg><svg/><text>no</text></svg><p>three</p>") == ["one", "two", "three"]
+    head = "<html><head><meta charset=utf-8><title>no</title><style>no</style><noscript><p>no</p></noscript>"
+    for rest in ("<p>one</p>", "<svg/><p>one</p>", "one", "</head><body><p>one</p>", "<body><p>one</p></body>"):
+        assert seen(f"{head}\n{rest}") == ["one"]
+
+
 def test_main_text_without_what_surrounds_it(spark):
     rng = random.Random(2)
 
