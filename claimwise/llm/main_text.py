@@ -249,7 +249,7 @@ def made_up_page(articles: list[list[str]], sides: list[str], rng: np.random.Gen
 def train_extractor(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES, seed: int = 0) -> BoostedTrees | None:
     """Fit the node model on texts from about ``sample`` pages; None if no page marks its article.
 
-    Pages are chosen by a hash of their content. Only blocks of up to 1000 characters
+    Pages are chosen among those that mark it, by a hash of their content. Only blocks of up to 1000 characters
     of them reach the driver, 40 of each page at most; extraction itself has no such limits.
     """
 
@@ -265,7 +265,7 @@ def train_extractor(pages: DataFrame, html: str = "html", sample: int = SAMPLE_P
             rows.append((parts[True][:40], parts[False][:40]))
         return pd.DataFrame(rows, columns=["inside", "outside"])
 
-    known = pages.where(F.col(html).isNotNull())
+    known = pages.where(F.col(html).rlike(r"(?i)<(article|main)[\s/>]"))
     share = min(1.0, sample / max(1, known.count()))
     place = F.pmod(F.xxhash64(html, F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     got = known.where(place < share).select(texts(html).alias("t")).select("t.*").collect()

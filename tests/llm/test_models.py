@@ -75,6 +75,12 @@ def test_text_after_closed_svg_and_open_head_is_seen():
         assert seen(f"{head}\n{rest}") == ["one"]
 
 
+def test_few_pages_that_mark_their_article_are_found(spark):
+    pages = [f"<div><p>page {k}</p><p>more</p></div>" for k in range(2000)]
+    pages += [f"<nav>menu</nav><article><h1>title {k}</h1><p>some text, {k}.</p></article>" for k in range(3)]
+    assert main_text.train_extractor(spark.createDataFrame([(x,) for x in pages], "html string"), sample=5) is not None
+
+
 def test_main_text_without_what_surrounds_it(spark):
     rng = random.Random(2)
 
