@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import language, licenses, line_quality, main_text, mixing, packing, passages, simhash, tokens, top_products
+from claimwise.llm import (
+    collocations,
+    language,
+    licenses,
+    line_quality,
+    main_text,
+    mixing,
+    packing,
+    passages,
+    periodic_runs,
+    simhash,
+    tokens,
+    top_products,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -93,3 +107,29 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages")
     found = main_text.extract_main_text(pages, main_text.train_extractor(pages))
     return found.select("page_id", "url", "text", "n_chars")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated passages each document has, its strongest one, and digests of all and of what stays."""
+    found = periodic_runs.collapse_runs(docs).withColumn("best", periodic_runs.strongest_run("runs"))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x.start, x.length, x.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        passages.word_digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.find_collocations(_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of the quarter held out."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_toxicity_model(docs, _table(spark, base_dir, "labels").where(~held_out))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
