@@ -5,6 +5,8 @@ scanned in turn, over and over. All single words are counted from the start; a l
 phrase is counted from the first scan on that finds both phrases it is made of, all but
 its last and all but its first word, to be frequent, and until every shard has been
 scanned once since. So lengths mix: longer phrases begin before shorter ones are done.
+After each cycle of scans one more length is complete, and texts are cut down to the
+stretches where longer phrases can still lie.
 
 A phrase is taken for frequent once one shard has its share of the least count. Every
 phrase frequent in the whole corpus reaches that somewhere, so none is missed. Tasks look
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.llm.texts import Words, bound_batches, run_hashes, slices
+from claimwise.llm.texts import Words, bound_batches, covered, run_hashes, slices
 from claimwise.session import scratch_path
 
 LEAST_COUNT = 100
@@ -31,7 +33,9 @@ LONGEST = 5
 TOP = 2000
 SHARDS = 3
 TABLE_BITS = 1 << 25
+KEPT_PHRASES = 1 << 20  # that a task sums before it hands them on
 NO_LANGUAGE = "und"
+_TEXTS = "lang string, text string, shard int"
 _COUNTS = "lang string, size int, phrase string, key long, n long"
 # ASCII letters in lower case; a sign that ends a piece becomes a line feed, a tab a space.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -85,39 +89,83 @@ def _phrases(words: Words, language: np.ndarray, frequent, before, longest: int,
             return
 
 
+def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts with fewer repeated phrases: those of up to ``KEPT_PHRASES`` rows are added up."""
+    kept, rows = [], 0
+
+    def together() -> pa.RecordBatch:
+        table = pa.Table.from_batches(kept).combine_chunks()
+        _, first, place = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+        total = np.bincount(place, table["n"].to_numpy()).astype(np.int64)
+        return table.take(first).set_column(4, "n", pa.array(total)).combine_chunks().to_batches()[0]
+
+    for part in parts:
+        kept.append(part)
+        rows += len(part)
+        if rows > KEPT_PHRASES:
+            kept = [together()]
+            rows = len(kept[0])
+            if 2 * rows > KEPT_PHRASES:
+                yield kept.pop()
+                rows = 0
+    if rows:
+        yield together()
+
+
 def _scan(texts: DataFrame, frequent, before, longest: int, all_words: bool) -> DataFrame:
-    """How often the phrases that this scan counts occur, summed within parts of a task."""
-    sc = texts.sparkSession.sparkContext
-    tables = sc.broadcast((frequent, before))
+    """How often the phrases that this scan counts occur."""
+    tables = texts.sparkSession.sparkContext.broadcast((frequent, before))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column("lang").dictionary_encode()
             seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in codes.dictionary.to_pylist()], np.uint64)
             lang, content = codes.indices.to_numpy(), batch.column("text").to_pylist()
             for a, b in slices(content):
                 words, owner = words_of_pieces(content[a:b])
-                if not len(words.row):
-                    continue
                 own, blob = lang[a:b][owner], words.data.tobytes()
                 for size, at, keys in _phrases(words, seeds[own], *tables.value, longest, all_words):
                     keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                     at = at[first]
                     spans = zip(words.start[at].tolist(), words.end[at + size - 1].tolist())
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            codes.dictionary.take(pa.array(own[at])),
-                            pa.array(np.full(len(at), size, np.int32)),
-                            pa.array([blob[x:y] for x, y in spans], pa.binary()).cast(pa.string()),
-                            pa.array(keys), pa.array(n),
-                        ],
-                        names=["lang", "size", "phrase", "key", "n"],
-                    )
-
-    counted = texts.mapInArrow(count, _COUNTS)
+                    phrases = pa.array([blob[x:y] for x, y in spans], pa.binary()).cast(pa.string())
+                    names = codes.dictionary.take(pa.array(own[at]))
+                    columns = [names, pa.array(np.full(len(at), size, np.int32)), phrases, pa.array(keys), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "key", "n"])
+
+    counted = texts.mapInArrow(lambda batches: _summed(parts(batches)), _COUNTS)
     return counted.groupBy("lang", "size", "phrase", "key").agg(F.sum("n").alias("n"))
 
 
+def _cut_down(texts: DataFrame, frequent: np.ndarray | None, size: int) -> DataFrame:
+    """The texts with only the stretches of more than ``size`` words whose every ``size`` words are a frequent phrase."""
+    table = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, out = batch.column("text").to_pylist(), []
+            seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in batch.column("lang").to_pylist()], np.uint64)
+            for a, b in slices(content):
+                words, owner = words_of_pieces(content[a:b])
+                hashes, at = run_hashes(words, size, 4)
+                starts = np.zeros(len(words.row) + 1, bool)
+                starts[at] = _listed(table.value, (hashes ^ seeds[a:b][owner[at]]).view(np.int64))
+                # Two in a row make a longer phrase; both lie in one piece, as the first reaches into the second.
+                pair = np.flatnonzero(starts[:-1] & starts[1:])
+                pair = pair[words.row[pair] == words.row[np.minimum(pair + size, len(words.row) - 1)]]
+                kept = covered(pair, size + 1, len(words.row))
+                joined = np.zeros(len(words.row) + 1, bool)
+                joined[1:-1] = kept[1:] & (words.row[1:] == words.row[:-1])
+                blob, bounds = words.data.tobytes(), np.searchsorted(owner, np.arange(b - a + 1))
+                for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    rest = first + np.flatnonzero(kept[first:last])
+                    ends = zip(words.start[rest].tolist(), words.end[rest].tolist(), joined[rest + 1].tolist())
+                    out.append(b"".join([blob[x:y] + (b" " if more else b"\n") for x, y, more in ends]).decode())
+            yield batch.set_column(batch.schema.names.index("text"), "text", pa.array(out, pa.string()))
+
+    return texts.mapInArrow(cut, _TEXTS).where("text <> ''")
+
+
 def _with_listed(table: np.ndarray | None, keys: DataFrame) -> np.ndarray | None:
     """The bit table with more keys; the driver gets at most ``TABLE_BITS`` / 64 numbers."""
     slot = F.explode(F.array(*(x.bitwiseAND(F.lit(TABLE_BITS - 1)) for x in (F.col("key"), F.shiftright("key", 32)))))
@@ -142,29 +190,34 @@ def count_phrases(
     spark = docs.sparkSession
     bound_batches(spark)
     folder = scratch_path(spark, "phrases")
-    columns = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where("text <> ''")
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
-    columns.withColumn("shard", shard).write.partitionBy("shard").parquet(f"{folder}/texts")
-    stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    texts = docs.select(
+        F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
+    ).where("text <> ''")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.partitionBy("shard").parquet(f"{folder}/{name}")
+        return spark.read.schema(_TEXTS).parquet(f"{folder}/{name}")
+
+    share = -(-least // shards)
     tables: list[np.ndarray | None] = [None] * (shards + 1)  # after each scan, the last one at the end
     scans: list[DataFrame] = []
     number = 0
     while number < shards or any(x is not tables[-1] for x in tables):
-        frequent, before = tables[-1], tables[0]
+        frequent, before, cycle = tables[-1], tables.pop(0), number // shards
+        if number % shards == 0:
+            texts = stored(_cut_down(texts, frequent, cycle) if cycle else texts, f"texts-{cycle}")
+        tables.append(frequent)
         if number < shards or frequent is not before:
-            path = f"{folder}/counts-{number}"
-            _scan(stored.where(F.col("shard") == number % shards), frequent, before, longest, number < shards).write.parquet(path)
-            scans.append(spark.read.parquet(path))
-            found = scans[-1].where((F.col("n") >= -(-least // shards)) & (F.col("size") < longest))
-            tables.append(_with_listed(frequent, found))
-        else:
-            tables.append(frequent)
-        tables.pop(0)
+            part = texts.where(F.col("shard") == number % shards)
+            _scan(part, frequent, before, longest, number < shards).write.parquet(f"{folder}/counts-{number}")
+            scans.append(spark.read.parquet(f"{folder}/counts-{number}"))
+            tables[-1] = _with_listed(frequent, scans[-1].where((F.col("n") >= share) & (F.col("size") < longest)))
         number += 1
     counts = reduce(DataFrame.unionAll, scans)
     counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     # A frequent phrase has its share in some scan, so only those phrases are summed.
-    likely = counts.where(F.col("n") >= -(-least // shards)).select("lang", "size", "phrase").distinct()
+    likely = counts.where(F.col("n") >= share).select("lang", "size", "phrase").distinct()
     total = counts.join(likely, ["lang", "size", "phrase"], "left_semi").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     total.where(F.col("n") >= least).write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/words")
