@@ -17,9 +17,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from claimwise.llm.texts import bound_batches, slices
-from claimwise.llm.tokens import KEPT_PIECES, Pieces, load
+from claimwise.llm.tokens import KEPT_PIECES, load
 
 SEQUENCE = 4096
 GROUP_DOCUMENTS = 20_000
@@ -28,49 +29,68 @@ SIGNS = ".,;:!?*#$%&|)]}"  # after letters, these begin a new piece
 _PIECES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> Pieces:
-    """The ids of words as little-endian 32-bit numbers. The tokenizer drops white space, so words are independent.
+class _ByteLetters(dict):
+    """The letters that stand for a character's bytes in a byte-level vocabulary, by its code point."""
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return found
+
+
+class WordIds(dict):
+    """What each word encodes to, as little-endian 32-bit numbers, found when a word is first looked up.
 
-    It also parts letters from signs and has them in lower case. So most words are known
-    once their letters are, and new runs of letters are encoded many at a time: each ends
-    with a token that marks the end of a word.
+    The tokenizer drops white space, so words are independent. It also parts letters from
+    signs, so most words are known once their letters are. Only its merges are run on letters;
+    anything else goes through the whole tokenizer.
     """
-    tokenizer = load(path)
-    ends = {i for text, i in tokenizer.get_vocab().items() if text.endswith("</w>")}
-
-    def one_by_one(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def together(texts: list[str]) -> list[bytes]:
-        out = []
-        for k in range(0, len(texts), 1000):
-            part = texts[k : k + 1000]
-            ids = tokenizer.encode(" ".join(part), add_special_tokens=False).ids
-            stops = [i + 1 for i, x in enumerate(ids) if x in ends]
-            if len(stops) == len(part):
-                data = np.array(ids, "<u4").tobytes()
-                out += [data[4 * a : 4 * b] for a, b in zip([0, *stops], stops)]
-            else:  # a letter of another kind to the tokenizer
-                out += one_by_one(part)
-        return out
-
-    letters, others = (Pieces(x, limit=KEPT_PIECES >> 1) for x in (together, one_by_one))
-
-    def encode(words: list[bytes]) -> list[bytes]:
-        split = []
-        for text in map(bytes.decode, words):
-            core = text.rstrip(SIGNS)
-            if core.isalpha():
-                split.append((core.lower() if core.isascii() else core, text[len(core) :]))
-            else:
-                split.append(("", text))
-        letters.learn([[core for core, _ in split if core]])
-        others.learn([[rest for _, rest in split if rest]])
-        return [(letters[core] if core else b"") + (others[rest] if rest else b"") for core, rest in split]
-
-    return Pieces(encode, limit=KEPT_PIECES >> 2)
+
+    def __init__(self, path: str, limit: int = KEPT_PIECES):
+        self.tokenizer, self.limit = load(path), limit
+        self.merge = self.tokenizer.model.tokenize
+        self.codes = [x.to_bytes(4, "little") for x in range(self.tokenizer.get_vocab_size())]
+        self.byte_letters = _ByteLetters()
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        if len(self.parts) >= self.limit:
+            self.parts.clear()
+        text = word.decode()
+        core = text.rstrip(SIGNS)
+        small = self._normal(core) if core.isalpha() else ""
+        if small.isalpha():
+            rest = text[len(core) :]
+            found = self._letters(small) + (self._whole(rest) if rest else b"")
+        else:  # also where a letter comes apart into a letter and a mark, which joins the signs
+            found = self._whole(text)
+        self[word] = found
+        return found
+
+    def _normal(self, letters: str) -> str:
+        if max(letters) < "\u0250":  # Latin letters have one form
+            return letters.lower()
+        return self.tokenizer.normalizer.normalize_str(letters)
+
+    def _letters(self, text: str) -> bytes:
+        found = self.parts.get(text)
+        if found is None:
+            merged = self.merge(text if text.isascii() else text.translate(self.byte_letters))
+            found = self.parts[text] = b"".join([self.codes[x.id] for x in merged])
+        return found
+
+    def _whole(self, text: str) -> bytes:
+        found = self.parts.get(text)
+        if found is None:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = self.parts[text] = b"".join([self.codes[x] for x in ids])
+        return found
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int, end: int) -> DataFrame:
@@ -83,7 +103,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length
             owners = batch.column(0).to_pylist()
             for a, b in slices(texts):
                 split = [x.encode().split() for x in texts[a:b]]
-                ids.learn(split)
                 for owner, words in zip(owners[a:b], split):
                     data = b"".join(map(ids.__getitem__, words)) + last
                     total = len(data) // 4
