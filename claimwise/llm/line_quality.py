@@ -2,8 +2,8 @@
 
 Lines that many documents of one host share are menus, notices and the like. Each
 document's distinct lines are normalised and hashed, and the distinct documents of
-each host's lines are counted. Copies of one text should not count as many documents:
-a group of near duplicates counts once, however large it is.
+each host's lines are counted. Copies of one text are one document. Documents that differ
+in a few words only are several, as pages that are nearly all boilerplate do just that.
 Lines above the limit are removed; a document with little left is rejected.
 """
 
@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.simhash import fingerprint, fingerprint_groups
 from claimwise.llm.texts import bound_batches, covered, pack_words, run_hashes, slices
 from claimwise.session import ensure_checkpoint_dir
 
@@ -84,7 +83,7 @@ def judge_documents(
     ``kept`` and ``removed`` (the hashes of its lines above the limit, NULL if none).
 
     A line is above the limit if more than ``max_documents`` distinct documents of the host
-    have it; near duplicates are one document. A document is kept
+    have it; rows with the same text are one document. A document is kept
     unless it has fewer than ten words, more than a fifth of its words in repeated runs, or
     fewer than ten words or ``min_share`` of its words outside such lines. A NULL text has
     no words; documents without a host are one host.
@@ -92,28 +91,21 @@ def judge_documents(
     ensure_checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
     rows = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(text).alias("text_key"),
-        fingerprint(text).alias("fingerprint"), _measured(text).alias("m"),
-    ).select("doc_id", "host", "text_key", "fingerprint", "m.*").checkpoint()
+        F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(text).alias("text_key"), _measured(text).alias("m"),
+    ).select("doc_id", "host", "text_key", "m.*").checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # stable: the rows are stored
     lines = rows.select(
-        "row", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"), "fingerprint", F.inline("lines")
+        "row", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"), "text_key", F.inline("lines")
     )
-
-    def above(holders: DataFrame, document: str) -> DataFrame:
-        counts = holders.groupBy("host", "line").agg(F.countDistinct(document).alias("documents"))
-        return counts.where(F.col("documents") > max_documents).drop("documents")
-
-    # Groups are looked up only for lines that enough different texts have.
-    holders = lines.join(above(lines, "fingerprint"), ["host", "line"]).select("host", "line", "fingerprint").distinct()
-    common = above(holders.join(fingerprint_groups(rows, "fingerprint"), "fingerprint"), "group")
+    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
+    common = counts.where(F.col("documents") > max_documents).drop("documents")
     hits = lines.join(common, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("lost"), F.collect_list("line").alias("removed")
     )
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        rows.drop("lines", "fingerprint").join(hits, "row", "left")
+        rows.drop("lines").join(hits, "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= MIN_WORDS) & (left >= min_share * F.col("n_words")))
         .drop("row", "lost")
