@@ -2,8 +2,8 @@
 
 A source's documents are dealt into blocks by a hash, which also puts the blocks in
 random order. The mix takes whole blocks: as many full passes over the source as its
-target holds, then blocks in order that still fit what is left of the target. The blocks
-taken are shared among output shards by a tree of multivariate hypergeometric draws, so every
+target holds, then blocks in order that still fit what is left of the target. One or two
+blocks are swapped where that ends far from the target. The blocks taken are shared among output shards by a tree of multivariate hypergeometric draws, so every
 shard gets its exact number of blocks and each source is spread as by a full shuffle.
 
 The driver sees one row for each source, not documents.
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-SHARDS = 64
+SHARD_WORDS = 4_000_000
+MOST_QUOTAS = 1 << 22  # shards times sources, which the driver holds
 BLOCKS = 1 << 16
 LEAST_BLOCKS = 1 << 10
-CLOSE = 0.001  # a miss of the target, as a share of it, that needs no second try
+CLOSE = 0.001  # a miss of the target, as a share of it, that needs no swap
 
 
 def word_count(text: str):
@@ -56,31 +57,43 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 def fill_target(sizes: np.ndarray, target: float) -> np.ndarray:
     """Which blocks to take so that their sizes add up to nearly ``target``.
 
-    Blocks are taken in order, without those too large for what is left. Where that ends
-    far from the target, large blocks are placed first, among the taken or the left out.
+    Blocks are taken in order, without those too large for what is left. Where that misses
+    the target, blocks are left out in the same way, from the end. If that misses it too, up
+    to two times the swap of a taken block for another that comes nearest is made.
     """
 
-    def fill(order: np.ndarray, room: float) -> np.ndarray:
+    def fill(order: range, room: float) -> np.ndarray:
         taken = np.zeros(len(sizes), bool)
-        for k, size in zip(order.tolist(), sizes[order].tolist()):
-            if size <= room:
+        for k in order:
+            if size[k] <= room:
                 taken[k] = True
-                room -= size
-        rest = np.flatnonzero(~taken)
-        if len(rest):
-            least = rest[sizes[rest].argmin()]
-            taken[least] = sizes[least] - room < room
+                room -= size[k]
         return taken
 
-    def miss(taken: np.ndarray) -> float:
-        return abs(float(sizes[taken].sum()) - target)
+    def missing(taken: np.ndarray) -> float:
+        return target - float(sizes[taken].sum())
 
-    if target <= 0:
-        return np.zeros(len(sizes), bool)
-    taken = fill(np.arange(len(sizes)), target)
-    if miss(taken) > CLOSE * target:
-        down = np.argsort(-sizes, kind="stable")
-        taken = min(taken, fill(down, target), ~fill(down, float(sizes.sum()) - target), key=miss)
+    size = sizes.tolist()
+    taken = fill(range(len(size)), target)
+    if abs(missing(taken)) > CLOSE * target:
+        taken = min(taken, ~fill(range(len(size) - 1, -1, -1), sum(size) - target), key=lambda x: abs(missing(x)))
+    room = missing(taken)
+    for _ in range(2):
+        if abs(room) <= CLOSE * target:
+            break
+        inside, outside = (np.append(np.flatnonzero(x), -1) for x in (taken, ~taken))  # the last is no block
+        out, come = (np.where(x < 0, 0, sizes[x]) for x in (inside, outside))
+        order = np.argsort(come, kind="stable")
+        after = np.searchsorted(come[order], out + room)
+        nearest = np.stack([order[np.clip(after - k, 0, len(order) - 1)] for k in (0, 1)])
+        miss = np.abs(room + out - come[nearest])
+        side, k = np.unravel_index(miss.argmin(), miss.shape)
+        if miss[side, k] >= abs(room):
+            break
+        room += out[k] - come[nearest[side, k]]
+        for block, state in ((inside[k], False), (outside[nearest[side, k]], True)):
+            if block >= 0:
+                taken[block] = state
     return taken
 
 
@@ -91,15 +104,15 @@ def plan_mix(
     source: str = "source",
     weights: tuple[float, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
-    shards: int = SHARDS,
+    shards: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The documents with ``size`` (words), ``source_size``, ``target`` (words of the source in the
     mix), ``times`` (how often the mix takes the document) and ``shards`` (the shard of each time).
 
     These replace columns of that name. Sources in order of their names, NULL last, have
-    the weights in turn. No document is taken more than ``max_repeats`` times. The same
-    rows give the same mix on every run.
+    the weights in turn. No document is taken more than ``max_repeats`` times. The number of
+    shards grows with the mix unless given. The same rows give the same mix on every run.
     """
     spark = docs.sparkSession
     sized = docs.withColumns({"size": word_count(text), "_source": F.col(source)})
@@ -133,8 +146,9 @@ def plan_mix(
         """The blocks of a source's last, partial pass: a bit for each, in words of 64, and how many come before each word."""
         rows, one = rows.sort_values("_block"), rows.iloc[0]
         taken = fill_target(rows["size"].to_numpy(), one["target"] - one["_passes"] * one["source_size"])
-        bits = np.zeros(one["_blocks"], np.uint8)
-        bits[rows["_block"].to_numpy()[taken]] = 1
+        # Blocks without documents come along in proportion, so that shards of as many blocks hold as many documents.
+        bits = (np.arange(one["_blocks"]) < taken.mean() * one["_blocks"]).astype(np.uint8)
+        bits[rows["_block"].to_numpy()] = taken
         ends = bits.reshape(-1, 64).sum(axis=1, dtype=np.int64).cumsum()
         out = rows[["_name", "_passes", "target", "source_size", "_blocks"]].head(1)
         return out.assign(
@@ -147,11 +161,16 @@ def plan_mix(
     cuts = blocks.groupBy("_name").applyInPandas(choose, chosen_schema)
     plan = sorted(cuts.collect(), key=lambda x: (x._name is None, x._name or ""))
     quotas = np.array([x._passes * x._blocks + x._before[-1] for x in plan], np.int64)
-    bounds = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0) if plan else None
-    chosen = spark.createDataFrame(
-        [(*x, bounds[:, k].tolist()) for k, x in enumerate(plan)],
-        f"{chosen_schema}, _bounds array<long>",
-    )
+    shards = shards or max(1, min(-(-int(sum(targets)) // SHARD_WORDS), MOST_QUOTAS // max(1, len(plan))))
+    split = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0) if plan else None
+    bounds = {x._name: split[:, k] for k, x in enumerate(plan)}
+    chosen = spark.createDataFrame(plan, chosen_schema)
+
+    @F.pandas_udf("array<int>")
+    def shard_of(sources: pd.Series, places: pd.Series) -> pd.Series:
+        found = [None if x is None else np.searchsorted(bounds[name], x, "right") for name, x in zip(sources, places)]
+        return pd.Series(found, dtype=object)
+
     block = F.pmod(F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), "size"), F.lit(BLOCKS)), "_blocks")
     # The taken blocks of a word up to the block's own, which is the last of them if it is taken.
     upto = F.expr("shiftleft(_taken[int(_block div 64)], 63 - int(_block % 64))")
@@ -163,12 +182,10 @@ def plan_mix(
         .withColumn("_place", F.expr("_before[int(_block div 64)] - 1") + F.bit_count(upto))
         .withColumn("times", F.col("_passes") + F.when(upto < 0, 1).otherwise(0))
     )
-    shard = F.expr(
-        "transform(sequence(0L, times - 1, 1L), p -> size(filter(_bounds, b -> b <= p * _blocks"
-        " + if(p = _passes, _place, _block))))"
-    )
-    return taken.withColumn("shards", F.when(F.col("times") > 0, shard)).drop(
-        "_source", "_name", "_passes", "_blocks", "_taken", "_before", "_bounds", "_block", "_place"
+    places = F.expr("transform(sequence(0L, times - 1, 1L), p -> p * _blocks + if(p = _passes, _place, _block))")
+    dealt = shard_of("_name", F.when(F.col("times") > 0, places))
+    return taken.withColumn("shards", dealt).drop(
+        "_source", "_name", "_passes", "_blocks", "_taken", "_before", "_block", "_place"
     )
 
 

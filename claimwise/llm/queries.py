@@ -53,10 +53,10 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the weighted mix of sources takes from each document."""
+    """How many words the weighted mix of sources takes from each document, and into which shards each time."""
     planned = mixing.plan_mix(_table(spark, base_dir, "documents"))
     return planned.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times"
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times", "shards"
     )
 
 
