@@ -9,7 +9,6 @@ the score below which a prediction is not to be trusted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 1500
 SAMPLE_GRAMS = 192
 TRUSTED_ACCURACY = 0.99
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -95,11 +93,12 @@ def train_language_model(
 ) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without a text or language are left out.
 
-    The sample holds about ``per_language`` texts of each language, chosen by a hash of the
-    text, and ``SAMPLE_GRAMS`` n-grams of each, so the driver never gets more than that.
+    The sample holds about ``per_language`` distinct texts of each language, chosen by a hash of
+    the text, and ``SAMPLE_GRAMS`` n-grams of each, so the driver never gets more than that.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    counts = {x["lang"]: x["count"] for x in rows.groupBy("lang").count().collect()}
+    distinct = rows.select("lang", F.xxhash64("text")).distinct()
+    counts = {x["lang"]: x["count"] for x in distinct.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0, 0.0)
@@ -115,7 +114,7 @@ def train_language_model(
 
     share = F.create_map(*(F.lit(v) for x, n in counts.items() for v in (x, min(1.0, per_language / n))))
     place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    got = rows.where(place < share[F.col("lang")]).select("lang", sampled("text").alias("grams")).toPandas()
+    got = rows.where(place < share[F.col("lang")]).dropDuplicates().select("lang", sampled("text").alias("grams")).toPandas()
     got = got.sort_values("lang", kind="stable").reset_index(drop=True)
     if not len(got):
         return LanguageModel(languages, np.zeros((BUCKETS, len(languages)), np.float32), 1.0, 1.0)
@@ -145,7 +144,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             for a, b in slices(texts):
                 found = zip(*predict(texts[a:b])) if model.languages else [(0, 0.0)] * (b - a)
                 for x, (best, score) in zip(texts[a:b], found):
-                    known = model.languages and x is not None and _LETTER.search(x)
+                    known = model.languages and x is not None and any(map(str.isalpha, x))
                     rows.append((model.languages[best], float(score)) if known else (UNKNOWN, 0.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
