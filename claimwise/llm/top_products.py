@@ -32,14 +32,19 @@ def quantised(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> Da
     parts = F.transform(F.col(embedding), lambda x: x.cast("double"))
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return vectors.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & sound).select(
-        F.col(vec_id).cast("long").alias("id"), F.transform(parts, lambda x: F.floor(x * scale).cast("int")).alias("parts")
+        F.col(vec_id).cast("long").alias("id"), F.transform(parts, lambda x: F.floor(x * scale)).alias("parts")
     )
 
 
 def _matrix(parts: pd.Series) -> np.ndarray:
-    """Rows of equal length; shorter vectors end in zeros."""
+    """Rows of equal length, of 32-bit numbers if they fit; shorter vectors end in zeros."""
     width = max(map(len, parts))
-    return np.stack([np.pad(np.asarray(x, np.int32), (0, width - len(x))) for x in parts])
+    rows = np.stack([np.pad(np.asarray(x, np.int64), (0, width - len(x))) for x in parts])
+    return rows.astype(np.int32) if np.abs(rows).max(initial=0) < 1 << 31 else rows
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(data, np.int32 if len(data) == 4 * rows * width else np.int64).reshape(rows, width)
 
 
 def _segments(block: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -110,11 +115,12 @@ def top_products(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block, group = (
-                    np.frombuffer(row[x], np.int32).reshape(-1, row[w]) for x, w in (("data", "width"), ("q_data", "q_width"))
-                )
                 ids, asked_ids = np.array(row["ids"], np.int64), np.array(row["q_ids"], np.int64)
-                vector, query = search_block(block, group, top + 1)  # one may be the query's own
+                block = _unpacked(row["data"], len(ids), row["width"])
+                group = _unpacked(row["q_data"], len(asked_ids), row["q_width"])
+                same = np.sort(ids)
+                own = np.searchsorted(same, asked_ids, "right") - np.searchsorted(same, asked_ids)
+                vector, query = search_block(block, group, top + int(own.max()))  # rows with the query's own id go
                 other = ids[vector] != asked_ids[query]
                 vector, query = vector[other], query[other]
                 wide = min(block.shape[1], group.shape[1])
