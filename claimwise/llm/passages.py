@@ -87,11 +87,11 @@ def _matches(packed: DataFrame, buckets: int, decide: Callable[[np.ndarray, np.n
         ids, keys = ids[order], keys[order]
         heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
         return_memory()
-        return pd.DataFrame({"_id": ids[heads], "found": np.split(keys, heads[1:]) if len(ids) else []})
+        return pd.DataFrame({"_id": ids[heads], "_found": np.split(keys, heads[1:]) if len(ids) else []})
 
     placed = packed.repartitionById(buckets, F.col("bucket"))  # one bucket for each task, without collisions
-    hits = placed.groupBy("bucket").applyInPandas(compare, "_id long, found array<long>")
-    return hits.groupBy("_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    hits = placed.groupBy("bucket").applyInPandas(compare, "_id long, _found array<long>")
+    return hits.groupBy("_id").agg(F.flatten(F.collect_list("_found")).alias("_found"))
 
 
 def _holders(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,11 +133,11 @@ def _judged(docs: DataFrame, doc_id: str, text: str, window: int) -> DataFrame:
 
     def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            if "found" in batch.schema.names:
-                batch = batch.filter(pc.is_valid(batch.column("found")))
+            if "_found" in batch.schema.names:
+                batch = batch.filter(pc.is_valid(batch.column("_found")))
             texts, ids = batch.column("_text").to_pylist(), batch.column("_id").to_numpy(zero_copy_only=False)
             for a, b in slices(texts):
-                found = batch.column("found")[a:b].to_pylist() if "found" in batch.schema.names else None
+                found = batch.column("_found")[a:b].to_pylist() if "_found" in batch.schema.names else None
                 yield ids[a:b], pack_words(_split(texts[a:b])), found
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +191,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, window: int) -> DataFrame:
         near_hits.mapInArrow(windows, "bucket int, ids array<long>, keys array<long>"), buckets, _in_earlier_document
     )
     return (
-        named.join(repeated, "_id", "left").withColumn("_kept", without("_text", "found")).drop("found")
+        named.join(repeated, "_id", "left").withColumn("_kept", without("_text", "_found")).drop("_found")
         .withColumnsRenamed({"_id": doc_id, "_text": text})
     )
 
