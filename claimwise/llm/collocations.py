@@ -216,8 +216,10 @@ def count_phrases(
         number += 1
     counts = reduce(DataFrame.unionAll, scans)
     counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    # A frequent phrase has its share in some scan, so only those phrases are summed.
-    likely = counts.where(F.col("n") >= share).select("lang", "size", "phrase").distinct()
+    # A frequent phrase has its share in some scan, so only those phrases are summed. They are stored first: Spark
+    # then knows their size before it chooses the join, and need not shuffle all counts for a few phrases.
+    counts.where(F.col("n") >= share).select("lang", "size", "phrase").distinct().write.parquet(f"{folder}/likely")
+    likely = spark.read.parquet(f"{folder}/likely")
     total = counts.join(likely, ["lang", "size", "phrase"], "left_semi").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     total.where(F.col("n") >= least).write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/words")
