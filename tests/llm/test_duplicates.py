@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -152,3 +153,38 @@ def test_one_row_stays_of_rows_with_one_id_and_fingerprint(spark):
     rows = [(1, "one two three four"), (1, "One two three  four"), (1, "one two three four"), (2, None), (2, "")]
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(x.doc_id for x in kept.collect()) == [1, 2]
+
+
+def test_quality_verdicts_equal_brute_force(spark, rows):
+    """Shared lines count per distinct text of a host; nearly equal pages are several."""
+    rng = random.Random(9)
+    menu = [" ".join(rng.choices(["home", "news", "shop", "about"], k=12)) + f" {k}" for k in range(50)]
+    pages = [(1000 + k, "\n".join([*menu, f"own words of page number {k}"]), None, "h1", "-") for k in range(12)]
+    copies = [(2000 + k, "only this one text is copied many times over, which is no reason to reject it", None, "h2", "-") for k in range(40)]
+    table = [*rows, *pages, *copies]
+    holders = defaultdict(set)
+
+    def keys(text):
+        return {" ".join(x.lower().split()) for x in (text or "").split("\n") if x.strip(line_quality.SPACES)}
+
+    for _, text, _, host, _ in table:
+        for key in keys(text):
+            holders[host, key].add(text)
+    want = Counter()
+    for doc_id, text, _, host, _ in table:
+        words = (text or "").encode().split()
+        left = sum(len(x.encode().split()) for x in (text or "").split("\n") if len(holders.get((host, " ".join(x.lower().split())), ())) <= 10)
+        runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        twice = {j for i in range(len(words) - 4) if runs[tuple(words[i : i + 5])] > 1 for j in range(i, i + 5)}
+        good = len(words) >= 10 and 100 * len(twice) <= 20 * len(words)
+        want[doc_id, good and left >= 10 and left >= 0.3 * len(words)] += 1
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string, n_words string")
+    got = line_quality.judge_documents(docs)
+    assert Counter((x.doc_id, x.kept) for x in got.collect()) == want
+    assert not any(want[x[0], True] for x in pages) and all(want[x[0], True] for x in copies)
+
+
+def test_passages_of_a_table_with_a_column_named_found(docs):
+    named = docs.withColumn("found", docs.doc_id)
+    kept = passages.without_repeated_passages(named)
+    assert kept.columns == named.columns and kept.count() == passages.without_repeated_passages(docs).count()

@@ -30,12 +30,12 @@ def test_language_of_held_out_texts(spark, empty):
         (k, " ".join("".join(rng.choices(letters[x], k=5)) for _ in range(30)), x)
         for k, x in enumerate(list(letters) * 120)
     ]
-    docs = spark.createDataFrame([*rows, (-1, None, "aa"), (-2, "12 34 !", "aa"), (-3, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (-1, None, "aa"), (-2, "12 34 !", "aa"), (-3, "", None), (-4, "½ ² ٣", "bb")], "doc_id long, text string, lang string")
     model = language.train_language_model(docs.where("doc_id % 5 != 0"))
     got = {x.doc_id: x for x in language.identify_language(docs, model).collect()}
     held = [x for x in rows if x[0] % 5 == 0]
     assert sum(got[k].lang_pred == x for k, _, x in held) >= 0.98 * len(held)
-    assert {got[k].lang_pred for k in (-1, -2, -3)} == {"und"} and all(0 <= x.score <= 1 for x in got.values())
+    assert {got[k].lang_pred for k in (-1, -2, -3, -4)} == {"und"} and all(0 <= x.score <= 1 for x in got.values())
     assert language.identify_language(empty, language.train_language_model(empty)).count() == 0
 
 
@@ -56,6 +56,14 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(x) for x in got} == want and len(got) == len(want)
 
 
+def test_repeated_and_very_large_vectors(spark, empty):
+    rows = [(20, [1.0, 2.0])] * 3 + [(k, [k / 10, 1.0]) for k in range(21, 39)] + [(39, [1e8, 0.0]), (59, [0.5, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = top_products.top_products(table, table.where("vec_id = 20").limit(1)).collect()
+    assert len(got) == 20 and got[0][1:] == (1, 39, 64 * 64 * 10**8) and {x.vec_id for x in got} == {*range(21, 40), 59}
+    assert top_products.top_products(table.limit(0), table).count() == 0
+
+
 def test_a_proof_ends_the_search_early():
     rng = np.random.default_rng(6)
     queries = rng.integers(-30, 30, (5, 16))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -46,6 +47,16 @@ def test_packed_pieces_hold_every_id_once(docs, rows):
     assert len(sequences) * 64 < 1.15 * sum(x.length for x in got)
 
 
+def test_word_ids_are_the_tokenizers():
+    path, rng = _file("word_bpe_49k.json"), random.Random(7)
+    tokenizer, ids = Tokenizer.from_file(path), packing.WordIds(path, limit=500)
+    letters = "aAbİIıßẞéÉç.,!*'\"–0129ÅǅΣςनक़中한ﬁ²½\u0301\u0307 s\x85"
+    texts = ["BELGESİ.", "İ", "IŞIĞI!", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(4000))]
+    for text in texts:
+        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert b"".join(map(ids.__getitem__, text.encode().split())) == want
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     lengths = np.random.default_rng(3).integers(1, 100, 500).tolist()
     free, want = [], {}
@@ -102,6 +113,26 @@ def test_long_documents_do_not_stop_a_source_short_of_its_target(spark):
         assert set(places) == set(range(4))
 
 
+def test_the_mix_does_not_choose_by_length():
+    """Over many orders of the same blocks, long and short ones are taken about as often."""
+    rng, often = np.random.default_rng(2), np.zeros(300)
+    sizes = rng.integers(5, 400, 300)
+    for _ in range(400):
+        order = rng.permutation(300)
+        taken = mixing.fill_target(sizes[order], 0.4 * sizes.sum())
+        assert abs(sizes[order][taken].sum() / sizes.sum() - 0.4) < 0.001
+        often[order] += taken
+    long = sizes > np.median(sizes)
+    assert abs(often[long].mean() - often[~long].mean()) < 0.03 * 400
+
+
+def test_shards_grow_with_the_mix(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "w " * 100, f"s{k % 3}") for k in range(900)], "doc_id long, text string, source string")
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 5000)
+    places = Counter(s for x in mixing.plan_mix(docs).collect() for s in x.shards or [])
+    assert set(places) == set(range(18)) and max(places.values()) < 2 * min(places.values())
+
+
 def test_odd_and_empty_tables(docs, empty, rows):
     assert mixing.plan_mix(docs).count() == len(rows)
     assert mixing.mix_sources(empty).count() == 0
