@@ -685,6 +685,126 @@ SELECT code, count(*)::DOUBLE AS est_count FROM code_tokens WHERE code_type = 'I
 GROUP BY code ORDER BY count(*) DESC, code LIMIT 50
 """
 
+
+# --- profiles of the bronze tables --------------------------------------------------
+
+_BRONZE_COLUMNS = {
+    "claims": ("typed_claims", ["ClaimID", "MemberID", *_CLAIM_ATTRS, "DeliveryDate"]),
+    "members": ("typed_members", ["MemberID", *_MEMBER_ATTRS, "DeliveryDate"]),
+    "providers": ("typed_providers", ["ProviderID", "Name", "Specialties", "Locations", "IsActive", "TIN", "LastVerified", "DeliveryDate"]),
+    "diagnosis": ("diagnosis_feed", ["Code", "Description", "DeliveryDate"]),
+}
+# Files hold whole seconds.
+LANDED_COLUMN_PROFILES = with_ctes(TYPED_CLAIMS, TYPED_MEMBERS, TYPED_PROVIDERS) + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*), count({c}), count(DISTINCT "
+    + (f"date_trunc('second', {c})" if c == "IngestTimestamp" else c) + f") FROM {source}"
+    for name, (source, columns) in _BRONZE_COLUMNS.items() for c in columns
+)
+
+
+# --- use of care, reserving and accounting ----------------------------------------
+
+_SERVED = ", served AS (SELECT * FROM current_headers WHERE ServiceDate IS NOT NULL)"
+
+MEMBER_CARE_EPISODES = FULL_STATE + _SERVED + """, gaps AS (
+  SELECT *, lag(ServiceDate) OVER w AS before FROM served WINDOW w AS (PARTITION BY MemberID ORDER BY ServiceDate)
+), numbered AS (
+  SELECT *, CAST(sum(CASE WHEN ServiceDate - before <= 30 THEN 0 ELSE 1 END)
+                 OVER (PARTITION BY MemberID ORDER BY ServiceDate RANGE UNBOUNDED PRECEDING) AS INTEGER) AS raw_episode
+  FROM gaps
+)
+SELECT MemberID, raw_episode AS episode, min(ServiceDate), max(ServiceDate), count(*), count(DISTINCT ProviderID), sum(Amount)
+FROM numbered GROUP BY ALL
+"""
+
+PROVIDER_REFERRAL_FLOWS = FULL_STATE + _SERVED + """, steps AS (
+  SELECT MemberID, Amount, ProviderID AS to_provider, lag(ProviderID) OVER w AS from_provider,
+         ServiceDate - lag(ServiceDate) OVER w AS days
+  FROM served WINDOW w AS (PARTITION BY MemberID ORDER BY ServiceDate, ClaimID, ProviderID)
+)
+SELECT from_provider, to_provider, count(*), count(DISTINCT MemberID), sum(Amount)
+FROM steps WHERE from_provider <> to_provider AND days <= 30 GROUP BY ALL
+"""
+
+DOUBLE_BILLED_SERVICES = FULL_STATE + _SERVED + """, services AS (
+  SELECT DISTINCT ClaimID, MemberID, ProviderID, ServiceDate, Amount, trim(unnest(string_split(CPTCodes, ';'))) AS procedure
+  FROM served WHERE Amount > 0
+)
+SELECT MemberID, ServiceDate, procedure, count(DISTINCT ClaimID), list_sort(list(DISTINCT ClaimID)),
+       count(DISTINCT ProviderID), sum(Amount)
+FROM services WHERE procedure <> '' GROUP BY ALL HAVING count(DISTINCT ClaimID) > 1
+"""
+
+CLAIMS_OUTSIDE_COVERAGE = FULL_STATE + _SERVED + """
+SELECT ClaimID, MemberID, ProviderID, ServiceDate, Amount, 'before coverage' AS reason FROM served s
+WHERE ServiceDate < (SELECT min(EffectiveDate) FROM typed_members m WHERE m.MemberID = s.MemberID)
+UNION ALL
+SELECT ClaimID, MemberID, ProviderID, ServiceDate, Amount, 'inactive member' FROM served s
+WHERE (SELECT bool_and(coalesce(IsActive = 0, false)) FROM typed_members m
+       WHERE m.MemberID = s.MemberID AND m.DeliveryDate =
+             (SELECT max(DeliveryDate) FROM typed_members n WHERE n.MemberID = s.MemberID AND n.DeliveryDate <= s.ServiceDate))
+"""
+
+# The claim headers as they stood after each delivery month: every delivery is read once for each later month.
+CLAIM_RUNOFF_TRIANGLE = with_ctes(TYPED_CLAIMS) + """, seen AS (
+  SELECT v.month AS valuation_month, c.* FROM typed_claims c
+  JOIN (SELECT DISTINCT CAST(date_trunc('month', DeliveryDate) AS DATE) AS month FROM typed_claims) v
+    ON c.DeliveryDate < v.month + INTERVAL 1 MONTH
+), keyed AS (
+  SELECT *, min(DeliveryDate) OVER k AS first_d, max(DeliveryDate) OVER k AS last_d
+  FROM seen WHERE MemberID IS NOT NULL WINDOW k AS (PARTITION BY valuation_month, ClaimID, MemberID)
+), headers AS (
+  SELECT k.valuation_month, k.ClaimID, k.MemberID, l.ProviderID, l.ServiceDate, l.Amount
+  FROM keyed k JOIN keyed l USING (valuation_month, ClaimID, MemberID)
+  WHERE k.DeliveryDate = k.first_d AND l.DeliveryDate = l.last_d AND l.last_d > l.first_d
+  UNION ALL
+  SELECT valuation_month, ClaimID, MemberID, ProviderID, ServiceDate, Amount FROM keyed WHERE first_d = last_d
+  UNION ALL
+  SELECT valuation_month, ClaimID, MemberID, ProviderID, ServiceDate, Amount FROM seen WHERE MemberID IS NULL
+), purged AS (
+  SELECT DISTINCT valuation_month, ClaimID FROM headers WHERE ClaimID IS NOT NULL
+  GROUP BY valuation_month, ClaimID, MemberID, ProviderID HAVING count(*) > 1
+)
+SELECT valuation_month, CAST(date_trunc('month', ServiceDate) AS DATE) AS service_month,
+       CAST((year(valuation_month) - year(ServiceDate)) * 12 + month(valuation_month) - month(ServiceDate) AS INTEGER),
+       count(*), sum(Amount)
+FROM headers h ANTI JOIN purged USING (valuation_month, ClaimID)
+WHERE ServiceDate IS NOT NULL AND ClaimID IS NOT NULL AND MemberID IS NOT NULL AND ProviderID IS NOT NULL
+GROUP BY ALL
+"""
+
+CLAIM_ROW_DISPOSITIONS = FULL_STATE + REPORT + """, traced AS (
+  SELECT DeliveryDate, Amount, CASE
+    WHEN ClaimID IS NOT NULL AND MemberID IS NOT NULL
+         AND DeliveryDate < max(DeliveryDate) OVER (PARTITION BY ClaimID, MemberID) THEN 'superseded'
+    WHEN ClaimID IN (SELECT ClaimID FROM dup_claim_ids WHERE ClaimID IS NOT NULL) THEN 'purged duplicate'
+    WHEN ClaimID IS NULL OR MemberID IS NULL OR ProviderID IS NULL THEN 'incomplete'
+    WHEN (ClaimID, MemberID, ProviderID) IN (SELECT (ClaimID, MemberID, ProviderID) FROM report) THEN 'flagged'
+    ELSE 'clean' END AS disposition
+  FROM typed_claims
+)
+SELECT DeliveryDate, disposition, count(*), sum(Amount) FROM traced GROUP BY ALL
+"""
+
+PROVIDER_ADDRESS_HISTORY = with_ctes(TYPED_PROVIDERS) + """, deliveries AS (
+  SELECT ProviderID, DeliveryDate, lead(DeliveryDate) OVER w AS next_d, row_number() OVER w AS n
+  FROM (SELECT DISTINCT ProviderID, DeliveryDate FROM typed_providers WHERE ProviderID IS NOT NULL)
+  WINDOW w AS (PARTITION BY ProviderID ORDER BY DeliveryDate)
+), sites AS (
+  SELECT DISTINCT ProviderID, DeliveryDate, loc.Address AS address, loc.City AS city, loc.State AS state
+  FROM (SELECT ProviderID, DeliveryDate, unnest(Locations) AS loc FROM typed_providers WHERE ProviderID IS NOT NULL)
+), begins AS (
+  SELECT s.*, d.next_d, d.n, lag(d.n) OVER (PARTITION BY s.ProviderID, address, city, state ORDER BY d.n) AS before
+  FROM sites s JOIN deliveries d USING (ProviderID, DeliveryDate)
+), runs AS (
+  SELECT *, sum(CASE WHEN before = n - 1 THEN 0 ELSE 1 END) OVER (PARTITION BY ProviderID, address, city, state ORDER BY n) AS run
+  FROM begins
+)
+SELECT ProviderID, address, city, state, min(DeliveryDate), arg_max_null(next_d, n), arg_max_null(next_d, n) IS NULL
+FROM runs GROUP BY ProviderID, address, city, state, run
+"""
+
+
 # Query name -> expected SQL, for the queries whose result SQL states exactly.
 QUERIES = {
     "ingest_claim_feed": INGEST_CLAIM_FEED,
@@ -753,4 +873,11 @@ QUERIES = {
     "latest_claim_versions": LATEST_CLAIM_VERSIONS,
     "diagnosis_code_revisions": DIAGNOSIS_CODE_REVISIONS,
     "approx_top_diagnosis_codes": APPROX_TOP_DIAGNOSIS_CODES,
+    "member_care_episodes": MEMBER_CARE_EPISODES,
+    "provider_referral_flows": PROVIDER_REFERRAL_FLOWS,
+    "double_billed_services": DOUBLE_BILLED_SERVICES,
+    "claims_outside_coverage": CLAIMS_OUTSIDE_COVERAGE,
+    "claim_runoff_triangle": CLAIM_RUNOFF_TRIANGLE,
+    "claim_row_dispositions": CLAIM_ROW_DISPOSITIONS,
+    "provider_address_history": PROVIDER_ADDRESS_HISTORY,
 }

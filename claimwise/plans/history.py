@@ -51,6 +51,30 @@ def member_history(spark: SparkSession, base_dir: str, warehouse: str | None = N
     return land(history, spark, warehouse, "silver/members_history")
 
 
+def provider_address_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every site a provider ever delivered, with one interval for each unbroken run of deliveries that list it.
+
+    A run ends at the provider's first delivery without the site. Deliveries without any
+    location end runs too.
+    """
+    providers = Feeds(spark, base_dir).providers.where(F.col("ProviderID").isNotNull())
+    in_order = Window.partitionBy("ProviderID").orderBy("DeliveryDate")
+    deliveries = providers.select("ProviderID", "DeliveryDate").distinct().select(
+        "*", F.row_number().over(in_order).alias("_n"), F.lead("DeliveryDate").over(in_order).alias("_next")
+    )
+    place = ["address", "city", "state"]
+    sites = providers.select("ProviderID", "DeliveryDate", F.explode("Locations").alias("_loc")).select(
+        "ProviderID", "DeliveryDate", *(F.col(f"_loc.{c.capitalize()}").alias(c) for c in place)
+    ).distinct().join(deliveries, ["ProviderID", "DeliveryDate"])
+    # Successive deliveries rise in step with the site's own count, so their difference names the run.
+    own = F.row_number().over(Window.partitionBy("ProviderID", *place).orderBy("_n"))
+    runs = sites.withColumn("_run", F.col("_n") - own).groupBy("ProviderID", *place, "_run").agg(
+        F.min("DeliveryDate").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to")
+    )
+    history = runs.select("ProviderID", *place, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    return land(history, spark, warehouse, "silver/providers_addr_history")
+
+
 def claim_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often a claim's Status changes from one value to another between versions.
 

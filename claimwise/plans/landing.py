@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimwise.functions.codes import clean_tokens
 from claimwise.functions.parsing import parse_iso_date, parse_number, unparseable
@@ -20,6 +21,10 @@ from claimwise.sources.feeds import (
     MEMBER_FEED,
     PROVIDER_FEED,
     Feeds,
+    read_claims_csv,
+    read_diagnosis_csv,
+    read_members_csv,
+    read_providers_json,
 )
 from claimwise.sources.tables import Warehouse, land
 
@@ -76,6 +81,44 @@ def ingest_bronze_feeds(spark: SparkSession, base_dir: str, warehouse: str | Non
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column of a table: its rows, how many hold a value, and how many different values there are.
+
+    One pass turns each row into its columns' values as text and counts equal ones where they
+    are read, so common values shrink before they are shuffled.
+    """
+
+    def as_text(name: str) -> Column:
+        nested = isinstance(table.schema[name].dataType, (T.ArrayType, T.StructType, T.MapType))
+        return F.to_json(name, {"ignoreNullFields": "false"}) if nested else F.col(name).cast("string")
+
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in table.columns)))
+    counts = table.select(values.alias("_v")).groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
+def land_delivered_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land all delivered files as the four bronze tables and profile every landed column.
+
+    ``folder`` holds ``claims``, ``members`` and ``diagnosis`` (CSV) and ``providers`` (JSON
+    Lines), each with one folder ``DeliveryDate=yyyy-MM-dd`` per day. Fields that don't parse
+    become NULL; no row is lost. A rerun replaces the tables. A table without rows has no profile.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark)
+    readers = {
+        "claims": read_claims_csv, "members": read_members_csv, "providers": read_providers_json, "diagnosis": read_diagnosis_csv,
+    }
+    profiles = []
+    for name, read in readers.items():
+        stored = wh.overwrite(read(spark, f"{folder}/{name}"), BRONZE_TABLES[name])
+        profiles.append(column_profile(stored).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionAll, profiles)
+
+
 def feed_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and typed column: values sent (not blank) that failed to parse."""
     feeds = Feeds(spark, base_dir)

@@ -188,10 +188,15 @@ PROVIDER_JSON = T.StructType(
 CLAIM_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# Stands for no value where a file has nothing between two commas; a quoted empty text stays one.
+_NOTHING = "\x00\x00"
+
+
 def _read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # Every field is read as text under a fixed header; enforceSchema=false makes
     # a file whose header does not match the layout fail instead of binding
-    # columns by position.
+    # columns by position. Texts may hold line breaks, so a file is read by one
+    # task: large deliveries should come in several files.
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -199,41 +204,42 @@ def _read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", _NOTHING)
         .csv(path)
     )
 
 
-def read_claims_csv(spark: SparkSession, path: str, delivery_date: date) -> DataFrame:
-    """One delivered claims CSV to the bronze claims layout."""
+def _delivered(raw: DataFrame, delivery_date: date | None) -> DataFrame:
+    """Rows with their delivery date; None takes it from the ``DeliveryDate=...`` folders of the files."""
+    return raw if delivery_date is None else raw.withColumn("DeliveryDate", F.lit(delivery_date))
+
+
+def read_claims_csv(spark: SparkSession, path: str, delivery_date: date | None = None) -> DataFrame:
+    """Delivered claims CSV files to the bronze claims layout; their timestamps are in UTC."""
     text = _read_csv_text(spark, path, _CLAIM_TEXT)
-    typed_ts = F.try_to_timestamp(F.col("IngestTimestamp"), F.lit(CLAIM_TIMESTAMP_FORMAT))
-    return type_claims(
-        text.withColumn("IngestTimestamp", typed_ts).withColumn(
-            "DeliveryDate", F.lit(delivery_date)
-        )
-    )
+    in_utc = F.concat("IngestTimestamp", F.lit(" +0000"))
+    typed_ts = F.try_to_timestamp(in_utc, F.lit(f"{CLAIM_TIMESTAMP_FORMAT} xx"))
+    return type_claims(_delivered(text.withColumn("IngestTimestamp", typed_ts), delivery_date))
 
 
-def read_members_csv(spark: SparkSession, path: str, delivery_date: date) -> DataFrame:
-    """One delivered members CSV to the bronze members layout."""
-    text = _read_csv_text(spark, path, _MEMBER_TEXT)
-    return type_members(text.withColumn("DeliveryDate", F.lit(delivery_date)))
+def read_members_csv(spark: SparkSession, path: str, delivery_date: date | None = None) -> DataFrame:
+    """Delivered members CSV files to the bronze members layout."""
+    return type_members(_delivered(_read_csv_text(spark, path, _MEMBER_TEXT), delivery_date))
 
 
-def read_diagnosis_csv(spark: SparkSession, path: str, delivery_date: date) -> DataFrame:
-    """One delivered diagnosis reference CSV, copied exactly."""
-    text = _read_csv_text(spark, path, _DIAGNOSIS_TEXT)
-    return type_diagnosis(text.withColumn("DeliveryDate", F.lit(delivery_date)))
+def read_diagnosis_csv(spark: SparkSession, path: str, delivery_date: date | None = None) -> DataFrame:
+    """Delivered diagnosis reference CSV files, copied exactly."""
+    return type_diagnosis(_delivered(_read_csv_text(spark, path, _DIAGNOSIS_TEXT), delivery_date))
 
 
 def read_providers_json(
-    spark: SparkSession, path: str, delivery_date: date, infer_schema: bool = False
+    spark: SparkSession, path: str, delivery_date: date | None = None, infer_schema: bool = False
 ) -> DataFrame:
-    """One delivered providers JSON Lines file to the bronze providers layout.
+    """Delivered providers JSON Lines files to the bronze providers layout.
 
     The declared nested layout is the default. ``infer_schema=True`` lets Spark
-    infer it instead (an extra pass over the file); fields missing from the
-    file then come back NULL and an all-empty list keeps its declared type.
+    infer it instead (an extra pass over the files); fields missing from them
+    then come back NULL, and lists without any content keep their declared type.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
     raw = reader.json(path) if infer_schema else reader.schema(PROVIDER_JSON).json(path)
@@ -241,8 +247,9 @@ def read_providers_json(
         if field.name not in raw.columns:
             raw = raw.withColumn(field.name, F.lit(None).cast(field.dataType))
     locations = raw.schema["Locations"].dataType
-    if isinstance(locations, T.ArrayType) and isinstance(locations.elementType, T.StructType):
-        sent = locations.elementType.names
+    if isinstance(locations, T.ArrayType):
+        element = locations.elementType
+        sent = element.names if isinstance(element, T.StructType) else []
 
         def whole(place: Column) -> Column:
             fields = (
@@ -253,4 +260,4 @@ def read_providers_json(
 
         raw = raw.withColumn("Locations", F.transform("Locations", whole))
     raw = raw.withColumn("LastVerified", F.col("LastVerified").cast("string"))
-    return type_providers(raw.withColumn("DeliveryDate", F.lit(delivery_date)))
+    return type_providers(_delivered(raw, delivery_date))

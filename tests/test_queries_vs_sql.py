@@ -11,7 +11,7 @@ from claimwise.plans import expected_sql
 
 PLAN_MODULES = [
     "landing", "loading", "checks", "reporting", "analytics", "history", "estimates",
-    "entities", "scoring", "daily",
+    "entities", "scoring", "daily", "utilization", "reserving", "dispositions",
 ]
 
 

@@ -108,3 +108,10 @@ def test_inferred_locations_may_lack_a_field(spark, folder):
         out.write('{"ProviderID": "P1", "Specialties": ["a"], "Locations": [{"Address": "1 Elm", "State": "OH"}]}\n')
     place = read_providers_json(spark, path, DAY1, infer_schema=True).first().Locations[0]
     assert (place.Address, place.City, place.State) == ("1 Elm", None, "OH")
+
+
+def test_inferred_schema_of_lists_without_any_content(spark, tmp_path):
+    """A delivery whose location lists are all empty or hold only NULLs still loads."""
+    (tmp_path / "day.json").write_text('{"ProviderID": "P1", "Locations": []}\n{"ProviderID": "P2", "Locations": [null]}\n{"ProviderID": "P3"}\n')
+    got = {x.ProviderID: x.Locations for x in read_providers_json(spark, str(tmp_path), DAY1, infer_schema=True).collect()}
+    assert got == {"P1": [], "P2": [None], "P3": None}
