@@ -4,7 +4,8 @@ A table is a folder under one root, ``<root>/<layer>/<table>``, which must be
 storage every executor reaches (the shared folder of the cluster). Each write
 goes to a new Parquet folder inside it and counts only once it is complete and
 noted in the table's list of versions. So a failed write leaves the table as it
-was, and a job may read the table that it replaces.
+was, and a job may read the table that it replaces. A version is made up of one or
+more of these folders: an append adds one and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 from claimwise.session import scratch_path
 
 
+_VERSIONS = "number long, folders array<string>"
+
+
 class Warehouse:
     """A folder of Parquet tables addressed as ``layer/table``."""
 
@@ -34,13 +38,21 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def _version(self, table: str) -> Row | None:
-        """The last complete version: its number and folder."""
+        """The last complete version: its number and folders."""
         try:
-            versions = self.spark.read.schema("number long, folder string").parquet(f"{self.path(table)}/versions")
+            versions = self.spark.read.schema(_VERSIONS).parquet(f"{self.path(table)}/versions")
             return versions.orderBy("number", ascending=False).first()
         except AnalysisException:
             return None
 
+    def _write(self, df: DataFrame, table: str, keep: bool) -> DataFrame:
+        version, folder = self._version(table), f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(table)}/{folder}")
+        folders = [*(version.folders if version and keep else []), folder]
+        noted = self.spark.createDataFrame([(version.number + 1 if version else 0, folders)], _VERSIONS)
+        noted.coalesce(1).write.mode("append").parquet(f"{self.path(table)}/versions")
+        return self.read(table)
+
     def exists(self, table: str) -> bool:
         return self._version(table) is not None
 
@@ -48,16 +60,16 @@ class Warehouse:
         version = self._version(table)
         if version is None:
             raise ValueError(f"no table {table} in {self.root}")
-        return self.spark.read.parquet(f"{self.path(table)}/{version.folder}")
+        return self.spark.read.parquet(*(f"{self.path(table)}/{x}" for x in version.folders))
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a table with ``df`` and return the stored table; if the write fails, the old one stays."""
-        version, folder = self._version(table), f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path(table)}/{folder}")
-        number = version.number + 1 if version else 0
-        noted = self.spark.createDataFrame([(number, folder)], "number long, folder string")
-        noted.coalesce(1).write.mode("append").parquet(f"{self.path(table)}/versions")
-        return self.read(table)
+        return self._write(df, table, keep=False)
+
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Add the rows of ``df``, writing only these, and return the stored table; columns are matched by name."""
+        rows = df.select(*self.read(table).columns) if self.exists(table) else df
+        return self._write(rows, table, keep=True)
 
     def create_if_missing(self, table: str, schema: T.StructType) -> bool:
         """Create an empty typed table unless one exists; True if created."""
