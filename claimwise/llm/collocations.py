@@ -20,10 +20,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from claimwise.llm.texts import Words, bound_batches, covered, run_hashes, slices
 from claimwise.session import scratch_path
@@ -36,7 +38,7 @@ TABLE_BITS = 1 << 25
 KEPT_PHRASES = 1 << 20  # that a task sums before it hands them on
 NO_LANGUAGE = "und"
 _TEXTS = "lang string, text string, shard int"
-_COUNTS = "lang string, size int, phrase string, key long, n long"
+_COUNTS = "lang string, phrase string, n long"
 # ASCII letters in lower case; a sign that ends a piece becomes a line feed, a tab a space.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
@@ -97,7 +99,7 @@ def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(kept).combine_chunks()
         _, first, place = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
         total = np.bincount(place, table["n"].to_numpy()).astype(np.int64)
-        return table.take(first).set_column(4, "n", pa.array(total)).combine_chunks().to_batches()[0]
+        return table.take(first).set_column(3, "n", pa.array(total)).combine_chunks().to_batches()[0]
 
     for part in parts:
         kept.append(part)
@@ -119,7 +121,7 @@ def _scan(texts: DataFrame, frequent, before, longest: int, all_words: bool) ->
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column("lang").dictionary_encode()
-            seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in codes.dictionary.to_pylist()], np.uint64)
+            seeds = _language_keys(codes.dictionary.to_pylist())
             lang, content = codes.indices.to_numpy(), batch.column("text").to_pylist()
             for a, b in slices(content):
                 words, owner = words_of_pieces(content[a:b])
@@ -130,11 +132,29 @@ def _scan(texts: DataFrame, frequent, before, longest: int, all_words: bool) ->
                     spans = zip(words.start[at].tolist(), words.end[at + size - 1].tolist())
                     phrases = pa.array([blob[x:y] for x, y in spans], pa.binary()).cast(pa.string())
                     names = codes.dictionary.take(pa.array(own[at]))
-                    columns = [names, pa.array(np.full(len(at), size, np.int32)), phrases, pa.array(keys), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "key", "n"])
+                    columns = [names, phrases, pa.array(keys), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "n"])
 
-    counted = texts.mapInArrow(lambda batches: _summed(parts(batches)), _COUNTS)
-    return counted.groupBy("lang", "size", "phrase", "key").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (x.select(["lang", "phrase", "n"]) for x in _summed(parts(batches)))
+
+    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+@F.pandas_udf(LongType())
+def _phrase_key(lang: pd.Series, phrase: pd.Series) -> pd.Series:
+    """The key that scans give a phrase."""
+    words, owner = words_of_pieces(phrase.tolist())
+    sizes, keys = np.bincount(owner, minlength=len(phrase)), np.zeros(len(phrase), np.uint64)
+    for size in set(sizes.tolist()):
+        hashes, at = run_hashes(words, size, 4)
+        whole = sizes[owner[at]] == size
+        keys[owner[at[whole]]] = hashes[whole]
+    return pd.Series((keys ^ _language_keys(lang.tolist())).view(np.int64))
+
+
+def _language_keys(names: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in names], np.uint64)
 
 
 def _cut_down(texts: DataFrame, frequent: np.ndarray | None, size: int) -> DataFrame:
@@ -144,7 +164,7 @@ def _cut_down(texts: DataFrame, frequent: np.ndarray | None, size: int) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, out = batch.column("text").to_pylist(), []
-            seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in batch.column("lang").to_pylist()], np.uint64)
+            seeds = _language_keys(batch.column("lang").to_pylist())
             for a, b in slices(content):
                 words, owner = words_of_pieces(content[a:b])
                 hashes, at = run_hashes(words, size, 4)
@@ -212,19 +232,24 @@ def count_phrases(
             part = texts.where(F.col("shard") == number % shards)
             _scan(part, frequent, before, longest, number < shards).write.parquet(f"{folder}/counts-{number}")
             scans.append(spark.read.parquet(f"{folder}/counts-{number}"))
-            tables[-1] = _with_listed(frequent, scans[-1].where((F.col("n") >= share) & (F.col("size") < longest)))
+            found = scans[-1].where((F.col("n") >= share) & (_size() < longest)).select(_phrase_key("lang", "phrase").alias("key"))
+            tables[-1] = _with_listed(frequent, found)
         number += 1
     counts = reduce(DataFrame.unionAll, scans)
-    counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+    counts.where(~F.col("phrase").contains(" ")).groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     # A frequent phrase has its share in some scan, so only those phrases are summed. They are stored first: Spark
     # then knows their size before it chooses the join, and need not shuffle all counts for a few phrases.
-    counts.where(F.col("n") >= share).select("lang", "size", "phrase").distinct().write.parquet(f"{folder}/likely")
+    counts.where(F.col("n") >= share).select("lang", "phrase").distinct().write.parquet(f"{folder}/likely")
     likely = spark.read.parquet(f"{folder}/likely")
-    total = counts.join(likely, ["lang", "size", "phrase"], "left_semi").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    total.where(F.col("n") >= least).write.parquet(f"{folder}/frequent")
+    total = counts.join(likely, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    total.where(F.col("n") >= least).withColumn("size", _size()).write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/words")
 
 
+def _size() -> Column:
+    return F.size(F.split("phrase", " "))
+
+
 def _part(first: Column | int, size: Column | int) -> Column:
     return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
 
