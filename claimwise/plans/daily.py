@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.operators.changes import (
+    delete_where,
     purge_duplicates,
     purge_duplicates_aggregated,
     purge_duplicates_keyed,
@@ -162,8 +163,7 @@ def load_day_lines(
         marked = lines.join(day_ids, lines.ClaimID.eqNullSafe(day_ids._day_claim), "left").join(
             matched, LINE_KEYS, "left"
         )
-        stale = F.coalesce(F.col("_in_day"), F.lit(False)) & F.col("_matched").isNull()
-        kept = marked.where(~stale).select(*lines.columns)
+        kept = delete_where(marked, F.col("_in_day") & F.col("_matched").isNull()).select(*lines.columns)
     return upsert(
         kept, new, LINE_KEYS,
         on_update={code_col: src(code_col), "auditflag": F.lit(LINE_UPDATE), "updatedate": d},

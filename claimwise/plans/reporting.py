@@ -121,8 +121,9 @@ def audit_review_sample(
 
     Each row gets a place by a hash of its ids and the seed, and a stratum's
     first rows are taken. Counts per range of places tell which ranges are
-    taken whole; only the range where the sample ends is put in order, so the
-    draw is exact and no task sorts a whole stratum.
+    taken whole; only the range where the sample ends is put in order, so no
+    task sorts a whole stratum. A fraction of a row is rounded up or down by
+    chance, so rare findings are reviewed now and then, depending on the seed.
     """
     report = AuditState.from_dir(spark, base_dir).report()
     placed = report.withColumn("_place", F.pmod(F.xxhash64(*CLAIM_IDS, F.lit(seed)), F.lit(1 << 30))).withColumn(
@@ -131,7 +132,8 @@ def audit_review_sample(
     ranges = placed.groupBy("AuditDtl", "_range").agg(F.count(F.lit(1)).alias("_n"))
     stratum = Window.partitionBy("AuditDtl")
     until = F.sum("_n").over(stratum.orderBy("_range"))
-    wanted = F.round(F.sum("_n").over(stratum) * F.lit(fraction))
+    chance = F.pmod(F.xxhash64("AuditDtl", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    wanted = F.floor(F.sum("_n").over(stratum) * F.lit(fraction) + chance)
     ends = ranges.select(
         "AuditDtl", "_range", (wanted - until + F.col("_n")).alias("_take"), "_n"
     ).where(F.col("_take") > 0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.codes import split_exact
 from claimwise.functions.flags import join_findings
-from claimwise.operators.changes import purge_duplicates, purge_duplicates_aggregated, purge_duplicates_keyed
+from claimwise.operators.changes import purge_duplicates, purge_duplicates_aggregated, purge_duplicates_keyed, update_where
 from claimwise.operators.folds import (
     FIRST,
     LAST,
@@ -305,8 +305,8 @@ def flag_addresses(addresses: DataFrame, states: DataFrame) -> DataFrame:
     codes = states.select(F.col("StateCode").alias("state")).where(F.col("state").isNotNull()).distinct()
     joined = addresses.join(codes.withColumn("_known_state", F.lit(True)), "state", "left")
     invalid = F.col("state").isNotNull() & F.col("_known_state").isNull()
-    flag = F.when(invalid, F.lit(FLAG_INVALID_STATE)).otherwise(F.lit(FLAG_OK))
-    return joined.select(*[flag.alias(c) if c == "RecordFlag" else F.col(c) for c in addresses.columns])
+    reset = joined.withColumn("RecordFlag", F.lit(FLAG_OK))
+    return update_where(reset, invalid, {"RecordFlag": F.lit(FLAG_INVALID_STATE)}).select(*addresses.columns)
 
 
 def flag_providers(providers: DataFrame, flagged_addresses: DataFrame) -> DataFrame:
@@ -323,9 +323,16 @@ def flag_providers(providers: DataFrame, flagged_addresses: DataFrame) -> DataFr
     return joined.select(*[flag.alias(c) if c == "RecordFlag" else F.col(c) for c in providers.columns])
 
 
-def dedupe_headers(headers: DataFrame) -> DataFrame:
-    """Remove every header whose ClaimID has a repeated (ClaimID, MemberID, ProviderID) group."""
-    return purge_duplicates(headers, CLAIM_IDS, "ClaimID")
+def dedupe_headers(headers: DataFrame, hot: list | None = None) -> DataFrame:
+    """Remove every header whose ClaimID has a repeated (ClaimID, MemberID, ProviderID) group.
+
+    Claim ids listed in ``hot`` are counted by aggregates, so none sits whole in one task.
+    """
+    if not hot:
+        return purge_duplicates(headers, CLAIM_IDS, "ClaimID")
+    is_hot = F.coalesce(F.col("ClaimID").isin(hot), F.lit(False))
+    heavy = purge_duplicates_aggregated(headers.where(is_hot), CLAIM_IDS, "ClaimID")
+    return purge_duplicates(headers.where(~is_hot), CLAIM_IDS, "ClaimID").unionByName(heavy)
 
 
 def drop_incomplete(headers: DataFrame) -> DataFrame:
@@ -465,7 +472,7 @@ class AuditState:
 
     @cached_property
     def deduped_headers(self) -> DataFrame:
-        return dedupe_headers(self.claim_headers)
+        return dedupe_headers(self.claim_headers, self.hot_claims)
 
     @cached_property
     def current_headers(self) -> DataFrame:

@@ -73,15 +73,6 @@ def test_purge_duplicates_treats_nulls_as_equal_and_keeps_null_ids(spark):
     assert sorted((r.ClaimID or "", r.MemberID) for r in out.collect()) == [("", "m"), ("", "m"), ("c2", "m")]
 
 
-def test_strict_not_in_semantics(spark):
-    df = spark.createDataFrame([("a",), ("b",)], "x string")
-    df.createOrReplaceTempView("xs")
-    spark.createDataFrame([("a",), (None,)], "y string").createOrReplaceTempView("with_null")
-    spark.createDataFrame([], "y string").createOrReplaceTempView("empty_list")
-    assert spark.sql("SELECT x FROM xs WHERE x NOT IN (SELECT y FROM with_null)").count() == 0
-    assert spark.sql("SELECT x FROM xs WHERE x NOT IN (SELECT y FROM empty_list)").count() == 2
-
-
 def test_parsing_and_codes(spark):
     df = spark.createDataFrame(
         [("2024-02-29", "12.50", "A00; E11;"), ("2023-02-29", "1,234.50", ""), ("2024-1-5", "-3", None),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from claimwise.plans import analytics, reporting
+from claimwise.plans.silver import AuditState
 
 
 def _plan(df) -> str:
@@ -10,7 +11,8 @@ def _plan(df) -> str:
 
 
 def test_report_plan_has_no_python_and_no_cartesian_product(spark, data_root):
-    plan = _plan(reporting.flagged_claims_report(spark, f"{data_root}/sf0.001"))
+    plan = _plan(AuditState.from_dir(spark, f"{data_root}/sf0.001").report())
+    assert "Join" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
@@ -24,8 +26,6 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_claims_are_shuffled_once_for_the_header_chain(spark, data_root):
-    from claimwise.plans.silver import AuditState
-
     plan = _plan(AuditState.from_dir(spark, f"{data_root}/sf0.001").current_headers)
     assert plan.count("Exchange hashpartitioning") == 1
 

@@ -108,6 +108,13 @@ def test_made_up_rows_match_expected_sql(spark, made_up, views, name):
     assert got == want and want, diff(got, want)
 
 
+def test_a_provider_without_an_id_disables_the_strict_check(spark, made_up, views):
+    """SQL's NOT IN returns no row once the list holds a NULL."""
+    name = "audit_claim_providers_strict"
+    got = rows_of_spark(query_function(name)(spark, made_up))
+    assert got == rows_of_sql(views, expected_sql.QUERIES[name]) and {x[3] for x in got} == {None}
+
+
 def test_dispositions_balance(spark, made_up):
     rows = query_function("claim_row_dispositions")(spark, made_up).collect()
     count = {x: sum(r["rows"] for r in rows if r.disposition == x) for x in {r.disposition for r in rows}}
