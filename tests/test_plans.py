@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from claimwise.plans import analytics, reporting
-from claimwise.plans.silver import AuditState
+from claimwise.plans.silver import AuditState, claim_lines
+from claimwise.sources.feeds import Feeds
 
 
 def _plan(df) -> str:
@@ -43,3 +44,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_claims_are_numbered_before_their_lists_are_split(spark, data_root):
+    lines = claim_lines(Feeds(spark, f"{data_root}/sf0.001").claims, "ICD10Codes", "ICD10Code")
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Window [")  # parents come first
+
+
+def test_lines_of_equal_claims_take_turns(spark):
+    rows = [("c", "m", "p", None, codes, 1) for codes in ("A;B", "A;B", "Z", None, "")]  # made up
+    claims = spark.createDataFrame(
+        rows, "ClaimID string, MemberID string, ProviderID string, IngestTimestamp timestamp, ICD10Codes string, DeliveryDate int"
+    )
+    numbered = {r.ClaimLineID: r.ICD10Code for r in claim_lines(claims, "ICD10Codes", "ICD10Code").collect()}
+    assert numbered == {1: "", 2: "A", 3: "A", 4: "B", 5: "B", 6: "Z"}
