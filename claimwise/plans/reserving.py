@@ -35,19 +35,22 @@ def header_months(claims: DataFrame) -> DataFrame:
     columns = [*CLAIM_IDS, "ServiceDate", "Amount"]
     rows = claims.where(F.col("ClaimID").isNotNull()).select(*columns, "DeliveryDate", _month("DeliveryDate").alias("from"))
     keyed = rows.where(F.col("MemberID").isNotNull())
-    key = Window.partitionBy("ClaimID", "MemberID")
-    by_month = key.orderBy("from")
+    # All windows share one order, so each task sorts its rows once.
+    key = Window.partitionBy("ClaimID", "MemberID").orderBy("DeliveryDate")
+    same_day = key.rangeBetween(Window.currentRow, Window.currentRow)
     dated = keyed.withColumns({
         "_first": F.min("DeliveryDate").over(key),
-        "_last": F.max("DeliveryDate").over(Window.partitionBy("ClaimID", "MemberID", "from")),
-        "_rows": F.count(F.lit(1)).over(Window.partitionBy("ClaimID", "MemberID", "DeliveryDate")),
-        "to": F.coalesce(F.min("from").over(by_month.rangeBetween(1, Window.unboundedFollowing)), F.lit(OPEN)),
+        "_rows": F.count(F.lit(1)).over(same_day),
+        "_next": F.lead("DeliveryDate").over(key),
     })
     later = F.col("DeliveryDate") > F.col("_first")
-    counted = dated.withColumn("_inserted", F.max(F.when(~later, F.col("_rows"))).over(key))
+    counted = dated.withColumns({
+        "_inserted": F.max(F.when(~later, F.col("_rows"))).over(key),
+        "_next": F.max("_next").over(same_day),  # the day itself where no later one follows several rows
+    })
     whole = counted.where(guard(later & (F.col("_rows") > 1), "ambiguous upsert: several delivered rows match one existing row"))
-    # Not "==": Spark would then check the guard with _last in place of DeliveryDate, on earlier rows too.
-    held = whole.where(F.col("DeliveryDate") >= F.col("_last"))
+    followed = F.coalesce(F.col("_next") > F.col("DeliveryDate"), F.lit(False))
+    held = whole.withColumn("to", F.when(followed, _month("_next")).otherwise(OPEN)).where(F.col("to") > F.col("from"))
     loose = rows.where(F.col("MemberID").isNull())
     return held.select(*columns, "from", "to", F.when(later, F.col("_inserted")).otherwise(1).alias("copies")).unionByName(
         loose.select(*columns, "from", F.lit(OPEN).alias("to"), F.lit(1).cast("long").alias("copies"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from claimwise.plans import analytics, reporting
+from claimwise.plans.reserving import header_months
 from claimwise.plans.silver import AuditState, claim_lines
 from claimwise.sources.feeds import Feeds
 
@@ -59,3 +60,7 @@ def test_lines_of_equal_claims_take_turns(spark):
     )
     numbered = {r.ClaimLineID: r.ICD10Code for r in claim_lines(claims, "ICD10Codes", "ICD10Code").collect()}
     assert numbered == {1: "", 2: "A", 3: "A", 4: "B", 5: "B", 6: "Z"}
+
+
+def test_header_months_sort_each_claim_once(spark, data_root):
+    assert _plan(header_months(Feeds(spark, f"{data_root}/sf0.001").claims)).count("Sort [") == 1
