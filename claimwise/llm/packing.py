@@ -55,7 +55,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if len(self.parts) >= self.limit:
+        if len(self.parts) >= self.limit // 4:  # most words are plain letters and need no parts
             self.parts.clear()
         text = word.decode()
         core = text.rstrip(SIGNS)
@@ -74,10 +74,12 @@ class WordIds(dict):
         return self.tokenizer.normalizer.normalize_str(letters)
 
     def _letters(self, text: str) -> bytes:
-        found = self.parts.get(text)
+        # Small plain letters are a word themselves, so they are kept once, among the words.
+        known, key = (self, text.encode()) if text.isascii() else (self.parts, text)
+        found = known.get(key)
         if found is None:
             merged = self.merge(text if text.isascii() else text.translate(self.byte_letters))
-            found = self.parts[text] = b"".join([self.codes[x.id] for x in merged])
+            found = known[key] = b"".join([self.codes[x.id] for x in merged])
         return found
 
     def _whole(self, text: str) -> bytes:

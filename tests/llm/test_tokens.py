@@ -138,3 +138,9 @@ def test_odd_and_empty_tables(docs, empty, rows):
     assert mixing.mix_sources(empty).count() == 0
     assert tokens.count_tokens(empty, _file("byte_bpe_50k.json")).count() == 0
     assert packing.pack_documents(empty, _file("word_bpe_49k.json")).count() == 0
+
+
+def test_plain_words_are_kept_once():
+    ids = packing.WordIds(_file("word_bpe_49k.json"))
+    assert ids[b"Word,"] == ids[b"word"] + ids[b","]
+    assert b"word" in ids and "word" not in ids.parts
