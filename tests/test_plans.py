@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from claimwise.plans import analytics, reporting
+import re
+
+import pytest
+
+from claimwise.plans import analytics, reporting, silver
 from claimwise.plans.reserving import header_months
 from claimwise.plans.silver import AuditState, claim_lines
 from claimwise.sources.feeds import Feeds
@@ -64,3 +68,12 @@ def test_lines_of_equal_claims_take_turns(spark):
 
 def test_header_months_sort_each_claim_once(spark, data_root):
     assert _plan(header_months(Feeds(spark, f"{data_root}/sf0.001").claims)).count("Sort [") == 1
+
+
+@pytest.mark.parametrize("table", ["diagnosis_lines", "procedure_lines", "claim_headers", "current_headers"])
+def test_more_claims_get_more_partitions(spark, data_root, monkeypatch, table):
+    monkeypatch.setattr(silver, "CLAIMS_PER_TASK", 50)
+    state = AuditState.from_dir(spark, f"{data_root}/sf0.001")
+    wanted = -(-state.feeds.claims.count() // 50)
+    assert wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"hashpartitioning\(ClaimID#\d+, {wanted}\)", _plan(getattr(state, table)))
