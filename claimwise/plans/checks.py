@@ -17,6 +17,7 @@ from claimwise.plans.silver import (
     CLAIM_IDS,
     AuditState,
     audit_headers,
+    claim_partitions,
     claims_with_invalid_lines,
     ok_ids,
 )
@@ -251,7 +252,8 @@ def unknown_claim_references(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_claim_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Diagnosis lines whose three ids match no current header (NULL ids always orphan)."""
     st = AuditState.from_dir(spark, base_dir)
-    keys = st.current_headers.select(*CLAIM_IDS).distinct()
+    # The join deals the lines into as many partitions as the headers are given here.
+    keys = st.current_headers.select(*CLAIM_IDS).repartition(claim_partitions(st.feeds.claims), *CLAIM_IDS)
     return st.diagnosis_lines.join(keys, CLAIM_IDS, "left_anti").select(
         *CLAIM_IDS, "ClaimLineID", "ICD10Code"
     )

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from claimwise.plans import analytics, reporting, silver
+from claimwise.plans import analytics, checks, reporting, silver
 from claimwise.plans.reserving import header_months
 from claimwise.plans.silver import AuditState, claim_lines
 from claimwise.sources.feeds import Feeds
@@ -77,3 +77,11 @@ def test_more_claims_get_more_partitions(spark, data_root, monkeypatch, table):
     wanted = -(-state.feeds.claims.count() // 50)
     assert wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert re.search(rf"hashpartitioning\(ClaimID#\d+, {wanted}\)", _plan(getattr(state, table)))
+
+
+def test_orphan_lines_are_matched_in_as_many_partitions_as_claims_need(spark, data_root, monkeypatch):
+    monkeypatch.setattr(silver, "CLAIMS_PER_TASK", 50)
+    base = f"{data_root}/sf0.001"
+    wanted = -(-Feeds(spark, base).claims.count() // 50)
+    by_ids = rf"hashpartitioning\(ClaimID#\d+, MemberID#\d+, ProviderID#\d+, {wanted}\)"
+    assert len(re.findall(by_ids, _plan(checks.orphan_claim_lines(spark, base)))) == 2
