@@ -125,7 +125,8 @@ def audit_review_sample(
     task sorts a whole stratum. A fraction of a row is rounded up or down by
     chance, so rare findings are reviewed now and then, depending on the seed.
     """
-    report = AuditState.from_dir(spark, base_dir).report()
+    # The rows are read several times, so they come from the stored report.
+    report = flagged_claims_report(spark, base_dir)
     placed = report.withColumn("_place", F.pmod(F.xxhash64(*CLAIM_IDS, F.lit(seed)), F.lit(1 << 30))).withColumn(
         "_range", F.shiftright("_place", 18)
     )

@@ -85,3 +85,13 @@ def test_orphan_lines_are_matched_in_as_many_partitions_as_claims_need(spark, da
     wanted = -(-Feeds(spark, base).claims.count() // 50)
     by_ids = rf"hashpartitioning\(ClaimID#\d+, MemberID#\d+, ProviderID#\d+, {wanted}\)"
     assert len(re.findall(by_ids, _plan(checks.orphan_claim_lines(spark, base)))) == 2
+
+
+def test_current_headers_carry_only_the_columns_read(spark, data_root):
+    narrow = AuditState.from_dir(spark, f"{data_root}/sf0.001").current_headers.select("ClaimID", "Amount")
+    shuffled = narrow._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "Notes" not in shuffled.split("Relation")[0]
+
+
+def test_review_sample_reads_the_stored_report(spark, data_root):
+    assert "claim_feed" not in _plan(reporting.audit_review_sample(spark, f"{data_root}/sf0.001"))
