@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from claimwise.plans import analytics, checks, reporting, silver
+from claimwise.plans import analytics, checks, reporting, scoring, silver
 from claimwise.plans.reserving import header_months
 from claimwise.plans.silver import AuditState, claim_lines
 from claimwise.sources.feeds import Feeds
@@ -95,3 +95,7 @@ def test_current_headers_carry_only_the_columns_read(spark, data_root):
 
 def test_review_sample_reads_the_stored_report(spark, data_root):
     assert "claim_feed" not in _plan(reporting.audit_review_sample(spark, f"{data_root}/sf0.001"))
+
+
+def test_scores_read_stored_claims(spark, data_root):
+    assert "claim_feed" not in _plan(scoring.claim_anomaly_scores(spark, f"{data_root}/sf0.001"))
