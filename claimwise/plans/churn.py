@@ -106,7 +106,7 @@ def header_key_intervals(claims: DataFrame, hot: list | None = None) -> DataFram
     )
     sequential = (
         marked.where(F.col("_sequential"))
-        .select(*BRONZE_CLAIMS.names)
+        .select("ClaimID", "MemberID", "ProviderID", "DeliveryDate")
         .groupBy("ClaimID")
         .applyInPandas(daily_header_snapshots,
                        "ClaimID string, MemberID string, ProviderID string, valid_from date, valid_to date")

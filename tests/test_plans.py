@@ -7,6 +7,7 @@ import re
 import pytest
 
 from claimwise.plans import analytics, checks, reporting, scoring, silver
+from claimwise.plans.churn import header_key_intervals
 from claimwise.plans.reserving import header_months
 from claimwise.plans.silver import AuditState, claim_lines
 from claimwise.sources.feeds import Feeds
@@ -99,3 +100,9 @@ def test_review_sample_reads_the_stored_report(spark, data_root):
 
 def test_scores_read_stored_claims(spark, data_root):
     assert "claim_feed" not in _plan(scoring.claim_anomaly_scores(spark, f"{data_root}/sf0.001"))
+
+
+def test_churn_deals_claims_by_their_ids_alone(spark, data_root):
+    plan = header_key_intervals(Feeds(spark, f"{data_root}/sf0.001").claims)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan
+    assert all("Notes" not in x.split("Relation")[0] for x in plan.split("RepartitionByExpression")[1:])
