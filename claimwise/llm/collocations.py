@@ -9,9 +9,10 @@ After each cycle of scans one more length is complete, and texts are cut down to
 stretches where longer phrases can still lie.
 
 A phrase is taken for frequent once one shard has its share of the least count. Every
-phrase frequent in the whole corpus reaches that somewhere, so none is missed. Tasks look
-phrases up in a bit table of fixed size. Chance hits there only cost time: such phrases
-are counted in full as well, and the exact totals decide.
+phrase frequent in the whole corpus reaches that somewhere, so none is missed. Most phrases
+are rare, so scans count short keys instead of texts, and tasks look phrases up in a bit
+table of fixed size. Phrases that share a key or hit the table by chance only cost time:
+at the end all listed phrases are counted by their text, and these exact totals decide.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from claimwise.llm.texts import Words, bound_batches, covered, run_hashes, slices
 from claimwise.session import scratch_path
@@ -37,8 +38,10 @@ SHARDS = 3
 TABLE_BITS = 1 << 25
 KEPT_PHRASES = 1 << 20  # that a task sums before it hands them on
 NO_LANGUAGE = "und"
-_TEXTS = "lang string, text string, shard int"
+_TEXTS = "lang string, text string, words int, shard int"
 _COUNTS = "lang string, phrase string, n long"
+_BUCKETS = 1 << 8
+_KEY_BITS = 40  # of a phrase's hash; one more bit marks the longest phrases
 # ASCII letters in lower case; a sign that ends a piece becomes a line feed, a tab a space.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
@@ -59,20 +62,24 @@ def words_of_pieces(texts: list[str]) -> tuple[Words, np.ndarray]:
 
 def _slots(keys):
     """Two places in the bit table for each key."""
-    return keys & (TABLE_BITS - 1), (keys >> 32) & (TABLE_BITS - 1)
+    return keys & (TABLE_BITS - 1), (keys >> 15) & (TABLE_BITS - 1)
 
 
-def _listed(table: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _KEY_BITS)).view(np.int64)
+
+
+def _listed(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     if table is None:
-        return np.zeros(len(keys), bool)
-    found = np.ones(len(keys), bool)
-    for slot in _slots(keys):
+        return np.zeros(len(hashes), bool)
+    found = np.ones(len(hashes), bool)
+    for slot in _slots(_short(hashes)):
         found &= (table[slot >> 6] >> (slot & 63)) & 1 == 1
     return found
 
 
 def _phrases(words: Words, language: np.ndarray, frequent, before, longest: int, all_words: bool):
-    """Places, sizes and keys of the phrases that a scan counts: those begun since the shard was last scanned.
+    """Sizes, places and hashes of the phrases that a scan counts: those begun since the shard was last scanned.
 
     ``frequent`` is the table of frequent phrases now and ``before`` the one at that last scan.
     """
@@ -80,13 +87,13 @@ def _phrases(words: Words, language: np.ndarray, frequent, before, longest: int,
     now, then = np.ones(total, bool), np.ones(total, bool)  # which phrases of the size before are frequent
     for size in range(1, longest + 1):
         hashes, at = run_hashes(words, size, 4)
-        keys = (hashes ^ language[at]).view(np.int64)
+        hashes ^= language[at]
         begun, counted = (x[at] & x[at + min(1, size - 1)] for x in (now, then))
         new = begun & ~counted if size > 1 else np.full(len(at), all_words)
         if new.any():
-            yield size, at[new], keys[new]
+            yield size, at[new], hashes[new]
         now, then = np.zeros(total, bool), np.zeros(total, bool)
-        now[at[begun]], then[at[counted]] = _listed(frequent, keys[begun]), _listed(before, keys[counted])
+        now[at[begun]], then[at[counted]] = _listed(frequent, hashes[begun]), _listed(before, hashes[counted])
         if not now.any():
             return
 
@@ -114,43 +121,101 @@ def _summed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield together()
 
 
-def _scan(texts: DataFrame, frequent, before, longest: int, all_words: bool) -> DataFrame:
-    """How often the phrases that this scan counts occur."""
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, np.ndarray, pa.Array]]:
+    """The words of slices of texts, with the language of each as a hash and as a place in a list of names."""
+    for batch in batches:
+        codes = batch.column("lang").dictionary_encode()
+        seeds = _language_keys(codes.dictionary.to_pylist())
+        lang, content = codes.indices.to_numpy(), batch.column("text").to_pylist()
+        for a, b in slices(content):
+            words, owner = words_of_pieces(content[a:b])
+            own = lang[a:b][owner]
+            yield words, seeds[own], own, codes.dictionary
+
+
+def _packed_numbers(numbers: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """Runs of numbers below 2**32, beginning at ``heads``, as bytes."""
+    offsets = pa.py_buffer((np.append(heads, len(numbers)) * 4).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(heads), [None, offsets, pa.py_buffer(numbers.astype(np.uint32))])
+
+
+def _scan(texts: DataFrame, frequent, before, longest: int, all_words: bool, share: int) -> DataFrame:
+    """Keys of the phrases that this scan counts and finds ``share`` times or more."""
     tables = texts.sparkSession.sparkContext.broadcast((frequent, before))
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("lang").dictionary_encode()
-            seeds = _language_keys(codes.dictionary.to_pylist())
-            lang, content = codes.indices.to_numpy(), batch.column("text").to_pylist()
-            for a, b in slices(content):
-                words, owner = words_of_pieces(content[a:b])
-                own, blob = lang[a:b][owner], words.data.tobytes()
-                for size, at, keys in _phrases(words, seeds[own], *tables.value, longest, all_words):
-                    keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    at = at[first]
-                    spans = zip(words.start[at].tolist(), words.end[at + size - 1].tolist())
-                    phrases = pa.array([blob[x:y] for x, y in spans], pa.binary()).cast(pa.string())
-                    names = codes.dictionary.take(pa.array(own[at]))
-                    columns = [names, phrases, pa.array(keys), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "n"])
+    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(keys), return_counts=True)
+        bucket = found >> 32
+        heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        lists = [_packed_numbers(x, heads) for x in (found & 0xFFFFFFFF, n)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[heads]), *lists], ["bucket", "keys", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (x.select(["lang", "phrase", "n"]) for x in _summed(parts(batches)))
+        kept, rows = [], 0
+        for words, language, _, _ in _parsed(batches):
+            for size, _, hashes in _phrases(words, language, *tables.value, longest, all_words):
+                kept.append(_short(hashes) | (int(size == longest) << _KEY_BITS))
+                rows += len(hashes)
+            if rows > 2 * KEPT_PHRASES:
+                yield packed(kept)
+                kept, rows = [], 0
+        if rows:
+            yield packed(kept)
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = (np.frombuffer(b"".join(rows[x]), np.uint32) for x in ("keys", "n"))
+        order = np.argsort(keys)
+        keys = keys[order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        often = np.add.reduceat(n[order], heads, dtype=np.int64) >= share
+        return pd.DataFrame({"key": keys[heads[often]].astype(np.int64) | (int(rows["bucket"].iloc[0]) << 32)})
+
+    return texts.mapInArrow(count, "bucket long, keys binary, n binary").groupBy("bucket").applyInPandas(total, "key long")
+
+
+def _count(texts: DataFrame, listed: np.ndarray | None, longest: int, least: int) -> DataFrame:
+    """The phrases of the table that occur ``least`` times or more, told apart by their text.
+
+    Tasks hand on their counts in packs, as a frequent phrase is found by nearly all of them.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(listed)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, language, own, names in _parsed(batches):
+            blob = words.data.tobytes()
+            for size, at, hashes in _phrases(words, language, table.value, None, longest, True):
+                known = _listed(table.value, hashes)
+                keys, first, n = np.unique(hashes[known].view(np.int64), return_index=True, return_counts=True)
+                at = at[known][first]
+                spans = zip(words.start[at].tolist(), words.end[at + size - 1].tolist())
+                phrases = pa.array([blob[x:y] for x, y in spans], pa.binary()).cast(pa.string())
+                columns = [names.take(pa.array(own[at])), phrases, pa.array(keys), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "n"])
+
+    def packed(counts: pa.RecordBatch) -> pa.RecordBatch:
+        names = counts.column("lang").dictionary_encode()
+        group = names.indices.to_numpy().astype(np.int64) * _BUCKETS + counts.column("key").to_numpy() % _BUCKETS
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        bounds = pa.array(np.append(heads, len(group)), pa.int32())
+        phrases = pc.binary_join(pa.ListArray.from_arrays(bounds, counts.column("phrase").take(pa.array(order))), "\n")
+        lang, bucket = np.divmod(group[heads], _BUCKETS)
+        columns = [names.dictionary.take(pa.array(lang)), pa.array(bucket), phrases]
+        numbers = _packed_numbers(counts.column("n").to_numpy()[order], heads)
+        return pa.RecordBatch.from_arrays([*columns, numbers], ["lang", "bucket", "phrases", "n"])
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(packed, _summed(parts(batches)))
 
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        n = np.frombuffer(b"".join(rows["n"]), np.uint32).astype(np.int64)
+        sums = pd.Series(n).groupby(np.array("\n".join(rows["phrases"]).split("\n"), object)).sum()
+        sums = sums[sums >= least]
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "phrase": sums.index, "n": sums.to_numpy()})
 
-@F.pandas_udf(LongType())
-def _phrase_key(lang: pd.Series, phrase: pd.Series) -> pd.Series:
-    """The key that scans give a phrase."""
-    words, owner = words_of_pieces(phrase.tolist())
-    sizes, keys = np.bincount(owner, minlength=len(phrase)), np.zeros(len(phrase), np.uint64)
-    for size in set(sizes.tolist()):
-        hashes, at = run_hashes(words, size, 4)
-        whole = sizes[owner[at]] == size
-        keys[owner[at[whole]]] = hashes[whole]
-    return pd.Series((keys ^ _language_keys(lang.tolist())).view(np.int64))
+    counts = texts.mapInArrow(count, "lang string, bucket long, phrases string, n binary")
+    return counts.groupBy("lang", "bucket").applyInPandas(total, _COUNTS)
 
 
 def _language_keys(names: list[str]) -> np.ndarray:
@@ -158,37 +223,43 @@ def _language_keys(names: list[str]) -> np.ndarray:
 
 
 def _cut_down(texts: DataFrame, frequent: np.ndarray | None, size: int) -> DataFrame:
-    """The texts with only the stretches of more than ``size`` words whose every ``size`` words are a frequent phrase."""
+    """The texts with only the stretches of more than ``size`` words whose every ``size`` words are a frequent phrase.
+
+    For single words every frequent one is kept. ``words`` tells how many words a text had before.
+    """
     table = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, out = batch.column("text").to_pylist(), []
+            content, out, total = batch.column("text").to_pylist(), [], []
             seeds = _language_keys(batch.column("lang").to_pylist())
             for a, b in slices(content):
                 words, owner = words_of_pieces(content[a:b])
                 hashes, at = run_hashes(words, size, 4)
                 starts = np.zeros(len(words.row) + 1, bool)
-                starts[at] = _listed(table.value, (hashes ^ seeds[a:b][owner[at]]).view(np.int64))
+                starts[at] = _listed(table.value, hashes ^ seeds[a:b][owner[at]])
                 # Two in a row make a longer phrase; both lie in one piece, as the first reaches into the second.
                 pair = np.flatnonzero(starts[:-1] & starts[1:])
                 pair = pair[words.row[pair] == words.row[np.minimum(pair + size, len(words.row) - 1)]]
-                kept = covered(pair, size + 1, len(words.row))
+                kept = covered(pair, size + 1, len(words.row)) if size > 1 else starts[:-1]
                 joined = np.zeros(len(words.row) + 1, bool)
                 joined[1:-1] = kept[1:] & (words.row[1:] == words.row[:-1])
                 blob, bounds = words.data.tobytes(), np.searchsorted(owner, np.arange(b - a + 1))
+                total.append(np.diff(bounds))
                 for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     rest = first + np.flatnonzero(kept[first:last])
                     ends = zip(words.start[rest].tolist(), words.end[rest].tolist(), joined[rest + 1].tolist())
                     out.append(b"".join([blob[x:y] + (b" " if more else b"\n") for x, y, more in ends]).decode())
-            yield batch.set_column(batch.schema.names.index("text"), "text", pa.array(out, pa.string()))
+            number = pa.array(np.concatenate(total).astype(np.int32)) if total else pa.array([], pa.int32())
+            columns = [batch.column("lang"), pa.array(out, pa.string()), number, batch.column("shard")]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "text", "words", "shard"])
 
-    return texts.mapInArrow(cut, _TEXTS).where("text <> ''")
+    return texts.where("text <> ''").mapInArrow(cut, _TEXTS)
 
 
 def _with_listed(table: np.ndarray | None, keys: DataFrame) -> np.ndarray | None:
     """The bit table with more keys; the driver gets at most ``TABLE_BITS`` / 64 numbers."""
-    slot = F.explode(F.array(*(x.bitwiseAND(F.lit(TABLE_BITS - 1)) for x in (F.col("key"), F.shiftright("key", 32)))))
+    slot = F.explode(F.array(*(x.bitwiseAND(F.lit(TABLE_BITS - 1)) for x in (F.col("key"), F.shiftright("key", 15)))))
     bits = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")
     ).toPandas()
@@ -211,7 +282,7 @@ def count_phrases(
     bound_batches(spark)
     folder = scratch_path(spark, "phrases")
     texts = docs.select(
-        F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"),
+        F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"), F.lit(0).alias("words"),
         F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
     ).where("text <> ''")
 
@@ -221,28 +292,25 @@ def count_phrases(
 
     share = -(-least // shards)
     tables: list[np.ndarray | None] = [None] * (shards + 1)  # after each scan, the last one at the end
-    scans: list[DataFrame] = []
+    found: list[DataFrame] = []
     number = 0
-    while number < shards or any(x is not tables[-1] for x in tables):
+    while number <= shards or any(x is not tables[-1] for x in tables):
         frequent, before, cycle = tables[-1], tables.pop(0), number // shards
         if number % shards == 0:
             texts = stored(_cut_down(texts, frequent, cycle) if cycle else texts, f"texts-{cycle}")
         tables.append(frequent)
         if number < shards or frequent is not before:
-            part = texts.where(F.col("shard") == number % shards)
-            _scan(part, frequent, before, longest, number < shards).write.parquet(f"{folder}/counts-{number}")
-            scans.append(spark.read.parquet(f"{folder}/counts-{number}"))
-            found = scans[-1].where((F.col("n") >= share) & (_size() < longest)).select(_phrase_key("lang", "phrase").alias("key"))
-            tables[-1] = _with_listed(frequent, found)
+            part = texts.where((F.col("shard") == number % shards) & (F.col("text") != ""))
+            _scan(part, frequent, before, longest, number < shards, share).write.parquet(f"{folder}/found-{number}")
+            found.append(spark.read.schema("key long").parquet(f"{folder}/found-{number}"))
+            tables[-1] = _with_listed(frequent, found[-1].where(F.col("key") < 1 << _KEY_BITS))
         number += 1
-    counts = reduce(DataFrame.unionAll, scans)
-    counts.where(~F.col("phrase").contains(" ")).groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    # A frequent phrase has its share in some scan, so only those phrases are summed. They are stored first: Spark
-    # then knows their size before it chooses the join, and need not shuffle all counts for a few phrases.
-    counts.where(F.col("n") >= share).select("lang", "phrase").distinct().write.parquet(f"{folder}/likely")
-    likely = spark.read.parquet(f"{folder}/likely")
-    total = counts.join(likely, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    total.where(F.col("n") >= least).withColumn("size", _size()).write.parquet(f"{folder}/frequent")
+    # All frequent words are still in the texts after the first cycle, and so is every phrase made of them.
+    texts = spark.read.schema(_TEXTS).parquet(f"{folder}/texts-1")
+    texts.groupBy("lang").agg(F.sum("words").alias("n")).write.parquet(f"{folder}/words")
+    listed = _with_listed(tables[-1], reduce(DataFrame.unionAll, found).where(F.col("key") >= 1 << _KEY_BITS))
+    total = _count(texts.where("text <> ''"), listed, longest, least)
+    total.withColumn("size", _size()).write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/words")
 
 

@@ -106,6 +106,12 @@ def test_collocations_equal_brute_force(spark, empty, shards):
     assert collocations.find_collocations(empty).count() == 0
 
 
+def test_scans_hand_on_only_frequent_phrases(spark):
+    texts = [("en", " ".join(f"common rare{k}x{i}" for i in range(200)), 0, 0) for k in range(20)]
+    table = spark.createDataFrame(texts, collocations._TEXTS)
+    assert collocations._scan(table, None, None, 5, True, 10).count() == 1
+
+
 def test_scores_of_very_frequent_phrases_are_exact(spark):
     big = 4_000_000_000_000
     row = spark.range(1).select(*(F.lit(x).alias(n) for n, x in (("a", big - 1), ("l", big + 3), ("r", big), ("n", 9 * big))))
