@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators.folds import number_rows_distributed
 from claimwise.operators.graph import connected_components
+from claimwise.plans.silver import audit_lines
 
 
 def test_distributed_numbers_are_whole_on_large_input(spark, scratch):
@@ -27,3 +28,13 @@ def test_a_long_chain_is_one_group(spark):
     nodes = spark.range(1003)
     groups = connected_components(nodes, edges).groupBy("component").count().collect()
     assert {tuple(x) for x in groups} == {(0, 1001), (1001, 1), (1002, 1)}
+
+
+def test_lines_of_a_common_code_are_not_sorted(spark, capsys):
+    lines = spark.createDataFrame([("A00", "NEW"), ("A00", "UPDATE"), ("a00", "NEW"), (None, "NEW")], "ICD10Code string, auditflag string")
+    codes = spark.createDataFrame([("A00",), ("A00",), (None,), ("B01",)], "code string")
+    audited = audit_lines(lines, codes, many_codes=True)
+    audited.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+    assert sorted(x.auditflag for x in audited.collect()) == ["NEW", "NEW", "NEW, Invalid Diagnosis", "UPDATE"]
