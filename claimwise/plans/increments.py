@@ -21,12 +21,10 @@ def _stored() -> Column:
     return F.lit(STORED_DATE).cast("date")
 
 
-def apply_claim_deliveries(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Claim headers after upserting every delivery (any number of dates) in date order.
+def upsert_headers_with_id(headers: DataFrame, deliveries: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`apply_claim_deliveries` for rows with a ClaimID and stored headers with both keys.
 
-    Equal to applying the deliveries one date at a time: a stored header is
-    matched by later rows on (ClaimID, MemberID) and keeps its insert date and
-    AuditDtl; several rows of one date for one stored header fail the query.
+    Claims are dealt by their id to ``partitions`` tasks, by default the session's number.
     """
     keys = ["ClaimID", "MemberID"]
     stored = headers.where(all_present(keys)).select(
@@ -42,20 +40,33 @@ def apply_claim_deliveries(headers: DataFrame, deliveries: DataFrame) -> DataFra
     both = stored.unionByName(delivered)
     keyed = fold_upserts_clustered(
         both.where(F.col("ClaimID").isNotNull()), keys, CLAIM_ATTRIBUTES, cluster_by=["ClaimID"],
-        carry=["AuditDtl", "_stored_insert", "_stored_update"],
+        carry=["AuditDtl", "_stored_insert", "_stored_update"], partitions=partitions,
     )
     was_stored = F.col(FIRST) == _stored()
-    folded = keyed.select(
+    return keyed.select(
         *keys, *CLAIM_ATTRIBUTES, "AuditDtl",
         F.when(was_stored, F.col("_stored_insert")).otherwise(F.col(FIRST)).alias("insertdate"),
         F.when(F.col(LAST) > F.col(FIRST), F.col(LAST))
         .when(was_stored, F.col("_stored_update"))
         .otherwise(F.col(FIRST)).alias("updatedate"),
-    )
-    # Stored rows that can never match stay as they are; new ones are inserted.
-    stored_loose = headers.where(~all_present(keys)).select(*SILVER_CLAIMS.names)
-    new_loose = deliveries.where(F.col("ClaimID").isNull()).select(
-        *keys, *CLAIM_ATTRIBUTES, F.lit(None).cast("string").alias("AuditDtl"),
+    ).select(*SILVER_CLAIMS.names)
+
+
+def headers_without_id(deliveries: DataFrame) -> DataFrame:
+    """The headers of delivered rows without a ClaimID: they match nothing, so each is inserted."""
+    return deliveries.where(F.col("ClaimID").isNull()).select(
+        "ClaimID", "MemberID", *CLAIM_ATTRIBUTES, F.lit(None).cast("string").alias("AuditDtl"),
         F.col("DeliveryDate").alias("insertdate"), F.col("DeliveryDate").alias("updatedate"),
-    )
-    return folded.unionByName(stored_loose).unionByName(new_loose).select(*SILVER_CLAIMS.names)
+    ).select(*SILVER_CLAIMS.names)
+
+
+def apply_claim_deliveries(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Claim headers after upserting every delivery (any number of dates) in date order.
+
+    Equal to applying the deliveries one date at a time: a stored header is
+    matched by later rows on (ClaimID, MemberID) and keeps its insert date and
+    AuditDtl; several rows of one date for one stored header fail the query.
+    """
+    # Stored rows that can never match stay as they are; new ones are inserted.
+    stored_loose = headers.where(~all_present(["ClaimID", "MemberID"])).select(*SILVER_CLAIMS.names)
+    return upsert_headers_with_id(headers, deliveries).unionByName(stored_loose).unionByName(headers_without_id(deliveries))

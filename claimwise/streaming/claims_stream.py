@@ -13,13 +13,15 @@ arrived, then stop), which suits a daily schedule and also works continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimwise.operators.folds import all_present
-from claimwise.plans.increments import apply_claim_deliveries
+from claimwise.plans.increments import headers_without_id, upsert_headers_with_id
 from claimwise.schemas import CLAIM_FEED_COLUMNS, SILVER_CLAIMS
 from claimwise.sources.feeds import type_claims
 
@@ -30,6 +32,8 @@ CLAIM_FILE_SCHEMA = T.StructType(
     + [T.StructField("IngestTimestamp", T.TimestampType()), T.StructField("DeliveryDate", T.DateType())]
 )
 KEYS = ["ClaimID", "MemberID", "ProviderID"]
+# Rows of the first batch in one bucket of the header table; later batches fill the same buckets.
+FIRST_ROWS_PER_BUCKET = 50_000
 
 
 def claim_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
@@ -186,30 +190,68 @@ def first_seen_claims_stream(
     return spark.read.parquet(emitted_path).drop("batch_id")
 
 
+class _HeaderTable:
+    """Claim headers kept as the changes of each batch, in buckets of claim ids.
+
+    A batch adds only the headers that it inserts or updates. The rows of the last
+    batch that has a key are the key's headers. All batches share their buckets, so
+    neither an upsert nor a read shuffles the headers that are already stored. Rows
+    without a ClaimID never match and would fill one bucket; they have their own folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        self.spark, self.buckets, self.loose = spark, buckets, f"{folder}/loose"
+        # Spark reads buckets only through its catalog; the files are the table, and a new session names them again.
+        self.name = f"claim_headers_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}_{buckets}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_CLAIMS.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, batch_id BIGINT) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (batch_id) "
+            f"CLUSTERED BY (ClaimID) INTO {buckets} BUCKETS LOCATION '{folder}/keyed'"
+        )
+        spark.catalog.refreshTable(self.name)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        last = F.max("batch_id").over(Window.partitionBy(*KEYS[:2]))
+        current = F.col("MemberID").isNull() | (F.col("batch_id") == F.col("_last_batch"))
+        return rows.withColumn("_last_batch", last).where(current).select(*SILVER_CLAIMS.names)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch to the headers of all earlier ones, replacing an earlier attempt."""
+        ids = batch.select("ClaimID").repartition(self.buckets, "ClaimID").distinct()
+        stored = self.spark.table(self.name).where((F.col("batch_id") < batch_id) & all_present(KEYS[:2]))
+        touched = self._latest(stored.join(ids.hint("shuffle_hash"), "ClaimID", "left_semi"))
+        changed = upsert_headers_with_id(touched, batch, self.buckets)
+        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.insertInto(self.name, overwrite=True)
+        _write_batch(headers_without_id(batch), self.loose, batch_id)
+
+    def read(self, last_batch: int) -> DataFrame:
+        """The headers after ``last_batch``."""
+        keyed = self._latest(self.spark.table(self.name).where(F.col("batch_id") <= last_batch))
+        loose = _read_or_none(self.spark, self.loose)
+        if loose is None:
+            return keyed
+        return keyed.unionByName(loose.where(F.col("batch_id") <= last_batch).select(*keyed.columns))
+
+
 def header_upsert_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 64
 ) -> DataFrame:
     """Upsert each micro-batch of claims into the silver claim headers.
 
-    Each batch writes a full new version of the table under its batch id and
-    then records it in a version log; the next batch starts from the latest
-    recorded version before its own id. A batch holding several delivery
-    dates applies them in date order in one pass.
+    Each batch writes the headers that it changes under its batch id and then
+    records itself in a log; the next batch starts from the headers of the
+    batches before its own id. A batch holding several delivery dates applies
+    them in date order in one pass.
     """
-    versions, log = f"{table_dir}/versions", f"{table_dir}/_log"
-
-    def previous_version(batch_id: int) -> DataFrame:
-        entries = _read_or_none(spark, log)
-        ids = [] if entries is None else [r[0] for r in entries.where(F.col("batch_id") < batch_id)
-                                          .agg(F.max("batch_id")).collect() if r[0] is not None]
-        if not ids:
-            return spark.createDataFrame([], SILVER_CLAIMS)
-        return spark.read.parquet(f"{versions}/batch_id={ids[0]}")
+    log = f"{table_dir}/_log"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        nxt = apply_claim_deliveries(previous_version(batch_id), batch)
-        nxt.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
+        entries = _read_or_none(spark, log)
+        done = entries and entries.first()
+        buckets = done.buckets if done else _header_buckets(batch)
+        _HeaderTable(spark, table_dir, buckets).upsert(batch, batch_id)
+        spark.createDataFrame([(batch_id, buckets)], "batch_id long, buckets int").write.mode("append").parquet(log)
 
     query = (
         claim_file_stream(spark, landing_dir, files_per_batch)
@@ -219,5 +261,11 @@ def header_upsert_stream(
         .start()
     )
     _run(query)
-    last = spark.read.parquet(log).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{versions}/batch_id={last}")
+    last = spark.read.parquet(log).orderBy("batch_id", ascending=False).first()
+    return _HeaderTable(spark, table_dir, last.buckets).read(last.batch_id)
+
+
+def _header_buckets(first_batch: DataFrame) -> int:
+    """Buckets for the headers: the session's number of partitions, or more after a large first batch."""
+    usual = int(first_batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-first_batch.count() // FIRST_ROWS_PER_BUCKET))

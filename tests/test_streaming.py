@@ -55,6 +55,18 @@ def test_header_upsert_stream_equals_the_batch_fold(spark, folders):
     assert rows_of_spark(final) == rows_of_spark(fold_claim_headers(type_claims(_all_rows(spark))))
 
 
+def test_header_upsert_writes_only_the_claims_of_its_batch(spark, folders):
+    landing, out, chk = folders
+    _land(spark, landing, DAY1_CLAIMS, 0)
+    claims_stream.header_upsert_stream(spark, landing, out, chk)
+    _land(spark, landing, DAY3_CLAIMS, 10_000)
+    final = claims_stream.header_upsert_stream(spark, landing, out, chk)
+    written = spark.read.parquet(os.path.join(out, "keyed")).where("batch_id = 1")
+    assert {r.ClaimID for r in written.collect()} == {"C3", "C10"}
+    typed = type_claims(spark.createDataFrame(DAY1_CLAIMS + DAY3_CLAIMS, CLAIM_RAW))
+    assert rows_of_spark(final) == rows_of_spark(fold_claim_headers(typed))
+
+
 def test_first_seen_and_counts_streams(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, landing, DAY1_CLAIMS + DAY2_CLAIMS + DAY3_CLAIMS, 0)
