@@ -73,8 +73,46 @@ def _packed(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Itera
             yield pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int32)), *lists], ["bucket", "ids", "keys"])
 
 
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
+
+
+def _split_at(values: np.ndarray, heads: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, heads[1:]) if len(heads) else []
+
+
+def _to_groups(ids: np.ndarray, keys: np.ndarray, groups: int) -> pd.DataFrame:
+    """Keys packed as one row for each group of documents: its documents, their numbers of keys, and the keys."""
+    group = ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(groups)
+    order = np.lexsort((ids, group))
+    ids, keys, group = ids[order], keys[order], group[order].astype(np.int32)
+    docs, rows = _heads(ids), _heads(group)
+    first_doc = np.searchsorted(docs, rows)
+    return pd.DataFrame({
+        "group": group[rows],
+        "ids": _split_at(ids[docs], first_doc),
+        "sizes": _split_at(np.diff(np.append(docs, len(ids))), first_doc),
+        "keys": _split_at(keys, rows),
+    })
+
+
+def _of_documents(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each document of a group with all its keys."""
+    ids, sizes, keys = (np.concatenate(rows[c].to_list()) for c in ("ids", "sizes", "keys"))
+    ids = np.repeat(ids, sizes)
+    order = np.argsort(ids, kind="stable")
+    ids, keys = ids[order], keys[order]
+    heads = _heads(ids)
+    return pd.DataFrame({"_id": ids[heads], "_found": _split_at(keys, heads)})
+
+
 def _matches(packed: DataFrame, buckets: int, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """For each document the keys that ``decide`` picks where all holders of a key are together."""
+    """For each document the keys that ``decide`` picks where all holders of a key are together.
+
+    A document has keys in many buckets. They come back packed by groups of documents, as
+    a row for each document and bucket would mean more rows the more buckets there are.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, keys = np.concatenate(rows["ids"].to_list()), np.concatenate(rows["keys"].to_list())
@@ -82,16 +120,17 @@ def _matches(packed: DataFrame, buckets: int, decide: Callable[[np.ndarray, np.n
         for k in range(_COMPARED_PARTS):
             own = np.flatnonzero(part == k)
             hit[own] = decide(ids[own], keys[own])
-        ids, keys = ids[hit], keys[hit].astype(np.int64)
-        order = np.argsort(ids, kind="stable")
-        ids, keys = ids[order], keys[order]
-        heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
+        out = _to_groups(ids[hit], keys[hit].astype(np.int64), buckets)
         return_memory()
-        return pd.DataFrame({"_id": ids[heads], "_found": np.split(keys, heads[1:]) if len(ids) else []})
+        return out
 
     placed = packed.repartitionById(buckets, F.col("bucket"))  # one bucket for each task, without collisions
-    hits = placed.groupBy("bucket").applyInPandas(compare, "_id long, _found array<long>")
-    return hits.groupBy("_id").agg(F.flatten(F.collect_list("_found")).alias("_found"))
+    hits = placed.groupBy("bucket").applyInPandas(
+        compare, "group int, ids array<long>, sizes array<long>, keys array<long>"
+    )
+    return hits.repartitionById(buckets, F.col("group")).groupBy("group").applyInPandas(
+        _of_documents, "_id long, _found array<long>"
+    )
 
 
 def _holders(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from claimwise.llm import line_quality, passages, simhash
@@ -188,3 +189,15 @@ def test_passages_of_a_table_with_a_column_named_found(docs):
     named = docs.withColumn("found", docs.doc_id)
     kept = passages.without_repeated_passages(named)
     assert kept.columns == named.columns and kept.count() == passages.without_repeated_passages(docs).count()
+
+
+def test_found_keys_come_back_in_a_row_for_each_group_of_documents():
+    rng = np.random.default_rng(5)
+    ids, keys = rng.integers(-50, 400, 5000), rng.integers(0, 1 << 40, 5000)
+    buckets = [passages._to_groups(ids[k::7], keys[k::7], 3) for k in range(7)]
+    assert all(len(rows) == 3 for rows in buckets)  # not one for each of hundreds of documents
+    got = {}
+    for _, rows in pd.concat(buckets).groupby("group"):
+        got |= {i: sorted(found) for i, found in passages._of_documents(rows).itertuples(index=False)}
+    assert got == {i: sorted(keys[ids == i]) for i in set(ids)}
+    assert passages._to_groups(ids[:0], keys[:0], 3).empty
