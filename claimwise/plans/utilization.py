double_billed_services: bring claims together by day before splitting their codes

Symptom: finding services billed twice shuffled 771 MB for 2.2 million claims (80 MB of Parquet), and most of it held claims that share their day with no other claim.
Evidence: every claim was split into its procedures first, and the two distinct counts copied each service three times and shuffled the copies twice, 372 and 296 MB.
Fix: claims are dealt by member and service date, days with one claim id are dropped, and only the rest is split and counted, in place, with sizes of sets. All claims of one member and day now meet in one task; the sort there can spill.
Effect: at 1 GB of input CPU 1872 -> 596 s, shuffle 8.50 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9798 -> 2359 s, shuffle 52.68 -> 12.71 GB, spill 44.73 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1871 -> 628 s, shuffle 8.53 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -66,15 +66,23 @@ def provider_referral_flows(spark: SparkSession, base_dir: str, within_days: int
 
 
 def double_billed_services(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Procedures billed for one member and day under several claim ids; reversals don't count."""
+    """Procedures billed for one member and day under several claim ids; reversals don't count.
+
+    Claims meet by member and day before their procedure lists are split. Days on which a member
+    has one claim id go first, and the procedures of the others are counted where they are.
+    """
     billed = _served(spark, base_dir)[1].where(F.col("Amount") > 0)
-    services = billed.select(
+    in_day = Window.partitionBy("MemberID", "ServiceDate")
+    several = F.min("ClaimID").over(in_day) < F.max("ClaimID").over(in_day)
+    shared_days = billed.select(*CLAIM_IDS, "ServiceDate", "Amount", "CPTCodes", several.alias("_several")).where("_several")
+    services = shared_days.select(
         *CLAIM_IDS, "ServiceDate", "Amount", F.explode(F.array_distinct(clean_tokens("CPTCodes"))).alias("procedure")
     )
+    # Sizes of sets, since several distinct counts would copy and shuffle every service for each of them.
     return services.groupBy("MemberID", "ServiceDate", "procedure").agg(
-        F.count_distinct("ClaimID").alias("claims"),
+        F.size(F.collect_set("ClaimID")).cast("bigint").alias("claims"),
         F.sort_array(F.collect_set("ClaimID")).alias("claim_ids"),
-        F.count_distinct("ProviderID").alias("providers"),
+        F.size(F.collect_set("ProviderID")).cast("bigint").alias("providers"),
         F.sum("Amount").alias("total_amount"),
     ).where(F.col("claims") > 1)
 

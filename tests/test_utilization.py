@@ -49,6 +49,8 @@ def _claims():
     add(2, 1, "D6", "M3", "P1", "2024-02-01", "-5", None)
     add(3, 1, "E1", "M2", "P3", "2024-03-01")
     add(3, 1, "E2", "M2", "P3", "2024-03-01", "3", " 99214;99214")
+    add(3, 1, "E3", "M2", "P1", "2024-03-09")
+    add(3, 1, "E3", "M2", "P2", "2024-03-09")  # one claim id alone is no double billing
     return rows
 
 
@@ -108,6 +110,12 @@ def test_made_up_rows_match_expected_sql(spark, made_up, views, name):
     assert got == want and want, diff(got, want)
 
 
+def test_double_billing_shuffles_claims_and_not_their_procedures(spark, made_up):
+    """Once by claim id for the current headers, once by member and day."""
+    plan = query_function("double_billed_services")(spark, made_up)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
+
+
 def test_a_provider_without_an_id_disables_the_strict_check(spark, made_up, views):
     """SQL's NOT IN returns no row once the list holds a NULL."""
     name = "audit_claim_providers_strict"
