report_churn_by_day: prepare each input of the churn once

Symptom: the churn of 2.2 million claims (90 MB of Parquet) wrote 439 MB of shuffle data and read 735 MB. With 1.5 GB for the driver it didn't finish even on 0.01 GB.
Evidence: starts and ends of intervals were separate copies of the same plan put together by unions, at every level, so the plan had 202 exchanges and 235 windows, and shuffled rows were read and joined several times.
Fix: each interval gives its start and end in one pass. A claim's delivery days come with its codes and a provider's with its addresses, and days on which a status doesn't change no longer cut intervals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1927 -> 1361 s, shuffle 4.70 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.70 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 8616 -> 5640 s, shuffle 28.04 -> 20.06 GB, spill 0.22 -> 0.22 GB, read 5.46 -> 4.23 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 1928 -> 1216 s, shuffle 4.67 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.68 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -162,7 +162,7 @@ def _hot_header_key_intervals(heavy: DataFrame) -> DataFrame:
 
 
 def _name_contributions(records: DataFrame, key: str) -> DataFrame:
-    """Rows of a list (members or providers) as (Name, rows, valid_from, valid_to) and per-row intervals.
+    """Rows of a list (members or providers) as (key, Name, rows, valid_from, valid_to).
 
     A key's first delivery inserts all its rows, each with its own name; every
     later delivery gives all of them the delivered name, and fails the query if
@@ -171,40 +171,31 @@ def _name_contributions(records: DataFrame, key: str) -> DataFrame:
     keyed = records.where(F.col(key).isNotNull())
     w = Window.partitionBy(key)
     staged = keyed.select(
-        "*",
+        key, "Name", "DeliveryDate",
         F.min("DeliveryDate").over(w).alias("_first"),
         F.count(F.lit(1)).over(Window.partitionBy(key, "DeliveryDate")).alias("_sent"),
         _next_delivery(keyed, [key]).alias(TO),
-    )
+    ).withColumn("_n_first", F.min_by("_sent", "DeliveryDate").over(w))
     updates = F.col("DeliveryDate") > F.col("_first")
     ambiguous = guard(
         updates & (F.col("_sent") > 1), f"ambiguous upsert: several delivered rows match one existing {key}"
     )
-    first_rows = staged.where(F.col("DeliveryDate") == F.col("_first"))
-    n_first = first_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n_first"))
-    first = first_rows.select(
-        key, "Name", F.lit(1).alias("rows"), F.col("DeliveryDate").alias(FROM), TO,
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    later = (
-        staged.where(updates & ambiguous)
-        .join(n_first, key)
-        .select(key, "Name", F.col("_n_first").alias("rows"), F.col("DeliveryDate").alias(FROM), TO,
-                F.lit(-1).cast("long").alias("_row"))
+    listed = staged.where(ambiguous).select(
+        key, "Name", F.when(updates, F.col("_n_first")).otherwise(1).alias("rows"), F.col("DeliveryDate").alias(FROM), TO
     )
     loose = records.where(F.col(key).isNull()).select(
-        key, "Name", F.lit(1).alias("rows"), F.col("DeliveryDate").alias(FROM),
-        F.lit(None).cast("date").alias(TO), F.lit(-2).cast("long").alias("_row"),
+        key, "Name", F.lit(1).cast("bigint").alias("rows"), F.col("DeliveryDate").alias(FROM),
+        F.lit(None).cast("date").alias(TO),
     )
-    return first.unionByName(later).unionByName(loose)
+    return listed.unionByName(loose)
 
 
 def _name_counts(contributions: DataFrame) -> DataFrame:
     """Intervals of each name's row count, from +rows/-rows events and a running sum per name."""
     named = contributions.where(F.col("Name").isNotNull())
-    events = named.select("Name", F.col(FROM).alias("day"), F.col("rows").alias("delta")).unionByName(
-        named.where(F.col(TO).isNotNull()).select("Name", F.col(TO).alias("day"), (-F.col("rows")).alias("delta"))
-    ).groupBy("Name", "day").agg(F.sum("delta").alias("delta"))
+    events = named.select(
+        "Name", F.stack(F.lit(2), F.col(FROM), F.col("rows"), F.col(TO), -F.col("rows")).alias("day", "delta")
+    ).where(F.col("day").isNotNull()).groupBy("Name", "day").agg(F.sum("delta").alias("delta"))
     by_day = Window.partitionBy("Name").orderBy("day")
     return events.select(
         "Name",
@@ -216,13 +207,16 @@ def _name_counts(contributions: DataFrame) -> DataFrame:
 
 def _status_intervals(pieces: DataFrame, key: str, ok: Column) -> DataFrame:
     """Per key, intervals of 'some row is OK' from per-row pieces, covering all days."""
-    oks = pieces.where(ok)
-    events = oks.select(key, F.col(FROM).alias("day"), F.lit(1).alias("delta")).unionByName(
-        oks.where(F.col(TO).isNotNull()).select(key, F.col(TO).alias("day"), F.lit(-1).alias("delta"))
-    ).unionByName(
-        # Every key is known from the start: not OK before its first row.
-        pieces.select(key, F.lit("0001-01-01").cast("date").alias("day"), F.lit(0).alias("delta"))
-    ).groupBy(key, "day").agg(F.sum("delta").alias("delta"))
+    # Every key is known from the start: not OK before its first row.
+    start = F.lit("0001-01-01").cast("date")
+    events = pieces.select(
+        key,
+        F.stack(
+            F.lit(3), start, F.lit(0), F.when(ok, F.col(FROM)), F.lit(1), F.when(ok, F.col(TO)), F.lit(-1)
+        ).alias("day", "delta"),
+    ).where(F.col("day").isNotNull()).groupBy(key, "day").agg(F.sum("delta").alias("delta"))
+    # A day on which as many rows become OK as cease to be changes nothing.
+    events = events.where((F.col("delta") != 0) | (F.col("day") == start))
     by_day = Window.partitionBy(key).orderBy("day")
     return events.select(
         key, F.col("day").alias(FROM), F.lead("day").over(by_day).alias(TO),
@@ -242,7 +236,7 @@ def _row_name_status(contributions: DataFrame, key: str) -> DataFrame:
     start, end = _cut(rows[FROM], rows[TO], F.col("_cf"), F.col("_ct"))
     has_count = F.col("_cf").isNotNull()
     return joined.select(
-        key, "_row",
+        key,
         F.when(has_count, start).otherwise(rows[FROM]).alias(FROM),
         F.when(has_count, end).otherwise(rows[TO]).alias(TO),
         F.coalesce(F.col("name_rows") > 1, F.lit(False)).alias("shared_name"),
@@ -262,20 +256,15 @@ def provider_status(providers: DataFrame, states: DataFrame) -> DataFrame:
     pieces = _row_name_status(contributions, "ProviderID")
     codes = states.select(F.col("StateCode").alias("_state")).distinct()
     located = providers.where(F.col("ProviderID").isNotNull()).select(
-        "ProviderID", "DeliveryDate", F.explode("Locations").alias("_loc")
+        "ProviderID", "DeliveryDate", F.explode_outer("Locations").alias("_loc")
     ).select("ProviderID", "DeliveryDate", F.col("_loc.State").alias("_state"))
-    bad = located.join(codes.withColumn("_known", F.lit(True)), "_state", "left").where(
-        F.col("_state").isNotNull() & F.col("_known").isNull()
-    ).select(F.col("ProviderID").alias("_ap"), F.col("DeliveryDate").alias("_af")).distinct().withColumn(
-        "_bad_address", F.lit(True)
-    )
-    keyed = providers.where(F.col("ProviderID").isNotNull())
-    deliveries = keyed.select("ProviderID", "DeliveryDate").distinct()
+    unknown_state = F.col("_state").isNotNull() & F.col("_known").isNull()
+    deliveries = located.join(codes.withColumn("_known", F.lit(True)), "_state", "left").groupBy(
+        "ProviderID", "DeliveryDate"
+    ).agg(F.bool_or(unknown_state).alias("_bad_address"))
     address = deliveries.select(
         F.col("ProviderID").alias("_ap"), F.col("DeliveryDate").alias("_af"),
-        _next_delivery(deliveries, ["ProviderID"]).alias("_at"),
-    ).join(bad, ["_ap", "_af"], "left").select(
-        "_ap", "_af", "_at", F.coalesce(F.col("_bad_address"), F.lit(False)).alias("_bad_address")
+        _next_delivery(deliveries, ["ProviderID"]).alias("_at"), "_bad_address",
     )
     joined = pieces.join(
         address, (pieces.ProviderID == F.col("_ap")) & _overlap(pieces[FROM], pieces[TO], F.col("_af"), F.col("_at"))
@@ -290,27 +279,23 @@ def diagnosis_status(claims: DataFrame, diagnosis: DataFrame) -> DataFrame:
     known_from = diagnosis.where(F.col("Code").isNotNull()).groupBy("Code").agg(
         F.min("DeliveryDate").alias("_known_from")
     )
-    keyed = claims.where(F.col("ClaimID").isNotNull())
-    days = keyed.select("ClaimID", "DeliveryDate").distinct()
-    spans = days.select("ClaimID", "DeliveryDate", _next_delivery(days, ["ClaimID"]).alias(TO))
-    tokens = keyed.select("ClaimID", "DeliveryDate", F.explode(split_exact("ICD10Codes")).alias("Code"))
-    latest_known = tokens.join(known_from, "Code", "left").groupBy("ClaimID", "DeliveryDate").agg(
+    # A claim without codes keeps a row, so that its delivery still ends its earlier lines.
+    codes = claims.where(F.col("ClaimID").isNotNull()).select(
+        "ClaimID", "DeliveryDate", F.explode_outer(split_exact("ICD10Codes")).alias("Code")
+    )
+    never = F.lit("9999-12-31").cast("date")
+    unknown = F.col("Code").isNotNull() & F.col("_known_from").isNull()
+    deliveries = codes.join(known_from, "Code", "left").groupBy("ClaimID", "DeliveryDate").agg(
         # The lines turn valid once their last unknown code arrives; never if a code never does.
-        F.when(F.count_if(F.col("_known_from").isNull()) > 0, F.lit("9999-12-31").cast("date"))
-        .otherwise(F.max("_known_from")).alias("_valid_from")
+        F.when(F.count_if(unknown) > 0, never).otherwise(F.max("_known_from")).alias("_valid_from")
     )
-    staged = spans.join(latest_known, ["ClaimID", "DeliveryDate"], "left")
     d = F.col("DeliveryDate")
-    valid_from = F.greatest(d, F.coalesce(F.col("_valid_from"), d))
-    bad_end = F.when(F.col(TO).isNull(), valid_from).otherwise(F.least(valid_from, F.col(TO)))
-    bad = staged.where(bad_end > d).select("ClaimID", d.alias(FROM), bad_end.alias(TO), F.lit(True).alias("bad"))
-    good = staged.where(F.col(TO).isNull() | (bad_end < F.col(TO))).select(
-        "ClaimID", bad_end.alias(FROM), F.col(TO), F.lit(False).alias("bad")
-    )
-    return bad.unionByName(good).select(
-        "ClaimID", FROM, F.when(F.col(TO) == F.lit("9999-12-31").cast("date"), None).otherwise(F.col(TO)).alias(TO),
-        "bad",
-    )
+    staged = deliveries.select("ClaimID", d, "_valid_from", _next_delivery(deliveries, ["ClaimID"]).alias("_next"))
+    valid_from = F.greatest(d, F.col("_valid_from"))
+    bad_end = F.least(valid_from, F.col("_next"))
+    return staged.select(
+        "ClaimID", F.stack(F.lit(2), d, bad_end, F.lit(True), bad_end, F.col("_next"), F.lit(False)).alias(FROM, TO, "bad")
+    ).where(F.col(FROM) < F.coalesce(F.col(TO), never)).withColumn(TO, F.nullif(F.col(TO), never))
 
 
 # --- putting it together -----------------------------------------------------------
@@ -357,22 +342,17 @@ def report_churn(feeds: Feeds, hot: list | None = None) -> DataFrame:
         F.lag(TO).over(per_key).alias("_prev_to"), F.lag("AuditDtl").over(per_key).alias("_prev_text"),
         F.lead(FROM).over(per_key).alias("_next_from"),
     )
-    touching = F.col("_prev_to") == F.col(FROM)
-    starts = staged.select(
-        F.col(FROM).alias("DeliveryDate"),
-        F.when(~F.coalesce(touching, F.lit(False)), 1).otherwise(0).alias("added"),
-        F.when(F.coalesce(touching, F.lit(False)) & (F.col("_prev_text") != F.col("AuditDtl")), 1)
-        .otherwise(0).alias("changed"),
-        F.lit(0).alias("removed"),
-        F.lit(1).alias("delta"),
-    )
-    ends = staged.where(F.col(TO).isNotNull()).select(
-        F.col(TO).alias("DeliveryDate"),
-        F.lit(0).alias("added"), F.lit(0).alias("changed"),
-        F.when(F.coalesce(F.col("_next_from") != F.col(TO), F.lit(True)), 1).otherwise(0).alias("removed"),
-        F.lit(-1).alias("delta"),
-    )
-    per_day = starts.unionByName(ends).groupBy("DeliveryDate").agg(
+    touching = F.coalesce(F.col("_prev_to") == F.col(FROM), F.lit(False))
+    followed = F.coalesce(F.col("_next_from") == F.col(TO), F.lit(False))
+    other_text = F.col("_prev_text") != F.col("AuditDtl")
+    none = F.lit(0)
+    # Each piece counts on the day it starts and on the day it ends.
+    events = staged.select(F.stack(
+        F.lit(2),
+        F.col(FROM), (~touching).cast("int"), none, (touching & other_text).cast("int"), F.lit(1),
+        F.col(TO), none, (~followed).cast("int"), none, F.lit(-1),
+    ).alias("DeliveryDate", "added", "removed", "changed", "delta")).where(F.col("DeliveryDate").isNotNull())
+    per_day = events.groupBy("DeliveryDate").agg(
         F.sum("added").alias("added"), F.sum("removed").alias("removed"),
         F.sum("changed").alias("changed"), F.sum("delta").alias("delta"),
     )
