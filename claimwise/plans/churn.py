report_churn_by_day: cut rows of a common name only where it becomes shared

Symptom: rows made for names in the member list grew much faster than the list: 40,196 for 28,905 delivered rows, 1,262,583 for 288,340.
Evidence: each new holder of a name began a new interval of its count, and every row with that name was joined with all of them, so the work grew with the square of a name's holders.
Fix: an interval now begins only on a day on which the name starts or ceases to be shared, which is all that the report depends on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1927 -> 1361 s, shuffle 4.70 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.70 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 8616 -> 5640 s, shuffle 28.04 -> 20.06 GB, spill 0.22 -> 0.22 GB, read 5.46 -> 4.23 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 1928 -> 1216 s, shuffle 4.67 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.68 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -191,18 +191,21 @@ def _name_contributions(records: DataFrame, key: str) -> DataFrame:
 
 
 def _name_counts(contributions: DataFrame) -> DataFrame:
-    """Intervals of each name's row count, from +rows/-rows events and a running sum per name."""
+    """Intervals in which each name is held by several rows, or not, from +rows/-rows events and a running sum.
+
+    A name that thousands share has a new count with each of them; only days on which it
+    starts or ceases to be shared begin an interval, so each of its rows meets few of these.
+    """
     named = contributions.where(F.col("Name").isNotNull())
     events = named.select(
         "Name", F.stack(F.lit(2), F.col(FROM), F.col("rows"), F.col(TO), -F.col("rows")).alias("day", "delta")
     ).where(F.col("day").isNotNull()).groupBy("Name", "day").agg(F.sum("delta").alias("delta"))
     by_day = Window.partitionBy("Name").orderBy("day")
-    return events.select(
-        "Name",
-        F.col("day").alias(FROM),
-        F.lead("day").over(by_day).alias(TO),
-        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("name_rows"),
-    )
+    shared = F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)) > 1
+    turns = events.select("Name", "day", shared.alias("shared")).withColumn(
+        "_before", F.lag("shared").over(by_day)
+    ).where(F.col("_before").isNull() | (F.col("_before") != F.col("shared")))
+    return turns.select("Name", F.col("day").alias(FROM), F.lead("day").over(by_day).alias(TO), "shared")
 
 
 def _status_intervals(pieces: DataFrame, key: str, ok: Column) -> DataFrame:
@@ -227,7 +230,7 @@ def _status_intervals(pieces: DataFrame, key: str, ok: Column) -> DataFrame:
 def _row_name_status(contributions: DataFrame, key: str) -> DataFrame:
     """Per list row and interval: does its name have two or more rows."""
     counts = _name_counts(contributions).select(
-        F.col("Name").alias("_cn"), F.col(FROM).alias("_cf"), F.col(TO).alias("_ct"), "name_rows"
+        F.col("Name").alias("_cn"), F.col(FROM).alias("_cf"), F.col(TO).alias("_ct"), "shared"
     )
     rows = contributions.where(F.col(key).isNotNull())
     joined = rows.join(
@@ -239,7 +242,7 @@ def _row_name_status(contributions: DataFrame, key: str) -> DataFrame:
         key,
         F.when(has_count, start).otherwise(rows[FROM]).alias(FROM),
         F.when(has_count, end).otherwise(rows[TO]).alias(TO),
-        F.coalesce(F.col("name_rows") > 1, F.lit(False)).alias("shared_name"),
+        F.coalesce(F.col("shared"), F.lit(False)).alias("shared_name"),
     )
 
 

@@ -50,6 +50,13 @@ def test_names_count_every_row_of_a_repeated_member(spark):
     assert [found["M4", str(d)] for d in (D1, D2)] == [True, False]
 
 
+def test_rows_of_a_common_name_are_cut_only_where_it_becomes_shared(spark):
+    days = [D1 + dt.timedelta(days=k) for k in range(30)]
+    members = spark.createDataFrame([(f"M{k}", "Ann", day) for k, day in enumerate(days)], "MemberID string, Name string, DeliveryDate date")
+    pieces = churn._row_name_status(churn._name_contributions(members, "MemberID"), "MemberID").collect()
+    assert len(pieces) == 31 and [r[FROM] for r in pieces if not r.shared_name] == [D1]
+
+
 def test_a_provider_without_locations_has_no_bad_address(spark):
     providers = spark.createDataFrame(
         [("P1", "A", [("1 Way", "Town", "ZZ"), None], D1), ("P1", "A", None, D2), ("P2", "B", [], D1), ("P3", "C", [("x", "y", None)], D1)],
